@@ -11,7 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans import calendar, demographics, incidents, segments, stations
+from blotter.plans import (
+    calendar,
+    demographics,
+    hotspots,
+    incidents,
+    offences,
+    segments,
+    stations,
+    versions,
+)
+from blotter.streaming import io as stream_io
+from blotter.streaming import jobs as streams
+from blotter.sources.schemas import CURRENT
 from blotter.sources.tables import IncidentTables
 from blotter.sources.workspace import run_folder
 
@@ -258,4 +270,161 @@ def firearm_incident_sample(spark: SparkSession, folder: str) -> DataFrame:
     return stations.firearm_incident_sample(_tables(spark, folder).history)
 
 
+# --- hotspots and addresses ------------------------------------------------
+
+
+def grid_cell_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.grid_cell_hotspots(_tables(spark, folder).incidents())
+
+
+def hotspot_regions(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.hotspot_regions(_tables(spark, folder).incidents())
+
+
+def top_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.top_addresses(_tables(spark, folder).incidents())
+
+
+def approx_top_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.approx_top_addresses(_tables(spark, folder).incidents())
+
+
+def approx_distinct_points_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.approx_distinct_points_by_area(_tables(spark, folder).incidents())
+
+
+def repeat_location_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.repeat_location_incidents(_tables(spark, folder).incidents())
+
+
+def near_repeat_firearm_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.near_repeat_firearm_pairs(_tables(spark, folder).history)
+
+
+def unmatched_geocode_points(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return hotspots.unmatched_geocode_points(t.incidents(), t.geocodes)
+
+
+def nearest_geocode_zip(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return hotspots.nearest_geocode_zip(t.incidents(), t.geocodes)
+
+
+def kmeans_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.kmeans_hotspots(_tables(spark, folder).incidents())
+
+
+# --- offence codes and data quality -----------------------------------------
+
+
+def top_offences_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    return offences.top_offences_per_area(_tables(spark, folder).incidents())
+
+
+def secondary_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return offences.secondary_offence_counts(_tables(spark, folder).incidents())
+
+
+def mo_code_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    return offences.mo_code_frequencies(_tables(spark, folder).incidents())
+
+
+def mo_code_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return offences.mo_code_pairs(_tables(spark, folder).incidents())
+
+
+def offence_code_description_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return offences.offence_code_description_conflicts(_tables(spark, folder).incidents())
+
+
+def area_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return offences.area_name_conflicts(_tables(spark, folder).incidents())
+
+
+def report_number_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return offences.report_number_checks(_tables(spark, folder).incidents(with_source=True))
+
+
+# --- report versions --------------------------------------------------------
+
+
+def duplicate_report_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.duplicate_report_numbers(_tables(spark, folder).incidents(with_source=True))
+
+
+def latest_report_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """One current version per report number, written out and returned."""
+    written = versions.write_latest_versions(
+        _tables(spark, folder).incidents(with_source=True), run_folder(spark, "latest_versions")
+    )
+    return written.select("dr_no", "source", "versions", "date_rptd", "status")
+
+
+def merge_current_into_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched history table upserted with the enriched current extract, in place."""
+    t = _tables(spark, folder)
+    target = run_folder(spark, "merged_enriched")
+    merged = versions.build_and_merge(t.history, t.current, t.geocodes, target)
+    return merged.select(*versions.SLIM_ENRICHED)
+
+
+def export_enriched_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched incidents written partitioned by occurrence year, as read back."""
+    t = _tables(spark, folder)
+    return versions.export_by_year(t.incidents(), t.geocodes, run_folder(spark, "enriched_by_year"))
+
+
+# --- streaming over the current extract --------------------------------------
+
+
+def _arriving(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_io.read_arriving(spark, folder, f"{CURRENT}.parquet")
+
+
+def _append(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
+    base = run_folder(spark, job)
+    return stream_io.append_to_table(stream, f"{base}/sink", f"{base}/checkpoint")
+
+
+def _running(spark: SparkSession, aggregated: DataFrame, job: str, keys: list[str]) -> DataFrame:
+    base = run_folder(spark, job)
+    stream_io.update_result_table(aggregated, f"{base}/results", f"{base}/checkpoint")
+    return stream_io.read_result_table(spark, f"{base}/results", keys)
+
+
+def stream_enrich_current(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return _append(spark, streams.enrich_stream(_arriving(spark, folder), t.geocodes), "stream_enrich")
+
+
+def stream_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    agg = streams.monthly_counts_stream(_arriving(spark, folder))
+    return _running(spark, agg, "stream_monthly_counts", ["year", "month"])
+
+
+def stream_street_day_segments(spark: SparkSession, folder: str) -> DataFrame:
+    agg = streams.street_day_segments_stream(_arriving(spark, folder))
+    return _running(spark, agg, "stream_street_day_segments", ["segment"])
+
+
+def stream_late_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return _append(spark, streams.late_reports_stream(_arriving(spark, folder)), "stream_late_reports")
+
+
+def stream_dedup_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return _append(spark, streams.dedup_reports_stream(_arriving(spark, folder)), "stream_dedup")
+
+
+def stream_nearest_distance_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    agg = streams.nearest_distance_by_year_stream(_arriving(spark, folder), t.stations)
+    return _running(spark, agg, "stream_nearest_distance", ["year"])
+
+
+def stream_weekly_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    stream = streams.weekly_counts_stream(_arriving(spark, folder))
+    return _append(spark, stream, "stream_weekly_counts")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "annotations")]

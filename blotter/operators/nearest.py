@@ -204,8 +204,14 @@ def _nearest_by_grid(points, sites, site_lat, site_lon, keep, dist_col, cell):
     while True:
         offsets = F.sequence(F.lit(-ring), F.lit(ring))
         block = (
-            remaining.select(_PLAT, _PLON, (F.col("_c_lat") + F.explode(offsets)).alias("_c_lat"), "_c_lon")
-            .select(_PLAT, _PLON, "_c_lat", (F.col("_c_lon") + F.explode(offsets)).alias("_c_lon"))
+            remaining.select(_PLAT, _PLON, "_c_lat", "_c_lon", F.explode(offsets).alias("_di"))
+            .select("*", F.explode(offsets).alias("_dj"))
+            .select(
+                _PLAT,
+                _PLON,
+                (F.col("_c_lat") + F.col("_di")).alias("_c_lat"),
+                (F.col("_c_lon") + F.col("_dj")).alias("_c_lon"),
+            )
         )
         bound = _measure(block, sites_by_cell, dist_col).groupBy(_PLAT, _PLON).agg(
             F.min(dist_col).alias("_bound")
