@@ -11,6 +11,19 @@ from blotter.functions._util import col
 EARTH_RADIUS_KM = 6373.0
 
 
+def haversine_term(
+    rlat1: Column, rlon1: Column, cos1: Column, rlat2: Column, rlon2: Column, cos2: Column
+) -> Column:
+    """h = sin²(Δφ/2) + cos φ1 · cos φ2 · sin²(Δλ/2) from radians and latitude cosines."""
+    return F.pow(F.sin((rlat2 - rlat1) / 2), 2) + cos1 * cos2 * F.pow(F.sin((rlon2 - rlon1) / 2), 2)
+
+
+def distance_from_term(h: Column, radius: float = EARTH_RADIUS_KM) -> Column:
+    """d = 2R · atan2(√h, √(1−h)), with h clamped to [0, 1] against rounding; NULL stays NULL."""
+    h = F.when(h > 1, F.lit(1.0)).when(h < 0, F.lit(0.0)).otherwise(h)
+    return F.lit(radius) * (2 * F.atan2(F.sqrt(h), F.sqrt(1 - h)))
+
+
 def haversine_km(
     lat1: Column | str,
     lon1: Column | str,
@@ -25,11 +38,7 @@ def haversine_km(
     """
     p1, p2 = F.radians(col(lat1)), F.radians(col(lat2))
     l1, l2 = F.radians(col(lon1)), F.radians(col(lon2))
-    h = F.pow(F.sin((p2 - p1) / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(
-        F.sin((l2 - l1) / 2), 2
-    )
-    h = F.when(h > 1, F.lit(1.0)).when(h < 0, F.lit(0.0)).otherwise(h)
-    return F.lit(radius) * (2 * F.atan2(F.sqrt(h), F.sqrt(1 - h)))
+    return distance_from_term(haversine_term(p1, l1, F.cos(p1), p2, l2, F.cos(p2)), radius)
 
 
 def is_located(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:

@@ -21,10 +21,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km
+from blotter.functions.geo import (
+    EARTH_RADIUS_KM,
+    distance_from_term,
+    haversine_km,
+    haversine_term,
+)
 from blotter.operators.joins import fits_broadcast, lookup
 from blotter.sources.workspace import shared_root
 
@@ -37,10 +42,45 @@ CELL_DEGREES = 0.01
 _PLAT, _PLON = "_p_lat", "_p_lon"
 
 
-def _site_struct(sites: DataFrame, lat: str, lon: str, keep: Sequence[str]):
+def _site_struct(
+    sites: DataFrame, lat: str, lon: str, keep: Sequence[str], positioned_only: bool = True
+):
+    """Sites as structs of the kept columns and their trigonometric terms."""
+    rlat, rlon = F.radians(F.col(lat)), F.radians(F.col(lon))
     fields = [F.col(c).alias(c) for c in keep]
-    return sites.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
-        F.struct(*fields, F.col(lat).alias(_PLAT), F.col(lon).alias(_PLON)).alias("s")
+    if positioned_only:
+        sites = sites.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    return sites.select(
+        F.struct(
+            *fields,
+            F.col(lat).alias(_PLAT),
+            F.col(lon).alias(_PLON),
+            rlat.alias("_rlat"),
+            rlon.alias("_rlon"),
+            F.cos(rlat).alias("_cos"),
+        ).alias("s")
+    )
+
+
+def _measure_listed(listed_col: str, keep: Sequence[str], lat: str, lon: str, dist_col: str):
+    """Distances from the row's point to every listed site, each computed once.
+
+    The first pass computes each site's haversine term h; the second turns
+    h into a distance.  Lambdas are evaluated without common-subexpression
+    elimination, so splitting keeps h from being recomputed.
+    """
+    rlat, rlon = F.radians(F.col(lat)), F.radians(F.col(lon))
+    cos_lat = F.cos(rlat)
+    terms = F.transform(
+        listed_col,
+        lambda s: F.struct(
+            *[s[c].alias(c) for c in keep],
+            haversine_term(rlat, rlon, cos_lat, s["_rlat"], s["_rlon"], s["_cos"]).alias("_h"),
+        ),
+    )
+    return F.transform(
+        terms,
+        lambda t: F.struct(*[t[c].alias(c) for c in keep], distance_from_term(t["_h"]).alias(dist_col)),
     )
 
 
@@ -61,23 +101,9 @@ def pair_with_sites(
     table must be small: its size is checked against ``max_sites``.
     """
     _require_small(sites, max_sites)
-    arr = sites.select(
-        F.collect_list(
-            F.struct(
-                *[F.col(c).alias(c) for c in keep],
-                F.col(site_lat).alias(_PLAT),
-                F.col(site_lon).alias(_PLON),
-            )
-        )
-    ).scalar()
-    listed = points.withColumn("_sites", arr)
-    measured = F.transform(
-        "_sites",
-        lambda s: F.struct(
-            *[s[c].alias(c) for c in keep],
-            haversine_km(F.col(lat), F.col(lon), s[_PLAT], s[_PLON]).alias(dist_col),
-        ),
-    )
+    arr = _site_struct(sites, site_lat, site_lon, keep, positioned_only=False)
+    listed = points.withColumn("_sites", arr.select(F.collect_list("s")).scalar())
+    measured = _measure_listed("_sites", keep, lat, lon, dist_col)
     return listed.select(*points.columns, F.inline(measured))
 
 
@@ -107,7 +133,9 @@ def nearest_sites(
     is NULL, and all rows when there are no sites, give no row.
     """
     if fits_broadcast(sites, max_direct_sites):
-        return _nearest_direct(points, sites, site_lat, site_lon, keep, lat, lon, dist_col)
+        return _nearest_direct(
+            points, sites, site_lat, site_lon, keep, lat, lon, dist_col, max_direct_sites
+        )
     distinct_points = points.select(F.col(lat).alias(_PLAT), F.col(lon).alias(_PLON)).where(
         F.col(_PLAT).isNotNull() & F.col(_PLON).isNotNull()
     ).distinct()
@@ -133,25 +161,20 @@ def with_site_distances(
     lon: str = "lon",
     dist_col: str = "distance_km",
     out_col: str = "_sites",
+    where: Column | None = None,
     max_sites: int = DIRECT_SITE_LIMIT,
 ) -> DataFrame:
     """Add ``out_col``: an array of (keep..., dist_col), one per positioned site.
 
     The site list is a scalar subquery, computed once and shipped with the
     tasks; its size is checked against ``max_sites`` first.  Each row then
-    measures every site without any join or shuffle.
+    measures every site without any join or shuffle.  With ``where``, only
+    rows meeting the condition are measured (others get NULL).
     """
     _require_small(sites, max_sites)
     arr = _site_struct(sites, site_lat, site_lon, keep).select(F.collect_list("s")).scalar()
-    listed = points.withColumn(out_col, arr)
-    measured = F.transform(
-        out_col,
-        lambda s: F.struct(
-            *[s[c].alias(c) for c in keep],
-            haversine_km(F.col(lat), F.col(lon), s[_PLAT], s[_PLON]).alias(dist_col),
-        ),
-    )
-    return listed.withColumn(out_col, measured)
+    listed = points.withColumn(out_col, arr if where is None else F.when(where, arr))
+    return listed.withColumn(out_col, _measure_listed(out_col, keep, lat, lon, dist_col))
 
 
 def least_distance(measured, dist_col: str = "distance_km"):
@@ -159,8 +182,10 @@ def least_distance(measured, dist_col: str = "distance_km"):
     return F.array_min(F.transform(measured, lambda m: m[dist_col]))
 
 
-def _nearest_direct(points, sites, site_lat, site_lon, keep, lat, lon, dist_col):
-    with_sites = with_site_distances(points, sites, site_lat, site_lon, keep, lat, lon, dist_col)
+def _nearest_direct(points, sites, site_lat, site_lon, keep, lat, lon, dist_col, max_sites):
+    with_sites = with_site_distances(
+        points, sites, site_lat, site_lon, keep, lat, lon, dist_col, max_sites=max_sites
+    )
     with_least = with_sites.withColumn("_least", least_distance(F.col("_sites"), dist_col))
     nearest = F.filter("_sites", lambda m: m[dist_col] == F.col("_least"))
     return with_least.select(*points.columns, F.inline(nearest))

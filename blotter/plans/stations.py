@@ -122,7 +122,7 @@ def incident_station_pairs(history: DataFrame, stations: DataFrame) -> DataFrame
 
 def with_nearest_km(df: DataFrame, stations: DataFrame, out_col: str = "nearest_km") -> DataFrame:
     """Add the least distance from each row to any positioned station."""
-    measured = with_site_distances(df, stations, "y", "x", STATION_KEEP)
+    measured = with_site_distances(df, stations, "y", "x", ())
     return measured.withColumn(out_col, least_distance(F.col("_sites"))).drop("_sites")
 
 
@@ -133,7 +133,7 @@ def nearest_vs_assigned_mismatch(history: DataFrame, stations: DataFrame) -> Dat
     nearest station of its own area, or when its area has no station.
     """
     measured = with_site_distances(
-        firearm_located(history).select("area", "lat", "lon"), stations, "y", "x", STATION_KEEP
+        firearm_located(history).select("area", "lat", "lon"), stations, "y", "x", ("prec",)
     )
     own = F.filter("_sites", lambda m: m["prec"] == F.col("area"))
     nearest, assigned = least_distance(F.col("_sites")), least_distance(own)
@@ -180,10 +180,12 @@ def area_monthly_dashboard(incidents: DataFrame, stations: DataFrame) -> DataFra
     dated = incidents.select(
         "area", "status", "lat", "lon", d.alias("occurred_on"), firearm.alias("firearm")
     ).where(F.col("occurred_on").isNotNull())
-    measured = with_site_distances(dated, stations, "y", "x", STATION_KEEP)
-    nearest = F.when(F.col("firearm") & is_located(), least_distance(F.col("_sites")))
+    measured = with_site_distances(
+        dated, stations, "y", "x", (), where=F.col("firearm") & is_located()
+    ).withColumn("nearest_km", least_distance(F.col("_sites")))
+    nearest = F.col("nearest_km")
     return (
-        measured.groupBy(
+        measured.drop("_sites").groupBy(
             "area", F.year("occurred_on").alias("year"), F.month("occurred_on").alias("month")
         )
         .agg(
