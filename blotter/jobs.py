@@ -16,7 +16,9 @@ from blotter.plans import (
     demographics,
     hotspots,
     incidents,
+    models,
     offences,
+    planning,
     segments,
     stations,
     versions,
@@ -427,4 +429,38 @@ def stream_weekly_counts_watermarked(spark: SparkSession, folder: str) -> DataFr
     return _append(spark, stream, "stream_weekly_counts")
 
 
+# --- models and planning ----------------------------------------------------
+
+
+def firearm_involvement_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out quality of a firearm-involvement classifier trained on both extracts."""
+    return models.firearm_involvement_model(_tables(spark, folder).incidents())
+
+
+def arrest_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out quality of an arrest-outcome classifier trained on both extracts."""
+    return models.arrest_outcome_model(_tables(spark, folder).incidents())
+
+
+def victim_descent_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Imputed descent group for rows with a victim but no recognised descent."""
+    return models.victim_descent_imputation(_tables(spark, folder).incidents())
+
+
+def offence_from_mo_codes_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out quality of predicting the offence code from the report's MO codes."""
+    return models.offence_from_mo_codes_model(_tables(spark, folder).incidents())
+
+
+def monthly_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Six months of forecast incident counts per area, with a backtest error."""
+    return planning.monthly_count_forecast(_tables(spark, folder).incidents())
+
+
+def station_site_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Three new station sites chosen greedily to cut firearm incidents' nearest distance."""
+    t = _tables(spark, folder)
+    return planning.station_site_selection(t.history, t.stations)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "annotations")]
