@@ -4,20 +4,28 @@ Every cell starts labelled with itself.  Each round a cell takes the smallest
 label among itself and its neighbours, then jumps to its label's own label,
 which shortens long chains.  Labels only ever move within a region, so at
 the fixed point every cell of a region carries the region's smallest cell.
-Each round is a join and an aggregation over the cell table; lineage is cut
-with a reliable checkpoint every round, so a lost executor recomputes one
-round at most.
+Each step is a join and an aggregation over the cell table; a few steps
+run per round, and lineage is cut with a reliable checkpoint every round, so
+a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import fits_broadcast
 from blotter.sources.workspace import shared_root
 
 MAX_ROUNDS = 10_000
 
+# Up to this many cells, label tables are broadcast into the propagation joins.
+BROADCAST_CELLS = 1_000_000
+
+log = logging.getLogger(__name__)
+
 
 def neighbour_edges(cells: DataFrame, lat: str = "cell_lat", lon: str = "cell_lon") -> DataFrame:
     """Pairs (cell, neighbour) of cells touching by side or corner, self pairs included."""
@@ -37,24 +45,45 @@ def neighbour_edges(cells: DataFrame, lat: str = "cell_lat", lon: str = "cell_lo
     )
 
 
-def label_regions(cells: DataFrame, lat: str = "cell_lat", lon: str = "cell_lon") -> DataFrame:
-    """Each cell with ``region``, the smallest cell (by lat, then lon) of its region."""
+def _propagate(edges: DataFrame, labels: DataFrame, small: bool) -> DataFrame:
+    """One step: take the smallest neighbouring label, then jump to that label's label.
+
+    With ``small`` (a checked bound on the number of cells) the label table
+    is broadcast into both joins, leaving one shuffle per step.
+    """
+    side = F.broadcast if small else (lambda df: df)
+    spread = (
+        edges.join(side(labels.withColumnRenamed("cell", "neighbour")), "neighbour")
+        .groupBy("cell")
+        .agg(F.min("region").alias("region"))
+    )
+    target = spread.select(F.col("cell").alias("_via"), F.col("region").alias("_to"))
+    return spread.join(side(target), F.col("region") == F.col("_via")).select(
+        "cell", F.col("_to").alias("region")
+    )
+
+
+def label_regions(
+    cells: DataFrame, lat: str = "cell_lat", lon: str = "cell_lon", steps_per_round: int = 3
+) -> DataFrame:
+    """Each cell with ``region``, the smallest cell (by lat, then lon) of its region.
+
+    ``steps_per_round`` propagation steps run within one Spark job between
+    checkpoints; a round that changes no label ends the search.
+    """
     shared_root(cells.sparkSession)
+    small = fits_broadcast(cells, BROADCAST_CELLS)
     edges = neighbour_edges(cells, lat, lon).checkpoint()
     labels = cells.select(F.struct(lat, lon).alias("cell")).withColumn("region", F.col("cell"))
     labels = labels.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        spread = (
-            edges.join(labels.withColumnRenamed("cell", "neighbour"), "neighbour")
-            .groupBy("cell")
-            .agg(F.min("region").alias("region"))
-        )
-        hop = spread.alias("a").join(
-            spread.alias("b"), F.col("a.region") == F.col("b.cell")
-        ).select(F.col("a.cell").alias("cell"), F.col("b.region").alias("region"))
-        new = hop.checkpoint()
+    for round_no in range(1, MAX_ROUNDS + 1):
+        new = labels
+        for _ in range(steps_per_round):
+            new = _propagate(edges, new, small)
+        new = new.checkpoint()
         changed = new.join(labels, ["cell", "region"], "left_anti").limit(1).count()
         labels = new
+        log.info("region labelling round %d: labels %s", round_no, "changed" if changed else "stable")
         if changed == 0:
             break
     return labels.select(

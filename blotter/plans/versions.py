@@ -26,10 +26,12 @@ def duplicate_report_numbers(incidents: DataFrame) -> DataFrame:
     """Report numbers on more than one row, with row counts per extract and distinct versions.
 
     A version is a distinct whole row (all 28 columns; NULLs equal).  Needs
-    a ``source`` column.  Identical rows are first counted once per report
-    number, so the second aggregation sees each version once.
+    a ``source`` column.  Rows are hash-partitioned by report number once;
+    both aggregations (per version, then per number) reuse that layout, so
+    the rows are shuffled a single time.
     """
-    versions = incidents.groupBy("dr_no", _whole_row().alias("_row")).agg(
+    by_number = incidents.repartition("dr_no")
+    versions = by_number.groupBy("dr_no", _whole_row().alias("_row")).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("source") == HISTORY).alias("_history"),
         F.count_if(F.col("source") == CURRENT).alias("_current"),
@@ -54,7 +56,7 @@ def latest_versions(incidents: DataFrame) -> DataFrame:
     the number's distinct whole rows over both extracts.  Needs ``source``.
     """
     rank = F.when(F.col("source") == CURRENT, F.lit(1)).otherwise(F.lit(0))
-    distinct_rows = incidents.select(
+    distinct_rows = incidents.repartition("dr_no").select(
         "dr_no", rank.alias("_pref"), "source", _whole_row().alias("_row")
     ).distinct()
     chosen = distinct_rows.groupBy("dr_no").agg(
