@@ -53,6 +53,11 @@ def enrich_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.write_enriched(_enriched(spark, folder), run_folder(spark, "enriched"))
 
 
+def enrich_incidents_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the enriched incident table, write it as headed CSV and read it back."""
+    return incidents.write_enriched_csv(_enriched(spark, folder), run_folder(spark, "enriched_csv"))
+
+
 def validate_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine rows failing format rules with their reasons; write the rest as clean."""
     t = _tables(spark, folder)

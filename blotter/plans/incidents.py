@@ -11,7 +11,7 @@ from blotter.functions.codes import WHOLE_NUMBER, code_to_int
 from blotter.functions.dates import parse_date, parse_timestamp
 from blotter.operators.joins import lookup
 from blotter.plans import duckdb_sql as sql
-from blotter.sources.files import write_parquet
+from blotter.sources.files import read_csv, write_csv, write_parquet
 from blotter.sources.schemas import CODE_COLUMNS, DATE_COLUMNS, INCIDENT_COLUMNS
 from blotter.sources.tables import append
 
@@ -75,6 +75,18 @@ def write_enriched(enriched: DataFrame, path: str) -> DataFrame:
     return written
 
 
+def write_enriched_csv(enriched: DataFrame, path: str) -> DataFrame:
+    """Write the enriched table as headed CSV at ``path`` and read it back typed.
+
+    For tools that only read text.  The read binds columns by header name
+    against the enriched layout and rejects a file whose header differs.
+    """
+    write_csv(enriched, path)
+    written = read_csv(enriched.sparkSession, path, enriched.schema)
+    log.info("enriched incidents written as CSV to %s", path)
+    return written
+
+
 # --- validation -------------------------------------------------------------
 
 REASONS = (

@@ -28,8 +28,19 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a headed CSV folder, replacing earlier output at ``path``.
+
+    Leading and trailing spaces of text are kept (Spark trims them by
+    default), so padded values survive a round trip; NULL is an empty field
+    and an empty string is written quoted.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_parquet(
