@@ -26,12 +26,11 @@ def duplicate_report_numbers(incidents: DataFrame) -> DataFrame:
     """Report numbers on more than one row, with row counts per extract and distinct versions.
 
     A version is a distinct whole row (all 28 columns; NULLs equal).  Needs
-    a ``source`` column.  Rows are hash-partitioned by report number once;
-    both aggregations (per version, then per number) reuse that layout, so
-    the rows are shuffled a single time.
+    a ``source`` column.  The first aggregation, per (number, version), is
+    partial on every task, so exact copies of a row collapse before any
+    shuffle however many there are; the second runs over distinct versions.
     """
-    by_number = incidents.repartition("dr_no")
-    versions = by_number.groupBy("dr_no", _whole_row().alias("_row")).agg(
+    versions = incidents.groupBy("dr_no", _whole_row().alias("_row")).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("source") == HISTORY).alias("_history"),
         F.count_if(F.col("source") == CURRENT).alias("_current"),
@@ -54,9 +53,11 @@ def latest_versions(incidents: DataFrame) -> DataFrame:
     Among the preferred extract's rows the largest row (compared column by
     column) is kept, which makes the choice repeatable.  ``versions`` counts
     the number's distinct whole rows over both extracts.  Needs ``source``.
+    Copies are removed by a distinct that is partial on every task, so a
+    heavily repeated row does not concentrate in one task.
     """
     rank = F.when(F.col("source") == CURRENT, F.lit(1)).otherwise(F.lit(0))
-    distinct_rows = incidents.repartition("dr_no").select(
+    distinct_rows = incidents.select(
         "dr_no", rank.alias("_pref"), "source", _whole_row().alias("_row")
     ).distinct()
     chosen = distinct_rows.groupBy("dr_no").agg(
