@@ -15,15 +15,37 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def duck_rows(folder: str, query: str) -> tuple[list[str], list[tuple]]:
+# DuckDB result types and the Spark types they correspond to.
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp",
+    "BOOLEAN": "boolean",
+    "VARCHAR[]": "array<string>",
+}
+
+
+def _connect(folder: str):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    cur = con.execute(query)
+    return con
+
+
+def duck_rows(folder: str, query: str) -> tuple[list[str], list[tuple]]:
+    cur = _connect(folder).execute(query)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
 
+def duck_types(folder: str, query: str) -> list[str]:
+    rel = _connect(folder).sql(query)
+    return [DUCK_TO_SPARK.get(str(t), str(t)) for t in rel.types]
+
+
 def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
@@ -42,6 +64,8 @@ def assert_same_rows(spark_df, folder: str, query: str, digits: int = 6) -> None
     """The Spark result and the DuckDB result hold the same multiset of rows."""
     cols, expected = duck_rows(folder, query)
     assert spark_df.columns == cols, (spark_df.columns, cols)
+    spark_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    assert spark_types == duck_types(folder, query), (spark_types, duck_types(folder, query))
     got = [tuple(r) for r in spark_df.collect()]
     g, e = normalise(got, digits), normalise(expected, digits)
     if g != e:
