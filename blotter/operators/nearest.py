@@ -19,6 +19,7 @@ costs one search.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,8 @@ from blotter.functions.geo import (
 from blotter.operators.joins import fits_broadcast, lookup
 from blotter.sources.workspace import shared_root
 
+log = logging.getLogger(__name__)
+
 # Up to this many sites are measured from every point directly.
 DIRECT_SITE_LIMIT = 256
 
@@ -114,6 +117,42 @@ def _require_small(sites: DataFrame, max_sites: int) -> None:
         )
 
 
+def nearest_site_table(
+    points: DataFrame,
+    sites: DataFrame,
+    site_lat: str,
+    site_lon: str,
+    keep: Sequence[str],
+    lat: str = "lat",
+    lon: str = "lon",
+    dist_col: str = "distance_km",
+    max_direct_sites: int = DIRECT_SITE_LIMIT,
+    cell_degrees: float = CELL_DEGREES,
+) -> DataFrame:
+    """One row per distinct positioned point of ``points`` and each site at its least distance.
+
+    Columns ``lat, lon, keep..., dist_col``.  The distinct points and the
+    result are checkpointed (both are bounded by the number of distinct
+    points, not rows), so later joins and reuse do not repeat the search.
+    """
+    shared_root(points.sparkSession)
+    distinct_points = (
+        points.select(F.col(lat).alias(_PLAT), F.col(lon).alias(_PLON))
+        .where(F.col(_PLAT).isNotNull() & F.col(_PLON).isNotNull())
+        .distinct()
+        .checkpoint()
+    )
+    if fits_broadcast(sites, max_direct_sites):
+        found = _nearest_direct(
+            distinct_points, sites, site_lat, site_lon, keep, _PLAT, _PLON, dist_col, max_direct_sites
+        )
+    else:
+        found = _nearest_by_grid(
+            distinct_points, sites, site_lat, site_lon, keep, dist_col, cell_degrees
+        )
+    return found.withColumnsRenamed({_PLAT: lat, _PLON: lon}).checkpoint()
+
+
 def nearest_sites(
     points: DataFrame,
     sites: DataFrame,
@@ -130,25 +169,18 @@ def nearest_sites(
 
     Returns the columns of ``points`` plus ``keep`` and ``dist_col``; one row
     per (point row, site at the least distance).  Rows whose own position
-    is NULL, and all rows when there are no sites, give no row.
+    is NULL, and all rows when there are no sites, give no row.  Small site
+    tables are measured from every row where it is read; large ones are
+    searched once per distinct point (``nearest_site_table``) and joined back.
     """
     if fits_broadcast(sites, max_direct_sites):
         return _nearest_direct(
             points, sites, site_lat, site_lon, keep, lat, lon, dist_col, max_direct_sites
         )
-    distinct_points = points.select(F.col(lat).alias(_PLAT), F.col(lon).alias(_PLON)).where(
-        F.col(_PLAT).isNotNull() & F.col(_PLON).isNotNull()
-    ).distinct()
-    found = _nearest_by_grid(
-        distinct_points, sites, site_lat, site_lon, keep, dist_col, cell_degrees
-    )
-    joined = lookup(
-        points,
-        found.withColumnsRenamed({_PLAT: lat, _PLON: lon}),
-        [lat, lon],
-        "inner",
+    table = nearest_site_table(
+        points, sites, site_lat, site_lon, keep, lat, lon, dist_col, max_direct_sites, cell_degrees
     )
-    return joined
+    return lookup(points, table, [lat, lon], "inner")
 
 
 def with_site_distances(
@@ -246,6 +278,7 @@ def _nearest_by_grid(points, sites, site_lat, site_lon, keep, dist_col, cell):
         remaining = remaining.join(bound, [_PLAT, _PLON], "left_anti").checkpoint()
         if remaining.isEmpty() or ring * cell > 360:
             break
+        log.info("nearest-site search: widening the ring to %d cells", ring * 4)
         ring *= 4
     bounds = bounded[0]
     for b in bounded[1:]:
