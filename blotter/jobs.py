@@ -85,42 +85,52 @@ def top_months_per_year_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_counts_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident counts per area and occurrence month over both extracts."""
     return calendar.monthly_counts_by_area(_tables(spark, folder).incidents())
 
 
 def monthly_counts_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts by area, year and month with area-year, area and overall subtotals."""
     return calendar.monthly_counts_rollup(_tables(spark, folder).incidents())
 
 
 def daily_counts_rolling_7d(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts per area with the trailing seven-day mean."""
     return calendar.daily_counts_rolling_7d(_tables(spark, folder).incidents())
 
 
 def year_over_year_change_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly counts per area with the previous year's count and the change."""
     return calendar.year_over_year_change_by_area(_tables(spark, folder).incidents())
 
 
 def weekday_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts by weekday and hour of occurrence."""
     return calendar.weekday_hour_counts(_tables(spark, folder).incidents())
 
 
 def report_delay_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from occurrence to report, summarised per occurrence year."""
     return calendar.report_delay_by_year(_tables(spark, folder).incidents())
 
 
 def approx_report_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated 50th, 90th and 99th percentile reporting delay per year."""
     return calendar.approx_report_delay_quantiles(_tables(spark, folder).incidents())
 
 
 def premise_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per premise description and occurrence year."""
     return calendar.premise_trend_by_year(_tables(spark, folder).incidents())
 
 
 def status_mix_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents, arrests and arrest share per area and report year."""
     return calendar.status_mix_by_area_year(_tables(spark, folder).incidents())
 
 
 def firearm_share_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents, firearm incidents and firearm share per area and year."""
     return calendar.firearm_share_by_area_year(_tables(spark, folder).incidents())
 
 
@@ -141,14 +151,17 @@ def street_day_segments_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_income(spark: SparkSession, folder: str) -> DataFrame:
+    """The income table with its income text as a whole number."""
     return demographics.clean_income(_tables(spark, folder).income)
 
 
 def income_top_bottom_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The three highest- and three lowest-income rows, tagged by band."""
     return demographics.income_top_bottom_k(_tables(spark, folder).income)
 
 
 def geocode_first_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Geocode rows holding the lowest ZIP of their point, ties kept."""
     return demographics.geocode_first_zip(_tables(spark, folder).geocodes)
 
 
@@ -163,37 +176,45 @@ def descent_by_income_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def descent_by_income_extremes_broadcast(spark: SparkSession, folder: str) -> DataFrame:
+    """The descent-by-income job with the geocode join broadcast."""
     return _descent_by_income_extremes(spark, folder, "broadcast")
 
 
 def descent_by_income_extremes_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The descent-by-income job with a sort-merge join hint."""
     return _descent_by_income_extremes(spark, folder, "merge")
 
 
 def descent_by_income_extremes_shuffle_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """The descent-by-income job with a shuffled-hash join hint."""
     return _descent_by_income_extremes(spark, folder, "shuffle_hash")
 
 
 def descent_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Victim descent counts per ZIP over all years."""
     t = _tables(spark, folder)
     return demographics.descent_by_zip(t.incidents(), t.geocodes)
 
 
 def incidents_by_income_quintile(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per ZIP averaged within ZIP income quintiles."""
     t = _tables(spark, folder)
     return demographics.incidents_by_income_quintile(t.incidents(), t.geocodes, t.income)
 
 
 def income_incident_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation across ZIPs between income and incident count."""
     t = _tables(spark, folder)
     return demographics.income_incident_correlation(t.incidents(), t.geocodes, t.income)
 
 
 def descent_pivot_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Victim descent group counts per area, one column per group."""
     return demographics.descent_pivot_by_area(_tables(spark, folder).incidents())
 
 
 def victim_age_bands_by_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """Victim counts by sex and ten-year age band."""
     return demographics.victim_age_bands_by_sex(_tables(spark, folder).incidents())
 
 
@@ -201,6 +222,7 @@ def victim_age_bands_by_sex(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assigned_station_per_incident(spark: SparkSession, folder: str) -> DataFrame:
+    """Each located firearm incident with its own area's station and distance."""
     t = _tables(spark, folder)
     return stations.assigned_station_per_incident(t.history, t.stations)
 
@@ -216,22 +238,27 @@ def assigned_station_distance_by_year(spark: SparkSession, folder: str) -> DataF
 
 
 def assigned_station_distance_by_year_broadcast(spark: SparkSession, folder: str) -> DataFrame:
+    """Assigned-station distance per year with the station join broadcast."""
     return _assigned(spark, folder, "year", "broadcast")
 
 
 def assigned_station_distance_by_year_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Assigned-station distance per year with a sort-merge join hint."""
     return _assigned(spark, folder, "year", "merge")
 
 
 def assigned_station_distance_by_year_shuffle_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """Assigned-station distance per year with a shuffled-hash join hint."""
     return _assigned(spark, folder, "year", "shuffle_hash")
 
 
 def assigned_station_distance_by_division(spark: SparkSession, folder: str) -> DataFrame:
+    """Firearm incidents and mean distance to their own station, per division."""
     return _assigned(spark, folder, "division")
 
 
 def nearest_station_per_incident(spark: SparkSession, folder: str) -> DataFrame:
+    """Each located firearm incident with its nearest station(s) and distance."""
     t = _tables(spark, folder)
     return stations.nearest_station_per_incident(t.history, t.stations).select(
         "dr_no", "lat", "lon", "prec", "division", "distance_km"
@@ -239,41 +266,49 @@ def nearest_station_per_incident(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_station_distance_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Firearm incidents and mean nearest-station distance per report year."""
     t = _tables(spark, folder)
     return stations.nearest_station_distance(t.history, t.stations, "year")
 
 
 def nearest_station_distance_by_precinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Firearm incidents and mean nearest-station distance per precinct."""
     t = _tables(spark, folder)
     return stations.nearest_station_distance(t.history, t.stations, "precinct")
 
 
 def incident_station_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every located firearm incident paired with every station."""
     t = _tables(spark, folder)
     return stations.incident_station_pairs(t.history, t.stations)
 
 
 def nearest_vs_assigned_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area, firearm incidents nearer to another station than their own."""
     t = _tables(spark, folder)
     return stations.nearest_vs_assigned_mismatch(t.history, t.stations)
 
 
 def distance_bands_to_nearest_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Firearm incidents per kilometre band of nearest-station distance."""
     t = _tables(spark, folder)
     return stations.distance_bands_to_nearest_station(t.history, t.stations)
 
 
 def approx_distance_quantiles_by_division(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile own-station distance per division."""
     t = _tables(spark, folder)
     return stations.approx_distance_quantiles_by_division(t.history, t.stations)
 
 
 def area_monthly_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly per-area incidents, firearm and arrest counts and nearest distance."""
     t = _tables(spark, folder)
     return stations.area_monthly_dashboard(t.incidents(), t.stations)
 
 
 def firearm_incident_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable one-in-a-thousand sample of located firearm incidents."""
     return stations.firearm_incident_sample(_tables(spark, folder).history)
 
 
@@ -281,44 +316,54 @@ def firearm_incident_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grid_cell_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Located incidents per 0.01-degree grid cell."""
     return hotspots.grid_cell_hotspots(_tables(spark, folder).incidents())
 
 
 def hotspot_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense grid cells grouped into connected hotspot regions."""
     return hotspots.hotspot_regions(_tables(spark, folder).incidents())
 
 
 def top_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty busiest normalised addresses, ties kept."""
     return hotspots.top_addresses(_tables(spark, folder).incidents())
 
 
 def approx_top_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses with at least one in a thousand incidents, from one-pass summaries."""
     return hotspots.approx_top_addresses(_tables(spark, folder).incidents())
 
 
 def approx_distinct_points_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct incident locations per area."""
     return hotspots.approx_distinct_points_by_area(_tables(spark, folder).incidents())
 
 
 def repeat_location_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location, incidents following another there within a week."""
     return hotspots.repeat_location_incidents(_tables(spark, folder).incidents())
 
 
 def near_repeat_firearm_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Firearm incident pairs within 0.2 km and 7 days of each other."""
     return hotspots.near_repeat_firearm_pairs(_tables(spark, folder).history)
 
 
 def unmatched_geocode_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Located incident points with no geocode row."""
     t = _tables(spark, folder)
     return hotspots.unmatched_geocode_points(t.incidents(), t.geocodes)
 
 
 def nearest_geocode_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """ZIP of the nearest geocoded point for incidents without an exact match."""
     t = _tables(spark, folder)
     return hotspots.nearest_geocode_zip(t.incidents(), t.geocodes)
 
 
 def kmeans_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """k-means hotspot centres of located incidents."""
     return hotspots.kmeans_hotspots(_tables(spark, folder).incidents())
 
 
@@ -326,30 +371,37 @@ def kmeans_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_offences_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most frequent offence codes per area, ties kept."""
     return offences.top_offences_per_area(_tables(spark, folder).incidents())
 
 
 def secondary_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each offence code in each of the four code slots."""
     return offences.secondary_offence_counts(_tables(spark, folder).incidents())
 
 
 def mo_code_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and occurrences of each modus-operandi code."""
     return offences.mo_code_frequencies(_tables(spark, folder).incidents())
 
 
 def mo_code_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows recording each pair of modus-operandi codes."""
     return offences.mo_code_pairs(_tables(spark, folder).incidents())
 
 
 def offence_code_description_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Offence codes recorded with more than one description."""
     return offences.offence_code_description_conflicts(_tables(spark, folder).incidents())
 
 
 def area_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Area numbers recorded under more than one name."""
     return offences.area_name_conflicts(_tables(spark, folder).incidents())
 
 
 def report_number_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Report numbers whose year or area prefix disagrees, per extract."""
     return offences.report_number_checks(_tables(spark, folder).incidents(with_source=True))
 
 
@@ -357,6 +409,7 @@ def report_number_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_report_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Report numbers filed more than once, with rows and versions."""
     return versions.duplicate_report_numbers(_tables(spark, folder).incidents(with_source=True))
 
 
@@ -401,35 +454,42 @@ def _running(spark: SparkSession, aggregated: DataFrame, job: str, keys: list[st
 
 
 def stream_enrich_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving current-extract rows enriched with ZIP codes into a sink."""
     t = _tables(spark, folder)
     return _append(spark, streams.enrich_stream(_arriving(spark, folder), t.geocodes), "stream_enrich")
 
 
 def stream_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts per occurrence month over the arriving extract."""
     agg = streams.monthly_counts_stream(_arriving(spark, folder))
     return _running(spark, agg, "stream_monthly_counts", ["year", "month"])
 
 
 def stream_street_day_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Running street-incident counts per part of the day."""
     agg = streams.street_day_segments_stream(_arriving(spark, folder))
     return _running(spark, agg, "stream_street_day_segments", ["segment"])
 
 
 def stream_late_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for arriving reports filed more than 30 days after occurrence."""
     return _append(spark, streams.late_reports_stream(_arriving(spark, folder)), "stream_late_reports")
 
 
 def stream_dedup_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each arriving report number passed through once."""
     return _append(spark, streams.dedup_reports_stream(_arriving(spark, folder)), "stream_dedup")
 
 
 def stream_nearest_distance_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Running firearm counts and mean nearest-station distance per report year."""
     t = _tables(spark, folder)
     agg = streams.nearest_distance_by_year_stream(_arriving(spark, folder), t.stations)
     return _running(spark, agg, "stream_nearest_distance", ["year"])
 
 
 def stream_weekly_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly counts per area, each week closed after a lateness allowance."""
     stream = streams.weekly_counts_stream(_arriving(spark, folder))
     return _append(spark, stream, "stream_weekly_counts")
 

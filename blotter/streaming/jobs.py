@@ -75,8 +75,13 @@ def nearest_distance_by_year_stream(arriving: DataFrame, stations: DataFrame) ->
     )
 
 
+# Windows are aligned to the epoch (a Thursday); shifting by four days makes
+# every week run Monday to Sunday.
+MONDAY_OFFSET = "4 days"
+
+
 def weekly_counts_stream(arriving: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Weekly counts per area on occurrence time, each week final after ``lateness``.
+    """Weekly counts per area on occurrence time (Monday to Sunday), final after ``lateness``.
 
     A week is emitted once the watermark (latest occurrence seen minus
     ``lateness``) passes its end; rows arriving for a closed week are
@@ -88,7 +93,7 @@ def weekly_counts_stream(arriving: DataFrame, lateness: str = "30 days") -> Data
     )
     return (
         timed.withWatermark("occurred_at", lateness)
-        .groupBy("area", F.window("occurred_at", "7 days").alias("week"))
+        .groupBy("area", F.window("occurred_at", "7 days", startTime=MONDAY_OFFSET).alias("week"))
         .agg(F.count(F.lit(1)).alias("incident_count"))
         .select(
             "area",
