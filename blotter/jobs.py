@@ -9,7 +9,6 @@ purpose is to write tables write them under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.plans import (
     calendar,
@@ -526,6 +525,3 @@ def station_site_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Three new station sites chosen greedily to cut firearm incidents' nearest distance."""
     t = _tables(spark, folder)
     return planning.station_site_selection(t.history, t.stations)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "annotations")]
