@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,11 +58,20 @@ ORDER BY year, incident_count DESC, month
 
 
 def top_months_per_year_sql(
-    spark: SparkSession, enriched: DataFrame, n: int = 3, view: str = "enriched_incidents"
+    spark: SparkSession, enriched: DataFrame, n: int = 3, view: str | None = None
 ) -> DataFrame:
-    """The busiest-months question through Spark SQL over a named temporary view."""
-    enriched.createOrReplaceTempView(view)
-    return spark.sql(TOP_MONTHS_SPARK_SQL.format(view=view, n=int(n)))
+    """The busiest-months question through Spark SQL over a named temporary view.
+
+    Without ``view`` a name unique to the call is used and dropped once the
+    query is analysed (the returned DataFrame keeps its resolved plan), so
+    concurrent calls in one session never see each other's tables.
+    """
+    name = view or f"enriched_incidents_{uuid.uuid4().hex}"
+    enriched.createOrReplaceTempView(name)
+    result = spark.sql(TOP_MONTHS_SPARK_SQL.format(view=name, n=int(n)))
+    if view is None:
+        spark.catalog.dropTempView(name)
+    return result
 
 
 def monthly_counts_by_area(incidents: DataFrame) -> DataFrame:

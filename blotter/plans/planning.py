@@ -31,13 +31,20 @@ def monthly_count_forecast(incidents: DataFrame, horizon: int = 6) -> DataFrame:
 
     A month's forecast is the same calendar month a year earlier, scaled by
     the area's last twelve months over the twelve before (bounded to
-    [0.5, 2]).  The last complete month is the one before the latest month
+    [0.5, 2]).  The monthly series (one row per area and month, bounded by
+    the calendar) is checkpointed once and every step reads it.  The last complete month is the one before the latest month
     seen; forecasts start after it.  ``backtest_error`` is the mean absolute
     error of the same method over the area's last ``horizon`` observed
     months, forecast from the data before them.
     """
-    series = monthly_area_series(incidents)
-    last = series.agg(F.max("m")).scalar() - 1
+    shared_root(incidents.sparkSession)
+    series = monthly_area_series(incidents).checkpoint()
+    latest = series.agg(F.max("m")).first()[0]
+    if latest is None:
+        return incidents.sparkSession.createDataFrame(
+            [], "area int, year int, month int, forecast_count double, backtest_error double"
+        )
+    last = latest - 1
     areas = series.select("area").distinct()
 
     def forecast_from(origin):
@@ -54,7 +61,9 @@ def monthly_count_forecast(incidents: DataFrame, horizon: int = 6) -> DataFrame:
                 ).alias("_trend"),
             )
         )
-        targets = areas.select("area", F.explode(F.sequence(origin + 1, origin + horizon)).alias("m"))
+        targets = areas.select(
+            "area", F.explode(F.sequence(F.lit(origin + 1), F.lit(origin + horizon))).alias("m")
+        )
         seasonal = series.select("area", (F.col("m") + 12).alias("m"), F.col("n").alias("_same"))
         return (
             targets.join(seasonal, ["area", "m"], "left")
