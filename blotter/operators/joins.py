@@ -13,10 +13,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DateType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StructType,
+    TimestampType,
+)
 
 # Dimensions up to this many rows are broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# ... and up to about this many bytes, estimated from the row width.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+# Assumed width in bytes of values whose size varies (text, arrays, maps).
+VARIABLE_WIDTH = 64
+
 # Hot keys are spread over this many salt values when a join must shuffle.
 SALT_BUCKETS = 32
 
@@ -26,13 +44,35 @@ STRATEGIES = ("broadcast", "merge", "shuffle_hash")
 _SALT = "_salt"
 
 
+def row_width(schema: StructType) -> int:
+    """Estimated bytes per row: fixed-size types at their size, others at VARIABLE_WIDTH."""
+    total = 0
+    for field in schema.fields:
+        t = field.dataType
+        if isinstance(t, StructType):
+            total += row_width(t)
+        elif isinstance(t, (BooleanType, ByteType)):
+            total += 1
+        elif isinstance(t, (ShortType,)):
+            total += 2
+        elif isinstance(t, (IntegerType, FloatType, DateType)):
+            total += 4
+        elif isinstance(t, (LongType, DoubleType, TimestampType)):
+            total += 8
+        else:
+            total += VARIABLE_WIDTH
+    return total + 8
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+    """True when ``df`` has at most ``max_rows`` rows and about BROADCAST_BYTE_LIMIT bytes.
 
-    Counting stops after ``max_rows + 1`` rows, so the check is cheap even
-    when the answer is no.
+    The row bound is lowered for wide rows (see ``row_width``).  Counting
+    stops after the bound plus one row, so the check is cheap even when the
+    answer is no.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    bound = min(max_rows, BROADCAST_BYTE_LIMIT // row_width(df.schema))
+    return df.limit(bound + 1).count() <= bound
 
 
 def salted_join(
