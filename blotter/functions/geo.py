@@ -51,4 +51,4 @@ def is_located(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
 
 def grid_cell(c: Column | str, cells_per_degree: int = 100) -> Column:
     """Integer index of the grid cell along one axis: floor(degrees × cells)."""
-    return F.floor(col(c) * cells_per_degree).cast("int")
+    return F.floor(col(c) * cells_per_degree).try_cast("int")

@@ -115,7 +115,10 @@ def lookup(
     ``max_broadcast_rows`` and otherwise runs a salted shuffle join.
     'broadcast' asks for the broadcast but still checks the size; 'merge' and
     'shuffle_hash' pass Spark's sort-merge and shuffled-hash hints on the
-    dimension side.  Every strategy returns the same rows.
+    dimension side.  Every strategy returns the same rows.  The size check
+    computes ``dim``, so ``dim`` should be a table or cheap to derive (or
+    checkpointed first); a dimension aggregated from a very large table
+    would otherwise be computed twice.
     """
     if isinstance(on, str):
         on = [on]

@@ -226,8 +226,8 @@ def _nearest_direct(points, sites, site_lat, site_lon, keep, lat, lon, dist_col,
 def _cells(df: DataFrame, lat: str, lon: str, cell: float) -> DataFrame:
     return df.withColumns(
         {
-            "_c_lat": F.floor(F.col(lat) / cell).cast("long"),
-            "_c_lon": F.floor(F.col(lon) / cell).cast("long"),
+            "_c_lat": F.floor(F.col(lat) / cell),
+            "_c_lon": F.floor(F.col(lon) / cell),
         }
     )
 
@@ -239,77 +239,99 @@ def _measure(candidates: DataFrame, sites_by_cell: DataFrame, dist_col: str) ->
     )
 
 
-def _nearest_by_grid(points, sites, site_lat, site_lon, keep, dist_col, cell):
-    """Exact nearest sites of distinct points (columns _p_lat, _p_lon) on a grid."""
-    sites_by_cell = _cells(
-        sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull()).select(
-            *[F.col(c) for c in keep],
-            F.col(site_lat).alias("_s_lat"),
-            F.col(site_lon).alias("_s_lon"),
-        ),
-        "_s_lat",
-        "_s_lon",
-        cell,
-    )
-    if sites_by_cell.isEmpty():
-        return points.select(_PLAT, _PLON, *[F.lit(None).alias(c) for c in keep],
-                             F.lit(None).cast("double").alias(dist_col)).limit(0)
-    shared_root(points.sparkSession)
-    remaining = _cells(points, _PLAT, _PLON, cell)
-    bounded = []
-    ring = 1
-    while True:
-        offsets = F.sequence(F.lit(-ring), F.lit(ring))
-        block = (
-            remaining.select(_PLAT, _PLON, "_c_lat", "_c_lon", F.explode(offsets).alias("_di"))
-            .select("*", F.explode(offsets).alias("_dj"))
-            .select(
-                _PLAT,
-                _PLON,
-                (F.col("_c_lat") + F.col("_di")).alias("_c_lat"),
-                (F.col("_c_lon") + F.col("_dj")).alias("_c_lon"),
-            )
-        )
-        bound = _measure(block, sites_by_cell, dist_col).groupBy(_PLAT, _PLON).agg(
-            F.min(dist_col).alias("_bound")
+def _neighbour_block(points: DataFrame) -> DataFrame:
+    """Each point with the 3 x 3 block of cells around its own cell."""
+    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    return (
+        points.select(_PLAT, _PLON, "_c_lat", "_c_lon", F.explode(offsets).alias("_di"))
+        .select("*", F.explode(offsets).alias("_dj"))
+        .select(
+            _PLAT,
+            _PLON,
+            (F.col("_c_lat") + F.col("_di")).alias("_c_lat"),
+            (F.col("_c_lon") + F.col("_dj")).alias("_c_lon"),
         )
-        bound = bound.checkpoint()
-        bounded.append(bound)
-        remaining = remaining.join(bound, [_PLAT, _PLON], "left_anti").checkpoint()
-        if remaining.isEmpty() or ring * cell > 360:
-            break
-        log.info("nearest-site search: widening the ring to %d cells", ring * 4)
-        ring *= 4
-    bounds = bounded[0]
-    for b in bounded[1:]:
-        bounds = bounds.unionByName(b)
-    # Every site within the bound lies in the cells the bound's box touches.
+    )
+
+
+def _bounding_cells(bounds: DataFrame, cell: float) -> DataFrame:
+    """Every cell that the box of radius ``_bound`` km around each point touches.
+
+    Latitude half-width is bound/R radians; longitude half-width is
+    asin(sin(bound/R) / cos φ), or the whole circle when that exceeds 1 (near
+    the poles).  A small pad absorbs rounding.
+    """
     ang = F.col("_bound") / F.lit(EARTH_RADIUS_KM)
     dlat = F.degrees(ang) + F.lit(1e-9)
-    coslat = F.cos(F.radians(F.col(_PLAT)))
-    ratio = F.sin(ang) / coslat
-    dlon = F.when(ratio < 1, F.degrees(F.asin(ratio)) + F.lit(1e-9)).otherwise(F.lit(360.0))
+    ratio = F.try_divide(F.sin(ang), F.cos(F.radians(F.col(_PLAT))))
+    dlon = F.when(ratio < 1, F.degrees(F.asin(ratio)) + F.lit(1e-9)).otherwise(F.lit(180.0))
     box = bounds.select(
         _PLAT,
         _PLON,
         "_bound",
-        F.floor((F.col(_PLAT) - dlat) / cell).cast("long").alias("_lat0"),
-        F.floor((F.col(_PLAT) + dlat) / cell).cast("long").alias("_lat1"),
-        F.floor((F.col(_PLON) - dlon) / cell).cast("long").alias("_lon0"),
-        F.floor((F.col(_PLON) + dlon) / cell).cast("long").alias("_lon1"),
+        F.floor((F.col(_PLAT) - dlat) / cell).alias("_lat0"),
+        F.floor((F.col(_PLAT) + dlat) / cell).alias("_lat1"),
+        F.floor((F.col(_PLON) - dlon) / cell).alias("_lon0"),
+        F.floor((F.col(_PLON) + dlon) / cell).alias("_lon1"),
     )
-    visit = box.select(
+    return box.select(
         _PLAT, _PLON, "_bound", "_lon0", "_lon1",
         F.explode(F.sequence("_lat0", "_lat1")).alias("_c_lat"),
     ).select(
         _PLAT, _PLON, "_bound", "_c_lat",
         F.explode(F.sequence("_lon0", "_lon1")).alias("_c_lon"),
     )
-    measured = _measure(visit, sites_by_cell, dist_col).where(
-        F.col(dist_col) <= F.col("_bound") * (1 + 1e-12)
-    )
-    per_point = Window.partitionBy(_PLAT, _PLON)
-    best = measured.withColumn("_least", F.min(dist_col).over(per_point)).where(
-        F.col(dist_col) == F.col("_least")
+
+
+def _nearest_by_grid(points, sites, site_lat, site_lon, keep, dist_col, cell):
+    """Exact nearest sites of distinct points (columns _p_lat, _p_lon) on grids.
+
+    Level 0 uses cells of ``cell`` degrees.  A point first measures the
+    sites in the 3 x 3 block around its cell, which bounds its nearest
+    distance; it then measures every site in the cells that the bound's box
+    touches, which finds the nearest sites and all ties exactly.  Points
+    with no site in their block move to the next level, whose cells are four
+    times wider, so a far-off point needs a few levels, not an ever larger
+    block of fine cells.
+    """
+    site_rows = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull()).select(
+        *[F.col(c) for c in keep],
+        F.col(site_lat).alias("_s_lat"),
+        F.col(site_lon).alias("_s_lon"),
     )
-    return best.select(_PLAT, _PLON, *[F.col(c) for c in keep], dist_col)
+    empty = points.select(
+        _PLAT, _PLON, *[F.lit(None).alias(c) for c in keep], F.lit(None).cast("double").alias(dist_col)
+    ).limit(0)
+    if site_rows.isEmpty():
+        return empty
+    shared_root(points.sparkSession)
+    remaining = points
+    found = []
+    level = 0
+    while True:
+        by_cell = _cells(site_rows, "_s_lat", "_s_lon", cell)
+        located = _cells(remaining, _PLAT, _PLON, cell)
+        bounds = (
+            _measure(_neighbour_block(located), by_cell, dist_col)
+            .groupBy(_PLAT, _PLON)
+            .agg(F.min(dist_col).alias("_bound"))
+            .checkpoint()
+        )
+        measured = _measure(_bounding_cells(bounds, cell), by_cell, dist_col).where(
+            F.col(dist_col) <= F.col("_bound") * (1 + 1e-12)
+        )
+        per_point = Window.partitionBy(_PLAT, _PLON)
+        best = measured.withColumn("_least", F.min(dist_col).over(per_point)).where(
+            F.col(dist_col) == F.col("_least")
+        )
+        found.append(best.select(_PLAT, _PLON, *[F.col(c) for c in keep], dist_col))
+        remaining = remaining.join(bounds, [_PLAT, _PLON], "left_anti").checkpoint()
+        if remaining.isEmpty() or cell >= 360:
+            break
+        level += 1
+        cell *= 4
+        log.info("nearest-site search: level %d with %.4f-degree cells", level, cell)
+    result = found[0]
+    for part in found[1:]:
+        result = result.unionByName(part)
+    return result

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_firearm
 from blotter.functions.dates import parse_date
-from blotter.operators.joins import lookup
 from blotter.operators.ranking import top_n_per_group
 from blotter.plans import duckdb_sql as sql
 
@@ -124,18 +123,21 @@ def daily_counts_rolling_7d(incidents: DataFrame) -> DataFrame:
 
 
 def year_over_year_change_by_area(incidents: DataFrame) -> DataFrame:
-    """Yearly counts per area with the previous calendar year's count and the change."""
+    """Yearly counts per area with the previous calendar year's count and the change.
+
+    The previous year's count comes from a one-year range window over the
+    aggregated (area, year) rows, so a missing year gives NULL rather than
+    an older year's count, and no join back is needed.
+    """
     yearly = (
         _occurred(incidents)
         .where(F.col("occurred_on").isNotNull())
         .groupBy("area", F.year("occurred_on").alias("year"))
         .agg(F.count(F.lit(1)).alias("incident_count"))
     )
-    prior = yearly.select(
-        "area", (F.col("year") + 1).alias("year"), F.col("incident_count").alias("prior_count")
-    )
-    joined = lookup(yearly, prior, ["area", "year"], "left")
-    return joined.select(
+    previous = Window.partitionBy("area").orderBy("year").rangeBetween(-1, -1)
+    with_prior = yearly.withColumn("prior_count", F.max("incident_count").over(previous))
+    return with_prior.select(
         "area",
         "year",
         "incident_count",

@@ -175,5 +175,5 @@ def offence_from_mo_codes_model(incidents: DataFrame) -> DataFrame:
         F.lit(len(model.stages[0].labels)).alias("classes"),
         F.lit(len(model.stages[1].vocabulary)).alias("mo_codes"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        (F.lit(top_share) / F.count(F.lit(1))).alias("majority_accuracy"),
+        F.try_divide(F.lit(top_share), F.count(F.lit(1))).alias("majority_accuracy"),
     )

@@ -130,7 +130,7 @@ def station_site_selection(
     for rank in range(1, sites + 1):
         ang = F.col("d") / F.lit(EARTH_RADIUS_KM)
         dlat = F.degrees(ang)
-        ratio = F.sin(ang) / F.cos(F.radians("lat"))
+        ratio = F.try_divide(F.sin(ang), F.cos(F.radians("lat")))
         dlon = F.when(ratio < 1, F.degrees(F.asin(ratio))).otherwise(F.lit(180.0))
         probes = (
             current.where(F.col("d") > 0)

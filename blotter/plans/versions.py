@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup
 from blotter.plans import duckdb_sql as sql
 from blotter.plans.incidents import enrich, write_enriched
 from blotter.sources.files import write_parquet
@@ -80,10 +79,13 @@ def merge_into(target: DataFrame, batch: DataFrame, key: str = "dr_no") -> DataF
 
     Target rows with other keys stay; batch keys new to the target are
     inserted; repeated rows stay repeated.  Applying the same batch twice
-    gives the same table.
+    gives the same table.  The batch's keys grow with the batch, so the
+    anti-join is left to Spark's size estimates and adaptive execution
+    (broadcast when small, a skew-split shuffle join otherwise) rather than
+    counted up front, which would compute the batch twice.
     """
     keys = batch.select(key).distinct()
-    kept = lookup(target, keys, [key], "left_anti")
+    kept = target.join(keys, [key], "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 

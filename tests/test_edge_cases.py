@@ -195,7 +195,8 @@ def _rows(df):
 def test_grid_search_matches_direct_search(spark, sf001):
     geocodes = spark.read.parquet(f"{sf001}/geocodes.parquet").where("zipcode IS NOT NULL")
     points = spark.createDataFrame(
-        [(33.80 + i * 0.013, -118.60 + i * 0.011) for i in range(30)] + [(40.0, -100.0)],
+        [(33.80 + i * 0.013, -118.60 + i * 0.011) for i in range(30)]
+        + [(40.0, -100.0), (34.05, 118.25), (-33.87, 151.21), (89.95, 10.0)],
         "lat double, lon double",
     )
     grid = nearest_sites(points, geocodes, "lat", "lon", ["zipcode"])
