@@ -1,6 +1,7 @@
 """Hand-worked edge cases on small rows built by the tests."""
 
 import datetime as dt
+import math
 import os
 import tempfile
 
@@ -244,3 +245,24 @@ def test_typing_keeps_every_row(spark):
     rows = _incidents(spark, [(1, "1/8/2015 12:00:00 AM", 1, "102.0", 0.0, 0.0)])
     typed = type_incidents(rows).collect()[0]
     assert typed.date_rptd is None and typed.weapon_used_cd == 102
+
+
+def test_near_repeat_pairs_found_at_high_latitude(spark):
+    from blotter.plans.hotspots import near_repeat_firearm_pairs
+
+    lon_step = 0.15 / (6373.0 * math.cos(math.radians(80.0))) * 180 / math.pi
+    df = spark.createDataFrame(
+        [
+            (1, "03/01/2020 12:00:00 AM", "102", 80.0, 10.0),
+            (2, "03/05/2020 12:00:00 AM", "102", 80.0, 10.0 + lon_step),
+            (3, "03/30/2020 12:00:00 AM", "102", 80.0, 10.0),
+            (4, "03/02/2020 12:00:00 AM", "400", 80.0, 10.0),
+        ],
+        "dr_no long, date_occ string, weapon_used_cd string, lat double, lon double",
+    )
+    rows = df.select(
+        *[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in RAW_INCIDENT_SCHEMA.fields]
+    )
+    got = [(r.dr_no_a, r.dr_no_b, r.days_apart) for r in near_repeat_firearm_pairs(rows).collect()]
+    assert got == [(1, 2, 4)]
