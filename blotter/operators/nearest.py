@@ -6,11 +6,11 @@ Two exact plans, chosen by the number of sites:
   subquery and shipped with the tasks; every point measures all sites with
   higher-order array functions.  The point table is never shuffled.
 * Many sites (geocoded map points): points and sites are bucketed on a
-  grid.  A first pass over neighbouring cells gives each point an upper
-  bound on its nearest distance; a second pass visits every cell within that
-  bound, so no nearer site is missed.  Points that found nothing widen the
-  search ring and try again.  Work per point stays proportional to the sites
-  near it.
+  grid.  A first pass over the 3 x 3 block of cells around each point gives
+  an upper bound on its nearest distance; a second pass visits every cell
+  that the bound's box touches, so no nearer site is missed.  Points with no
+  site in their block retry on a grid of four-times-wider cells.  Work per
+  point stays proportional to the sites near it.
 
 Both keep every site tied at the least distance.  Distinct points are
 searched once and joined back, so a location repeated in a third of all rows
