@@ -153,13 +153,16 @@ def incidents_by_income_quintile(
 def income_incident_correlation(
     incidents: DataFrame, geocodes: DataFrame, income: DataFrame
 ) -> DataFrame:
-    """Pearson correlation across ZIPs of income and incident count."""
+    """Pearson correlation across ZIPs of income and incident count.
+
+    NULL when either quantity does not vary (where the coefficient is
+    undefined; Spark's ``corr`` would give NaN).
+    """
     per_zip = zip_incident_counts(incidents, geocodes, income)
+    r = F.corr(F.col("income").cast("double"), F.col("incident_count").cast("double"))
     return per_zip.agg(
         F.count(F.lit(1)).alias("zip_count"),
-        F.corr(F.col("income").cast("double"), F.col("incident_count").cast("double")).alias(
-            "correlation"
-        ),
+        F.when(~F.isnan(r), r).alias("correlation"),
     )
 
 

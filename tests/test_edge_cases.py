@@ -266,3 +266,18 @@ def test_near_repeat_pairs_found_at_high_latitude(spark):
     )
     got = [(r.dr_no_a, r.dr_no_b, r.days_apart) for r in near_repeat_firearm_pairs(rows).collect()]
     assert got == [(1, 2, 4)]
+
+
+def test_correlation_is_null_when_a_side_is_constant(spark):
+    from blotter.plans.demographics import income_incident_correlation
+
+    incidents = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0)], "lat double, lon double")
+    geocodes = spark.createDataFrame(
+        [(1.0, 1.0, "90001"), (2.0, 2.0, "90002")], "lat double, lon double, zipcode string"
+    )
+    income = spark.createDataFrame(
+        [("90001", "A", "$10,000"), ("90002", "B", "$20,000")],
+        "zip_code string, community string, median_income string",
+    )
+    row = income_incident_correlation(incidents, geocodes, income).collect()[0]
+    assert row.zip_count == 2 and row.correlation is None
