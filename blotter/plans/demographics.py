@@ -155,14 +155,15 @@ def income_incident_correlation(
 ) -> DataFrame:
     """Pearson correlation across ZIPs of income and incident count.
 
-    NULL when either quantity does not vary (where the coefficient is
-    undefined; Spark's ``corr`` would give NaN).
+    Computed as the population covariance over the product of the
+    population standard deviations, so it is NULL, not an error, when either
+    quantity does not vary and the coefficient is undefined.
     """
     per_zip = zip_incident_counts(incidents, geocodes, income)
-    r = F.corr(F.col("income").cast("double"), F.col("incident_count").cast("double"))
+    x, y = F.col("income").cast("double"), F.col("incident_count").cast("double")
     return per_zip.agg(
         F.count(F.lit(1)).alias("zip_count"),
-        F.when(~F.isnan(r), r).alias("correlation"),
+        F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("correlation"),
     )
 
 
