@@ -281,3 +281,51 @@ def test_correlation_is_null_when_a_side_is_constant(spark):
     )
     row = income_incident_correlation(incidents, geocodes, income).collect()[0]
     assert row.zip_count == 2 and row.correlation is None
+
+
+def _raw(spark, rows, ddl):
+    df = spark.createDataFrame(rows, ddl)
+    return df.select(
+        *[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in RAW_INCIDENT_SCHEMA.fields]
+    )
+
+
+def test_occurrence_year_and_report_year_are_kept_apart(spark):
+    from blotter.plans.calendar import top_months_per_year
+    from blotter.plans.stations import assigned_station_distance
+
+    rows = _raw(
+        spark,
+        [(1, "01/02/2016 12:00:00 AM", "12/31/2015 12:00:00 AM", 1, "102", 34.01, -118.01)],
+        "dr_no long, date_rptd string, date_occ string, area int, weapon_used_cd string, lat double, lon double",
+    )
+    geocodes = spark.createDataFrame([], "lat double, lon double, zipcode string")
+    months = top_months_per_year(enrich(rows, geocodes)).collect()
+    assert [(r.year, r.month) for r in months] == [(2015, 12)]
+    years = assigned_station_distance(rows, _stations(spark), "year").collect()
+    assert [r.year for r in years] == [2016]
+
+
+def test_zip_twice_in_a_band_is_counted_once(spark):
+    from blotter.plans.demographics import descent_by_income_extremes
+
+    history = _raw(
+        spark,
+        [(1, "03/01/2015 12:00:00 AM", "W", "M", 34.0, -118.0)],
+        "dr_no long, date_occ string, vict_descent string, vict_sex string, lat double, lon double",
+    )
+    geocodes = spark.createDataFrame([(34.0, -118.0, "90001")], "lat double, lon double, zipcode string")
+    income = spark.createDataFrame(
+        [("90001", "A", "$90,000"), ("90001", "B", "$80,000"), ("90002", "C", "$10,000")],
+        "zip_code string, community string, median_income string",
+    )
+    got = sorted(
+        (tuple(r) for r in descent_by_income_extremes(history, geocodes, income, k=2).collect()),
+        key=str,
+    )
+    assert got == [
+        ("bottom", "90001", "White", 1),
+        ("bottom", "90002", "none", 0),
+        ("top", "90001", "White", 1),
+    ]
