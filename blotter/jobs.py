@@ -24,7 +24,7 @@ from blotter.plans import (
 )
 from blotter.streaming import io as stream_io
 from blotter.streaming import jobs as streams
-from blotter.sources.schemas import CURRENT
+from blotter.sources.schemas import CURRENT, HISTORY
 from blotter.sources.tables import IncidentTables
 from blotter.sources.workspace import run_folder
 
@@ -67,7 +67,8 @@ def validate_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """NULL and unparsable value counts per extract and column."""
-    return incidents.quality_summary(_tables(spark, folder).incidents(with_source=True))
+    t = _tables(spark, folder)
+    return incidents.quality_summary({HISTORY: t.history, CURRENT: t.current})
 
 
 # --- calendar ---------------------------------------------------------------
@@ -401,7 +402,8 @@ def area_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_number_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Report numbers whose year or area prefix disagrees, per extract."""
-    return offences.report_number_checks(_tables(spark, folder).incidents(with_source=True))
+    t = _tables(spark, folder)
+    return offences.report_number_checks({HISTORY: t.history, CURRENT: t.current})
 
 
 # --- report versions --------------------------------------------------------

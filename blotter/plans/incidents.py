@@ -143,11 +143,13 @@ def quarantine(incidents: DataFrame, quarantine_path: str, clean_path: str) -> D
     return incidents.sparkSession.read.parquet(quarantine_path)
 
 
-def quality_summary(incidents: DataFrame) -> DataFrame:
-    """Per source and column: rows, NULL values and values that fail typing.
+def quality_summary(extracts: dict[str, DataFrame]) -> DataFrame:
+    """Per extract and column: rows, NULL values and values that fail typing.
 
-    One aggregation pass computes every count for every column; the result
-    is then turned into one row per (source, column).
+    ``extracts`` maps each extract's name to its raw rows.  One aggregation
+    pass per extract computes every count for every column (a global
+    aggregate, so an empty extract still reports zeros); the results are
+    turned into one row per (source, column).
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in INCIDENT_COLUMNS:
@@ -159,7 +161,9 @@ def quality_summary(incidents: DataFrame) -> DataFrame:
         else:
             bad = F.lit(False)
         aggs.append(F.count_if(bad).alias(f"u_{c}"))
-    per_source = incidents.groupBy("source").agg(*aggs)
+    per_source = append(
+        *[df.agg(*aggs).withColumn("source", F.lit(name)) for name, df in extracts.items()]
+    )
     cells = F.array(
         *[
             F.struct(

@@ -10,6 +10,7 @@ from blotter.functions.dates import parse_date
 from blotter.functions.text import split_mo_codes
 from blotter.operators.ranking import top_n_per_group
 from blotter.plans import duckdb_sql as sql
+from blotter.sources.tables import append
 
 OFFENCE_SLOTS = ("crm_cd_1", "crm_cd_2", "crm_cd_3", "crm_cd_4")
 
@@ -114,25 +115,27 @@ def _two_digits(c):
     return F.lpad(c.cast("string"), 2, "0")
 
 
-def report_number_checks(incidents: DataFrame) -> DataFrame:
+def report_number_checks(extracts: dict[str, DataFrame]) -> DataFrame:
     """Per extract: rows with a report date, and report numbers whose year or area prefix disagrees.
 
     A report number's first two digits should be the report year modulo 100
-    and the next two the area.  Needs a ``source`` column.
+    and the next two the area.  ``extracts`` maps each extract's name to its
+    raw rows; each is aggregated on its own, so an empty one reports zeros.
     """
     year = F.year(parse_date("date_rptd"))
     text = F.col("dr_no").cast("string")
     year_bad = F.coalesce(F.substring(text, 1, 2) != _two_digits(year % 100), F.lit(True))
     area_bad = F.coalesce(F.substring(text, 3, 2) != _two_digits(F.col("area")), F.lit(True))
-    return (
-        incidents.where(year.isNotNull())
-        .groupBy("source")
-        .agg(
+    checks = [
+        df.where(year.isNotNull()).agg(
+            F.lit(name).alias("source"),
             F.count(F.lit(1)).alias("checked_rows"),
             F.count_if(year_bad).alias("year_mismatches"),
             F.count_if(area_bad).alias("area_mismatches"),
         )
-    )
+        for name, df in extracts.items()
+    ]
+    return append(*checks)
 
 
 TOP_OFFENCES_PER_AREA_SQL = f"""

@@ -329,3 +329,14 @@ def test_zip_twice_in_a_band_is_counted_once(spark):
         ("bottom", "90002", "none", 0),
         ("top", "90001", "White", 1),
     ]
+
+
+def test_empty_extract_still_reported(spark):
+    from blotter.plans.incidents import quality_summary
+    from blotter.plans.offences import report_number_checks
+
+    empty = spark.createDataFrame([], RAW_INCIDENT_SCHEMA)
+    summary = quality_summary({"incident_current": empty}).collect()
+    assert len(summary) == 28 and all(r.rows == 0 and r.nulls == 0 for r in summary)
+    checks = report_number_checks({"incident_current": empty}).collect()
+    assert [tuple(r) for r in checks] == [("incident_current", 0, 0, 0)]
