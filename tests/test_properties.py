@@ -148,6 +148,19 @@ def test_hotspot_regions_match_brute_force_components(spark, sf001):
         assert got[c] == min(members)
 
 
+def test_kmeans_counts_follow_nearest_centres(spark, sf001):
+    got = jobs.kmeans_hotspots(spark, sf001).collect()
+    centres = [(r.cluster, r.centre_lat, r.centre_lon) for r in got]
+    _, points = duck_rows(
+        sf001, f"SELECT lat, lon, count(*) FROM {sql.INCIDENTS} WHERE {sql.located()} GROUP BY 1, 2"
+    )
+    expected = {}
+    for lat, lon, n in points:
+        nearest = min(centres, key=lambda c: (c[1] - lat) ** 2 + (c[2] - lon) ** 2)[0]
+        expected[nearest] = expected.get(nearest, 0) + n
+    assert {r.cluster: r.incident_count for r in got if r.incident_count} == expected
+
+
 def test_kmeans_centres_cover_all_located_rows(spark, sf001):
     got = jobs.kmeans_hotspots(spark, sf001).collect()
     located = (
