@@ -4,9 +4,11 @@ Every cell starts labelled with itself.  Each round a cell takes the smallest
 label among itself and its neighbours, then jumps to its label's own label,
 which shortens long chains.  Labels only ever move within a region, so at
 the fixed point every cell of a region carries the region's smallest cell.
-Each step is a join and an aggregation over the cell table; a few steps
-run per round, and lineage is cut with a reliable checkpoint every round, so
-a lost executor recomputes one round at most.
+Each round is a join and an aggregation over the cell table; its result
+is written as a reliable checkpoint, which cuts lineage (a lost executor
+recomputes one round at most) and keeps the plan from growing: the jump
+joins the round's labels with themselves, so chaining rounds without a
+checkpoint would double the plan each time.
 """
 
 from __future__ import annotations
@@ -63,13 +65,10 @@ def _propagate(edges: DataFrame, labels: DataFrame, small: bool) -> DataFrame:
     )
 
 
-def label_regions(
-    cells: DataFrame, lat: str = "cell_lat", lon: str = "cell_lon", steps_per_round: int = 3
-) -> DataFrame:
+def label_regions(cells: DataFrame, lat: str = "cell_lat", lon: str = "cell_lon") -> DataFrame:
     """Each cell with ``region``, the smallest cell (by lat, then lon) of its region.
 
-    ``steps_per_round`` propagation steps run within one Spark job between
-    checkpoints; a round that changes no label ends the search.
+    Rounds repeat until one changes no label.
     """
     shared_root(cells.sparkSession)
     small = fits_broadcast(cells, BROADCAST_CELLS)
@@ -77,10 +76,7 @@ def label_regions(
     labels = cells.select(F.struct(lat, lon).alias("cell")).withColumn("region", F.col("cell"))
     labels = labels.checkpoint()
     for round_no in range(1, MAX_ROUNDS + 1):
-        new = labels
-        for _ in range(steps_per_round):
-            new = _propagate(edges, new, small)
-        new = new.checkpoint()
+        new = _propagate(edges, labels, small).checkpoint()
         changed = new.join(labels, ["cell", "region"], "left_anti").limit(1).count()
         labels = new
         log.info("region labelling round %d: labels %s", round_no, "changed" if changed else "stable")
