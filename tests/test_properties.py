@@ -1,6 +1,7 @@
 """Jobs whose result is not fixed by SQL: checked against exact answers or stated laws."""
 
 import duckdb
+import pytest
 from blotter import jobs
 from blotter.plans import duckdb_sql as sql
 from tests.oracle import duck_rows
@@ -10,7 +11,9 @@ def _exact(folder, query):
     return {tuple(r[:-1]): r[-1] for r in duck_rows(folder, query)[1]}
 
 
-def test_approx_distinct_points_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_approx_distinct_points_within_five_percent(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     exact = _exact(
         sf001,
         f"SELECT area, count(DISTINCT (lat, lon)) FROM {sql.INCIDENTS} WHERE {sql.located()} GROUP BY area",
@@ -28,7 +31,9 @@ def _rank_ok(values, q, v):
     return v in values and lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
-def test_approx_delay_quantiles_are_observed_values_near_the_rank(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_approx_delay_quantiles_are_observed_values_near_the_rank(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     _, rows = duck_rows(
         sf001,
         f"SELECT CAST(year({sql.strict_date('date_occ')}) AS INTEGER), "
@@ -47,7 +52,9 @@ def test_approx_delay_quantiles_are_observed_values_near_the_rank(spark, sf001):
             assert _rank_ok(values, q, v), (r.year, q, v)
 
 
-def test_approx_distance_quantiles(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_approx_distance_quantiles(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     rows = jobs.assigned_station_per_incident(spark, sf001).collect()
     per = {}
     for r in rows:
@@ -61,7 +68,9 @@ def test_approx_distance_quantiles(spark, sf001):
         assert _rank_ok(values, 0.5, r.p50_km) and _rank_ok(values, 0.9, r.p90_km)
 
 
-def test_approx_top_addresses_meets_the_heavy_hitter_bounds(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_approx_top_addresses_meets_the_heavy_hitter_bounds(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     _, rows = duck_rows(
         sf001,
         f"SELECT upper(trim(regexp_replace(location, '\\s+', ' ', 'g'))) a, count(*) FROM {sql.INCIDENTS} "
