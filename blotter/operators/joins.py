@@ -2,9 +2,10 @@
 
 A dimension is broadcast only after its row count has been checked against
 a bound, so the broadcast never grows with the data.  Beyond the bound the
-join shuffles both sides, and the fact side is salted so that one hot key
-(one location may hold a tenth of all incidents) is spread over many tasks
-instead of landing in one.
+join shuffles both sides, and hot keys of the fact side (found from a seeded
+sample) are salted, so one key holding a large share of the rows (one
+location may hold a tenth of all incidents) is spread over many tasks
+instead of landing in one, while only that key's dimension rows are copied.
 """
 
 from __future__ import annotations
@@ -38,6 +39,13 @@ VARIABLE_WIDTH = 64
 # Hot keys are spread over this many salt values when a join must shuffle.
 SALT_BUCKETS = 32
 
+# A key is hot when it holds this share of a sample of the fact rows ...
+HOT_SHARE = 0.001
+
+# ... drawn with this fraction and seed.
+HOT_SAMPLE = 0.01
+HOT_SEED = 17
+
 # Join strategies a caller may ask for, as Spark join hints.
 STRATEGIES = ("broadcast", "merge", "shuffle_hash")
 
@@ -75,29 +83,44 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
+def hot_keys(
+    fact: DataFrame, keys: Sequence[str], share: float = HOT_SHARE, fraction: float = HOT_SAMPLE
+) -> DataFrame:
+    """Keys holding at least ``share`` of a seeded sample of ``fact``.
+
+    At most 1/share keys can qualify, so the result is small enough to
+    broadcast whatever the input size.  The sample only finds the hot keys;
+    every row still takes part in the join.
+    """
+    sampled = fact.select(*keys).sample(fraction=fraction, seed=HOT_SEED)
+    counts = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") >= F.lit(share) * total).select(*keys)
+
+
 def salted_join(
     fact: DataFrame,
     dim: DataFrame,
-    on: Sequence[str] | Column,
+    on: Sequence[str],
     how: str = "inner",
     buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Shuffle join that splits every key of ``fact`` over ``buckets`` tasks.
-
-    Each dimension row is copied once per salt value; each fact row takes one
-    salt from its position in its input partition, which is stable when a
-    lost task is recomputed from the same input.  Every fact row still meets
-    every dimension row of its key exactly once, so the rows are those of the
-    plain join.
+    """Shuffle join that spreads each hot key of ``fact`` over ``buckets`` tasks.
+
+    Hot keys (see ``hot_keys``) are salted: each fact row of a hot key takes
+    a salt from its position in its input partition (stable when a lost task
+    is recomputed from the same input), and each dimension row of a hot key
+    is copied once per salt value.  Other keys keep salt 0 and are neither
+    spread nor copied.  Every fact row still meets every dimension row of its
+    key exactly once, so the rows are those of the plain join.
     """
-    salted_fact = fact.withColumn(
-        _SALT, F.pmod(F.monotonically_increasing_id(), F.lit(buckets)).cast("int")
-    )
-    salted_dim = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    if isinstance(on, Column):
-        cond = on & (salted_fact[_SALT] == salted_dim[_SALT])
-        joined = salted_fact.join(salted_dim, cond, how)
-        return joined.drop(salted_fact[_SALT]).drop(salted_dim[_SALT])
+    hot = F.broadcast(hot_keys(fact, on).withColumn("_hot", F.lit(True)))
+    fact_salt = F.when(
+        F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
+    ).otherwise(F.lit(0))
+    salted_fact = fact.join(hot, list(on), "left").withColumn(_SALT, fact_salt.cast("int")).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.join(hot, list(on), "left").withColumn(_SALT, F.explode(copies)).drop("_hot")
     return salted_fact.join(salted_dim, [*on, _SALT], how).drop(_SALT)
 
 
@@ -112,7 +135,9 @@ def lookup(
     """Join ``fact`` to a dimension table, choosing how the join runs.
 
     ``strategy`` None broadcasts the dimension when it is within
-    ``max_broadcast_rows`` and otherwise runs a salted shuffle join.
+    ``max_broadcast_rows`` and otherwise runs a shuffle join with hot keys
+    salted (a join on a Column condition is left to adaptive execution's
+    skew handling).
     'broadcast' asks for the broadcast but still checks the size; 'merge' and
     'shuffle_hash' pass Spark's sort-merge and shuffled-hash hints on the
     dimension side.  Every strategy returns the same rows.  The size check
@@ -128,4 +153,6 @@ def lookup(
         raise ValueError(f"unknown join strategy {strategy!r}; use one of {STRATEGIES}")
     if fits_broadcast(dim, max_broadcast_rows):
         return fact.join(F.broadcast(dim), on, how)
+    if isinstance(on, Column):
+        return fact.join(dim, on, how)
     return salted_join(fact, dim, on, how)

@@ -340,3 +340,18 @@ def test_empty_extract_still_reported(spark):
     assert len(summary) == 28 and all(r.rows == 0 and r.nulls == 0 for r in summary)
     checks = report_number_checks({"incident_current": empty}).collect()
     assert [tuple(r) for r in checks] == [("incident_current", 0, 0, 0)]
+
+
+def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
+    from blotter.operators.joins import hot_keys
+
+    fact = spark.range(100_000).select(
+        F.when(F.col("id") % 5 < 2, F.lit(1)).otherwise(F.col("id") % 997 + 2).alias("k"), "id"
+    )
+    dim = spark.range(1, 500).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    hot = {r.k for r in hot_keys(fact, ["k"]).collect()}
+    assert 1 in hot and len(hot) <= 1000
+    for how in ("inner", "left"):
+        expected = fact.join(dim, ["k"], how).groupBy().agg(F.count("*"), F.sum("id"), F.sum("v")).collect()
+        got = salted_join(fact, dim, ["k"], how, buckets=8)
+        assert got.groupBy().agg(F.count("*"), F.sum("id"), F.sum("v")).collect() == expected
