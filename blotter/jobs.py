@@ -147,6 +147,11 @@ def street_day_segments_raw(spark: SparkSession, folder: str) -> DataFrame:
     return segments.day_segment_counts(_tables(spark, folder).incidents())
 
 
+def street_day_segments_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Street incidents per occurrence year and part of the day, on the raw extracts."""
+    return segments.day_segment_counts_by_year(_tables(spark, folder).incidents())
+
+
 # --- demographics and income ------------------------------------------------
 
 
@@ -295,6 +300,12 @@ def distance_bands_to_nearest_station(spark: SparkSession, folder: str) -> DataF
     return stations.distance_bands_to_nearest_station(t.history, t.stations)
 
 
+def assigned_and_nearest_distance_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report year: firearm incidents, mean own-station and mean nearest-station distance."""
+    t = _tables(spark, folder)
+    return stations.assigned_and_nearest_distance_by_year(t.history, t.stations)
+
+
 def approx_distance_quantiles_by_division(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and 90th percentile own-station distance per division."""
     t = _tables(spark, folder)

@@ -152,6 +152,31 @@ def distance_bands_to_nearest_station(history: DataFrame, stations: DataFrame) -
     )
 
 
+def assigned_and_nearest_distance_by_year(history: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per report year: located firearm rows, mean distance to the own station and to the nearest.
+
+    Both distances come from one measurement of every station per row (the
+    station list shipped with the tasks), so no join is needed.  A row whose
+    area has no station has no own-station distance and is left out of that
+    mean only.  Rows without a report year form their own group.
+    """
+    measured = with_site_distances(
+        firearm_located(history).select("date_rptd", "area", "lat", "lon"), stations, "y", "x", ("prec",)
+    )
+    own = least_distance(F.filter("_sites", lambda m: m["prec"] == F.col("area")))
+    nearest = least_distance(F.col("_sites"))
+    return (
+        measured.select(_report_year().alias("year"), own.alias("_own"), nearest.alias("_near"))
+        .groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("incident_count"),
+            F.avg("_own").alias("avg_assigned_km"),
+            F.avg("_near").alias("avg_nearest_km"),
+        )
+        .orderBy(F.col("year").asc_nulls_first())
+    )
+
+
 def approx_distance_quantiles_by_division(
     history: DataFrame, stations: DataFrame, accuracy: int = 1000
 ) -> DataFrame:
@@ -275,3 +300,14 @@ SELECT area, CAST(year(occ) AS INTEGER) AS year, CAST(month(occ) AS INTEGER) AS
        avg(near.d) AS avg_nearest_km
 FROM i LEFT JOIN near ON near.rid = i.rid WHERE occ IS NOT NULL GROUP BY 1, 2, 3
 """
+
+ASSIGNED_AND_NEAREST_DISTANCE_BY_YEAR_SQL = f"""
+WITH f AS (SELECT *, row_number() OVER () AS rid FROM {sql.FIREARM_HISTORY}),
+near AS (SELECT f.rid, min({sql.haversine('f.lat', 'f.lon', 's.y', 's.x')}) AS d FROM f, {sql.PLACED_STATIONS} s GROUP BY 1),
+own AS (SELECT f.rid, min({sql.haversine('f.lat', 'f.lon', 's.y', 's.x')}) AS d
+        FROM f JOIN {sql.PLACED_STATIONS} s ON s.prec = f.area GROUP BY 1)
+SELECT CAST(year(f.rptd) AS INTEGER) AS year, count(*) AS incident_count,
+       avg(own.d) AS avg_assigned_km, avg(near.d) AS avg_nearest_km
+FROM f LEFT JOIN near ON near.rid = f.rid LEFT JOIN own ON own.rid = f.rid
+GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
