@@ -60,8 +60,7 @@ def enrich_incidents_csv(spark: SparkSession, folder: str) -> DataFrame:
 def validate_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine rows failing format rules with their reasons; write the rest as clean."""
     t = _tables(spark, folder)
-    base = run_folder(spark, "validated")
-    written = incidents.quarantine(t.incidents(with_source=True), f"{base}/quarantine", f"{base}/clean")
+    written = incidents.quarantine(t.incidents(with_source=True), run_folder(spark, "validated"))
     return written.select("dr_no", "source", "reason")
 
 

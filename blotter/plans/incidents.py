@@ -131,16 +131,23 @@ def validate(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return failures, passing
 
 
-def quarantine(incidents: DataFrame, quarantine_path: str, clean_path: str) -> DataFrame:
-    """Write failing rows with their reasons and passing rows to two tables.
-
-    Returns the quarantine table as written (``dr_no, source, reason`` and
-    the raw columns).
+def quarantine(incidents: DataFrame, path: str) -> DataFrame:
+    """Write checked rows once, split into a quarantine and a clean table.
+
+    Rows go to ``path`` partitioned by ``passed``: ``passed=false`` is the
+    quarantine (raw columns plus the ``reasons`` they failed) and
+    ``passed=true`` the clean table (an empty ``reasons``).  One scan of the
+    input feeds both.  Returns one row per (quarantined row, reason), read
+    from the written quarantine.
     """
-    failures, passing = validate(incidents)
-    write_parquet(failures, quarantine_path)
-    write_parquet(passing, clean_path)
-    return incidents.sparkSession.read.parquet(quarantine_path)
+    checked = incidents.withColumn("reasons", failed_rules(incidents)).withColumn(
+        "passed", F.size("reasons") == 0
+    )
+    write_parquet(checked, path, partition_by=("passed",))
+    written = incidents.sparkSession.read.parquet(path)
+    return written.where(~F.col("passed")).select(
+        *incidents.columns, F.explode("reasons").alias("reason")
+    )
 
 
 def quality_summary(extracts: dict[str, DataFrame]) -> DataFrame:

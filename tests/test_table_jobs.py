@@ -40,3 +40,20 @@ def test_year_partitions_read_back_exactly(spark, odd):
     assert back.where(F.col("occ_year").isNull()).count() == written.where("occ_year IS NULL").count()
     folders = {p for p in os.listdir(path) if p.startswith("occ_year=")}
     assert "occ_year=__HIVE_DEFAULT_PARTITION__" in folders
+
+
+def test_validation_writes_quarantine_and_clean_tables_in_one_pass(spark, odd):
+    from blotter.plans.incidents import quarantine, validate
+
+    t = IncidentTables(spark, odd)
+    rows = t.incidents(with_source=True)
+    path = os.path.join(tempfile.mkdtemp(prefix="blotter-validate-"), "checked")
+    reasons = quarantine(rows, path)
+    failures, passing = validate(rows)
+    key = ["dr_no", "source", "reason"]
+    assert sorted(map(tuple, reasons.select(*key).collect()), key=str) == sorted(
+        map(tuple, failures.select(*key).collect()), key=str
+    )
+    clean = spark.read.parquet(os.path.join(path, "passed=true"))
+    assert clean.count() == passing.count()
+    assert clean.where("size(reasons) > 0").count() == 0
