@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.sources.workspace import shared_root
+
 
 def _misra_gries(column: str, k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,13 +44,16 @@ def heavy_hitters(df: DataFrame, column: str, share: float, k: int | None = None
 
     With ``k`` counters per task (default 4/share), every value with a true
     count of at least share·n is returned, none below share·n/2, and each
-    estimate is within n/(k+1) below the true count.  One pass over the data.
+    estimate is within n/(k+1) below the true count.  One pass over the data:
+    the merged summaries (at most k values per task) are checkpointed, and
+    both the row total and the final filter read them.
     """
     k = k or int(4 / share)
+    shared_root(df.sparkSession)
     summaries = df.select(column).mapInPandas(
         _misra_gries(column, k), "value string, estimate long"
     )
-    merged = summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"))
+    merged = summaries.groupBy("value").agg(F.sum("estimate").alias("estimate")).checkpoint()
     n = merged.where(F.col("value").isNull()).select("estimate").scalar()
     threshold = (F.lit(share) - F.lit(1.0) / (k + 1)) * n
     return merged.where(F.col("value").isNotNull() & (F.col("estimate") >= threshold))
