@@ -80,8 +80,13 @@ def descent_by_income_extremes(
         .groupBy("band", "zip", "descent")
         .agg(F.count(F.lit(1)).alias("incident_count"))
     )
+    # At most 2k band ZIPs times five descent groups (NULL included): safe to broadcast.
     filled = fill_missing(
-        bands, counts, ["band", "zip"], "incident_count", {"descent": "none", "incident_count": 0}
+        bands,
+        F.broadcast(counts),
+        ["band", "zip"],
+        "incident_count",
+        {"descent": "none", "incident_count": 0},
     )
     return filled.select("band", "zip", "descent", "incident_count")
 
