@@ -57,3 +57,14 @@ def test_validation_writes_quarantine_and_clean_tables_in_one_pass(spark, odd):
     clean = spark.read.parquet(os.path.join(path, "passed=true"))
     assert clean.count() == passing.count()
     assert clean.where("size(reasons) > 0").count() == 0
+
+
+def test_command_line_runner_writes_a_job_result(spark, odd):
+    from blotter.__main__ import available_jobs, main
+
+    assert "top_months_per_year" in available_jobs()
+    out = os.path.join(tempfile.mkdtemp(prefix="blotter-cli-"), "segments")
+    assert main(["street_day_segments_raw", odd, "--output", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["segment", "incident_count"]
+    assert written.count() >= 1
