@@ -71,7 +71,8 @@ def descent_by_income_extremes(
         geocode_first_zip(geocodes).withColumnRenamed("zipcode", "zip"), bands, ["zip"]
     )
     occurred = parse_date("date_occ")
-    start, end = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))
+    start = F.make_date(F.lit(year), F.lit(1), F.lit(1))
+    end = F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))
     incidents = victims(
         history.where((occurred >= start) & (occurred < end))
     ).select("lat", "lon", "descent")

@@ -42,7 +42,8 @@ def monthly_count_forecast(incidents: DataFrame, horizon: int = 6) -> DataFrame:
     latest = series.agg(F.max("m")).first()[0]
     if latest is None:
         return incidents.sparkSession.createDataFrame(
-            [], "area int, year int, month int, forecast_count double, backtest_error double"
+            [],
+            "area int, year int, month int, forecast_count double, backtest_error double",
         )
     last = latest - 1
     areas = series.select("area").distinct()
