@@ -31,11 +31,12 @@ def monthly_count_forecast(incidents: DataFrame, horizon: int = 6) -> DataFrame:
 
     A month's forecast is the same calendar month a year earlier, scaled by
     the area's last twelve months over the twelve before (bounded to
-    [0.5, 2]).  The monthly series (one row per area and month, bounded by
-    the calendar) is checkpointed once and every step reads it.  The last complete month is the one before the latest month
+    [0.5, 2]).  The last complete month is the one before the latest month
     seen; forecasts start after it.  ``backtest_error`` is the mean absolute
     error of the same method over the area's last ``horizon`` observed
-    months, forecast from the data before them.
+    months, forecast from the data before them.  The monthly series (one
+    row per area and month, bounded by the calendar) is checkpointed once
+    and every step reads it.
     """
     shared_root(incidents.sparkSession)
     series = monthly_area_series(incidents).checkpoint()
