@@ -47,7 +47,7 @@ _PLAT, _PLON = "_p_lat", "_p_lon"
 
 def _site_struct(
     sites: DataFrame, lat: str, lon: str, keep: Sequence[str], positioned_only: bool = True
-):
+) -> DataFrame:
     """Sites as structs of the kept columns and their trigonometric terms."""
     rlat, rlon = F.radians(F.col(lat)), F.radians(F.col(lon))
     fields = [F.col(c).alias(c) for c in keep]
@@ -65,7 +65,9 @@ def _site_struct(
     )
 
 
-def _measure_listed(listed_col: str, keep: Sequence[str], lat: str, lon: str, dist_col: str):
+def _measure_listed(
+    listed_col: str, keep: Sequence[str], lat: str, lon: str, dist_col: str
+) -> Column:
     """Distances from the row's point to every listed site, each computed once.
 
     The first pass computes each site's haversine term h; the second turns
@@ -209,7 +211,7 @@ def with_site_distances(
     return listed.withColumn(out_col, _measure_listed(out_col, keep, lat, lon, dist_col))
 
 
-def least_distance(measured, dist_col: str = "distance_km"):
+def least_distance(measured: Column, dist_col: str = "distance_km") -> Column:
     """The smallest distance in an array made by ``with_site_distances`` (NULL when empty)."""
     return F.array_min(F.transform(measured, lambda m: m[dist_col]))
 
