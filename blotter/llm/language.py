@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,24 +27,57 @@ FEATURES = 1 << 16
 CHAIN = 64
 
 # The training sample: texts per language and characters of each.
-SAMPLE_TEXTS = 400
+SAMPLE_TEXTS = 250
 SAMPLE_CHARS = 2000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def word_features(word: str) -> list[int]:
-    """Hashed features of a lower-case word: itself, its affixes, and its bigrams and trigrams."""
-    framed = f"<{word}>"
-    parts = [framed, *(f"^{word[:k]}" for k in (1, 2, 3)), *(f"{word[-k:]}$" for k in (1, 2, 3))]
-    parts += [framed[i : i + k] for k in (2, 3) for i in range(len(framed) - k + 1)]
-    return [zlib.crc32(p.encode()) % FEATURES for p in parts]
+class WordFeatures:
+    """Hashed features of lower-case words, over the bytes of ``<word>``.
+
+    ``grams`` has the bigram and trigram at each byte, ``affixes`` the word
+    itself and its first and last one to three bytes; ``scores`` sums a
+    weight for each of them.
+    """
+
+    def __init__(self, words: Sequence[str]):
+        framed = "".join(f"<{w}>" for w in words).encode()
+        text = np.frombuffer(framed + b"\0\0", np.uint8).astype(np.uint32)
+        self.first, last = np.flatnonzero(text == ord("<")), np.flatnonzero(text == ord(">"))
+        two = text[:-2] << 8 | text[1:-1]
+        self.grams = np.stack([_hashed(two, 0), _hashed(two << 8 | text[2:], 1)], axis=1)
+        affixes = [np.fromiter(map(zlib.crc32, framed[1:-1].split(b"><")), np.uint32, len(words))]
+        for ends, step in ((self.first, 1), (last, -1)):
+            code = np.zeros(len(words), np.uint32)
+            for k in (1, 2, 3):
+                code = code << 8 | text[np.clip(ends + k * step, self.first, last)]
+                affixes.append(_hashed(code, 2 * k + (step > 0)))
+        self.affixes = np.stack(affixes, axis=1) % FEATURES
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        grams = weights[self.grams[:, 0]] + weights[self.grams[:, 1]]
+        return np.clip(np.add.reduceat(grams, self.first) + weights[self.affixes].sum(axis=1), -20, 20)
+
+    def gradient(self, by_word: np.ndarray) -> np.ndarray:
+        """The sum over all words of ``by_word``, at each of their features."""
+        sizes = np.diff([*self.first, len(self.grams)])
+        total = np.empty((FEATURES, by_word.shape[1]))
+        for k, values in enumerate(by_word.T):
+            total[:, k] = np.bincount(self.affixes.ravel(), np.repeat(values, self.affixes.shape[1]), FEATURES)
+            total[:, k] += np.bincount(self.grams.ravel(), np.repeat(values, 2 * sizes), FEATURES)
+        return total
+
+
+def _hashed(codes: np.ndarray, kind: int) -> np.ndarray:
+    codes = (codes + np.uint32(kind * 0x3C6EF35F & 0xFFFFFFFF)) * np.uint32(0x9E3779B1)
+    return (codes ^ codes >> np.uint32(15)) % FEATURES
 
 
 class WordScores(dict):
     """Row numbers of words in a growing table of scores, one column per language."""
 
-    def __init__(self, weights: np.ndarray, limit: int = 500_000):
+    def __init__(self, weights: np.ndarray, limit: int = 200_000):
         super().__init__()
         self.weights, self.limit = weights, limit
         self.table = np.empty((0, weights.shape[1]), np.float32)
@@ -54,18 +88,11 @@ class WordScores(dict):
             self.table = self.table[:0]
         new = [w for w in words if w not in self]
         if new:
-            features, starts = _flat_features(new)
-            scores = np.exp(np.clip(np.add.reduceat(self.weights[features], starts), -20, 20))
+            scores = np.exp(WordFeatures(new).scores(self.weights))
             self.update(zip(new, range(len(self), len(self) + len(new))))
             self.table = np.concatenate([self.table, scores / scores.max(axis=1, keepdims=True)])
 
 
-def _flat_features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    lists = [word_features(w) for w in words]
-    starts = np.cumsum([0, *map(len, lists[:-1])])
-    return np.fromiter((f for one in lists for f in one), np.int64), starts
-
-
 def _chains(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Step and chain of each word when texts of these lengths are cut into chains."""
     per_text = -(-lengths // CHAIN)
@@ -130,12 +157,12 @@ class LanguageModel:
         """A row of language probabilities per word of all texts, and the texts' lengths."""
         self.words.learn(set().union(*texts))
         lengths = np.array([len(t) for t in texts])
-        rows = np.fromiter((self.words[w] for t in texts for w in t), np.int64, int(lengths.sum()))
-        step, chain, chains = _chains(lengths)
+        rows = np.fromiter(map(self.words.__getitem__, chain.from_iterable(texts)), np.int64, int(lengths.sum()))
+        step, place, chains = _chains(lengths)
         scores = np.ones((min(CHAIN, int(lengths.max(initial=1))), chains, len(self.languages)), np.float32)
         real = np.zeros(scores.shape[:2], bool)
-        scores[step, chain], real[step, chain] = self.words.table[rows], True
-        return word_probabilities(scores, real, self.moves)[step, chain], lengths
+        scores[step, place], real[step, place] = self.words.table[rows], True
+        return word_probabilities(scores, real, self.moves)[step, place], lengths
 
     def label_words(self, text: str) -> list[tuple[str, str]]:
         """Each word of a text with its most probable language."""
@@ -189,12 +216,11 @@ def fit(texts: Sequence[str], labels: Sequence[str], steps: int = 40, rate: floa
     truth = np.repeat([label for _, label in runs], [len(words) for words, _ in runs])
     types = {w: i for i, w in enumerate(dict.fromkeys(stream))}
     rows = np.array([types[w] for w in stream])
-    features, starts = _flat_features(list(types))
-    sizes = np.diff([*starts, len(features)])
+    features = WordFeatures(list(types))
 
-    step, chain, chains = _chains(np.array([len(stream)]))
+    step, place, chains = _chains(np.array([len(stream)]))
     real = np.zeros((CHAIN, chains), bool)
-    real[step, chain] = True
+    real[step, place] = True
     n = len(languages)
     seen = np.zeros((n, n))
     inside = step[1:] > 0
@@ -203,16 +229,14 @@ def fit(texts: Sequence[str], labels: Sequence[str], steps: int = 40, rate: floa
     squares = [np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)]
     target = np.eye(n)[truth]
     for _ in range(steps):
-        raw = np.clip(np.add.reduceat(weights[features], starts), -20, 20)
+        raw = features.scores(weights)
         scores = np.ones((CHAIN, chains, n))
-        scores[step, chain] = np.exp(raw - raw.max(axis=1, keepdims=True))[rows]
+        scores[step, place] = np.exp(raw - raw.max(axis=1, keepdims=True))[rows]
         each, expected, _ = forward_backward(scores, real, np.exp(moves))
-        miss = target - each[step, chain]
+        miss = target - each[step, place]
         by_type = np.stack([np.bincount(rows, miss[:, k], len(types)) for k in range(n)], axis=1)
         slopes = [
-            np.stack([np.bincount(features, np.repeat(by_type[:, k], sizes), FEATURES) for k in range(n)], axis=1)
-            / len(stream)
-            - 1e-6 * weights,
+            features.gradient(by_type) / len(stream) - 1e-6 * weights,
             (seen - expected) / len(stream) - 1e-4 * moves,
         ]
         for values, slope, square in zip((weights, moves), slopes, squares):

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, dart_minhash, language, secret_spans, templates, token_files
+from blotter.llm import byte_bpe, dart_minhash, language, norm_search, pseudo_likelihood, resharding, secret_spans, templates, token_files
+from blotter.operators.joins import lookup
 from blotter.sources.workspace import run_folder
 
 
@@ -62,3 +63,30 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_questions(spark: SparkSession, folder: str) -> DataFrame:
     """All documents that hold benchmark questions."""
     return templates.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest inner product."""
+    return norm_search.top_products(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely all documents are under a masked model of the same corpus."""
+    return pseudo_likelihood.score_texts(table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
+    """Move all documents from the table's files, taken as old shards, to 40 equal ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.col("_metadata.file_path").alias("file"))
+    files = docs.select("file").distinct()
+    files = files.withColumn("old", F.row_number().over(Window.orderBy("file")) - 1)
+    placed = resharding.reshard(lookup(docs, files, ["file"]), F.col("old"), shards, run_folder(spark, "document_shards"))
+    return placed.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -27,7 +27,7 @@ class ChunkCodes(dict):
     cleared when it holds ``limit`` chunks, which changes the speed only.
     """
 
-    def __init__(self, prefix: str, encode_many, limit: int = 1_000_000):
+    def __init__(self, prefix: str, encode_many, limit: int = 400_000):
         super().__init__()
         self.prefix, self.encode_many, self.limit = prefix, encode_many, limit
 
