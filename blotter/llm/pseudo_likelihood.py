@@ -155,7 +155,8 @@ def word_classes(texts: DataFrame, vocabulary: int = VOCABULARY) -> WordClasses:
             seen = Counter()
             for text in batch["text"]:
                 seen.update(_words(text))
-            yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
+            if seen:
+                yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
 
     counts = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     top = [tuple(r) for r in counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, dart_minhash, language, norm_search, pseudo_likelihood, resharding, secret_spans, templates, token_files
+from blotter.llm import byte_bpe, dart_minhash, language, norm_search, pseudo_likelihood, repeats, resharding, secret_spans, templates, token_files
 from blotter.operators.joins import lookup
 from blotter.sources.workspace import run_folder
 
@@ -90,3 +90,9 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataF
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the 50-byte passages removed that an earlier document has."""
+    cleaned = repeats.without_repeats(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,29 +19,42 @@ class IrregularSpacing(Exception):
 
 
 class ChunkCodes(dict):
-    """Remembers the packed token ids of ``prefix + chunk`` for every chunk met.
+    """Remembers the packed token ids of ``prefix + chunk`` for chunks met.
 
     Text is cut before a space that follows a visible character; no token
     spans such a cut, so chunks can be encoded apart and joined.
-    ``encode_many`` turns short strings into packed ids.  The memory is
-    cleared when it holds ``limit`` chunks, which changes the speed only.
+    ``encode_many`` turns short strings into packed ids.  Once ``limit``
+    chunks are known, which the commonest soon are, newer ones are forgotten
+    again; that changes the speed only.
     """
 
     def __init__(self, prefix: str, encode_many, limit: int = 400_000):
         super().__init__()
         self.prefix, self.encode_many, self.limit = prefix, encode_many, limit
+        self.passing: list[str] = []
 
     def __missing__(self, chunk: str) -> bytes:
         if not _regular(chunk):
             raise IrregularSpacing
-        self.learn([chunk])
+        if len(self.passing) > self.limit // 4:
+            self._forget()
+        self._add([chunk])
         return self[chunk]
 
     def learn(self, chunks: list[str]) -> None:
         """Encode chunks in one call, ahead of their use."""
-        if len(self) + len(chunks) > self.limit:
-            self.clear()
+        self._forget()
+        self._add([c for c in chunks if c not in self])
+
+    def _add(self, chunks: list[str]) -> None:
         self.update(zip(chunks, self.encode_many([self.prefix + c for c in chunks])))
+        if len(self) > self.limit:
+            self.passing += chunks
+
+    def _forget(self) -> None:
+        for chunk in self.passing:
+            del self[chunk]
+        self.passing = []
 
 
 def _regular(chunk: str) -> bool:
@@ -69,5 +82,5 @@ class TextEncoder:
 
     def learn(self, texts: Iterable[str | None]) -> None:
         """Encode the new chunks of some texts in one call."""
-        new = set().union(*(t.split(" ")[1:] for t in texts if t)) - self.later.keys()
-        self.later.learn([c for c in new if _regular(c)])
+        chunks = set().union(*(t.split(" ")[1:] for t in texts if t))
+        self.later.learn([c for c in chunks if _regular(c)])
