@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
 
+    logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"blotter {args.job}").getOrCreate()
     result = registry[args.job](spark, args.tables)
     if args.output:

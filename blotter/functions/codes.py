@@ -9,13 +9,12 @@ from blotter.functions._util import col
 
 # A whole number as the extracts export it: digits, optionally followed by
 # '.0' ('102' and '102.0' are both 102).
-WHOLE_NUMBER = r"^[0-9]+(\.0)?$"
+WHOLE_NUMBER = r"\A([0-9]+)(?:\.0)?\z"
 
 
 def code_to_int(c: Column | str) -> Column:
     """Code text to an integer; text that is not a whole number gives NULL."""
-    c = col(c)
-    return F.when(c.rlike(WHOLE_NUMBER), F.regexp_replace(c, r"\.0$", "").try_cast("int"))
+    return F.regexp_extract(col(c), WHOLE_NUMBER, 1).try_cast("int")
 
 
 def has_prefix(code: Column | str, prefix: str = "1") -> Column:

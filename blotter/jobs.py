@@ -25,8 +25,8 @@ from blotter.plans import (
 from blotter.streaming import io as stream_io
 from blotter.streaming import jobs as streams
 from blotter.sources.schemas import CURRENT, HISTORY
-from blotter.sources.tables import IncidentTables
-from blotter.sources.workspace import run_folder
+from blotter.sources.tables import IncidentTables, table_path
+from blotter.sources.workspace import job_folder, run_folder
 
 
 def _tables(spark: SparkSession, folder: str) -> IncidentTables:
@@ -49,18 +49,18 @@ def load_typed_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Build, write and return the enriched incident table."""
-    return incidents.write_enriched(_enriched(spark, folder), run_folder(spark, "enriched"))
+    return incidents.write_enriched(_enriched(spark, folder), job_folder(spark, "enriched", folder))
 
 
 def enrich_incidents_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Build the enriched incident table, write it as headed CSV and read it back."""
-    return incidents.write_enriched_csv(_enriched(spark, folder), run_folder(spark, "enriched_csv"))
+    return incidents.write_enriched_csv(_enriched(spark, folder), job_folder(spark, "enriched_csv", folder))
 
 
 def validate_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine rows failing format rules with their reasons; write the rest as clean."""
     t = _tables(spark, folder)
-    written = incidents.quarantine(t.incidents(with_source=True), run_folder(spark, "validated"))
+    written = incidents.quarantine(t.incidents(with_source=True), job_folder(spark, "validated", folder))
     return written.select("dr_no", "source", "reason")
 
 
@@ -443,23 +443,23 @@ def merge_current_into_enriched(spark: SparkSession, folder: str) -> DataFrame:
 def export_enriched_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched incidents written partitioned by occurrence year, as read back."""
     t = _tables(spark, folder)
-    return versions.export_by_year(t.incidents(), t.geocodes, run_folder(spark, "enriched_by_year"))
+    return versions.export_by_year(t.incidents(), t.geocodes, job_folder(spark, "enriched_by_year", folder))
 
 
 # --- streaming over the current extract --------------------------------------
 
 
 def _arriving(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_io.read_arriving(spark, folder, f"{CURRENT}.parquet")
+    return stream_io.read_arriving(spark, table_path(folder, CURRENT))
 
 
-def _append(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
-    base = run_folder(spark, job)
+def _append(spark: SparkSession, folder: str, stream: DataFrame, job: str) -> DataFrame:
+    base = job_folder(spark, job, folder)
     return stream_io.append_to_table(stream, f"{base}/sink", f"{base}/checkpoint")
 
 
-def _running(spark: SparkSession, aggregated: DataFrame, job: str, keys: list[str]) -> DataFrame:
-    base = run_folder(spark, job)
+def _running(spark: SparkSession, folder: str, aggregated: DataFrame, job: str, keys: list[str]) -> DataFrame:
+    base = job_folder(spark, job, folder)
     stream_io.update_result_table(aggregated, f"{base}/results", f"{base}/checkpoint")
     return stream_io.read_result_table(spark, f"{base}/results", keys)
 
@@ -467,42 +467,42 @@ def _running(spark: SparkSession, aggregated: DataFrame, job: str, keys: list[st
 def stream_enrich_current(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving current-extract rows enriched with ZIP codes into a sink."""
     t = _tables(spark, folder)
-    return _append(spark, streams.enrich_stream(_arriving(spark, folder), t.geocodes), "stream_enrich")
+    return _append(spark, folder, streams.enrich_stream(_arriving(spark, folder), t.geocodes), "stream_enrich")
 
 
 def stream_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts per occurrence month over the arriving extract."""
     agg = streams.monthly_counts_stream(_arriving(spark, folder))
-    return _running(spark, agg, "stream_monthly_counts", ["year", "month"])
+    return _running(spark, folder, agg, "stream_monthly_counts", ["year", "month"])
 
 
 def stream_street_day_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Running street-incident counts per part of the day."""
     agg = streams.street_day_segments_stream(_arriving(spark, folder))
-    return _running(spark, agg, "stream_street_day_segments", ["segment"])
+    return _running(spark, folder, agg, "stream_street_day_segments", ["segment"])
 
 
 def stream_late_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for arriving reports filed more than 30 days after occurrence."""
-    return _append(spark, streams.late_reports_stream(_arriving(spark, folder)), "stream_late_reports")
+    return _append(spark, folder, streams.late_reports_stream(_arriving(spark, folder)), "stream_late_reports")
 
 
 def stream_dedup_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Each arriving report number passed through once."""
-    return _append(spark, streams.dedup_reports_stream(_arriving(spark, folder)), "stream_dedup")
+    return _append(spark, folder, streams.dedup_reports_stream(_arriving(spark, folder)), "stream_dedup")
 
 
 def stream_nearest_distance_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Running firearm counts and mean nearest-station distance per report year."""
     t = _tables(spark, folder)
     agg = streams.nearest_distance_by_year_stream(_arriving(spark, folder), t.stations)
-    return _running(spark, agg, "stream_nearest_distance", ["year"])
+    return _running(spark, folder, agg, "stream_nearest_distance", ["year"])
 
 
 def stream_weekly_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly counts per area, each week closed after a lateness allowance."""
     stream = streams.weekly_counts_stream(_arriving(spark, folder))
-    return _append(spark, stream, "stream_weekly_counts")
+    return _append(spark, folder, stream, "stream_weekly_counts")
 
 
 # --- models and planning ----------------------------------------------------

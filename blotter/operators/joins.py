@@ -11,6 +11,8 @@ instead of landing in one, while only that key's dimension rows are copied.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,12 +77,11 @@ def row_width(schema: StructType) -> int:
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and about BROADCAST_BYTE_LIMIT bytes.
 
-    The row bound is lowered for wide rows (see ``row_width``).  Counting
-    stops after the bound plus one row, so the check is cheap even when the
-    answer is no.
+    The row bound is lowered for wide rows (see ``row_width``).  Rows are
+    counted where they are, so only one number per task is sent.
     """
     bound = min(max_rows, BROADCAST_BYTE_LIMIT // row_width(df.schema))
-    return df.limit(bound + 1).count() <= bound
+    return df.count() <= bound
 
 
 def hot_keys(
@@ -110,13 +111,15 @@ def salted_join(
     Hot keys (see ``hot_keys``) are salted: each fact row of a hot key takes
     a salt from its position in its input partition (stable when a lost task
     is recomputed from the same input), and each dimension row of a hot key
-    is copied once per salt value.  Other keys keep salt 0 and are neither
+    is copied once per salt value.  Rows with a NULL key match nothing and are
+    spread in the same way.  Other keys keep salt 0 and are neither
     spread nor copied.  Every fact row still meets every dimension row of its
     key exactly once, so the rows are those of the plain join.
     """
     hot = F.broadcast(hot_keys(fact, on).withColumn("_hot", F.lit(True)))
+    no_key = reduce(or_, (F.col(k).isNull() for k in on))
     fact_salt = F.when(
-        F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
+        F.col("_hot") | no_key, F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
     ).otherwise(F.lit(0))
     salted_fact = fact.join(hot, list(on), "left").withColumn(_SALT, fact_salt.cast("int")).drop("_hot")
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
@@ -137,7 +140,7 @@ def lookup(
     ``strategy`` None broadcasts the dimension when it is within
     ``max_broadcast_rows`` and otherwise runs a shuffle join with hot keys
     salted (a join on a Column condition is left to adaptive execution's
-    skew handling).
+    skew handling; a stream, which can't be sampled, is shuffled as it is).
     'broadcast' asks for the broadcast but still checks the size; 'merge' and
     'shuffle_hash' pass Spark's sort-merge and shuffled-hash hints on the
     dimension side.  Every strategy returns the same rows.  The size check
@@ -153,6 +156,6 @@ def lookup(
         raise ValueError(f"unknown join strategy {strategy!r}; use one of {STRATEGIES}")
     if fits_broadcast(dim, max_broadcast_rows):
         return fact.join(F.broadcast(dim), on, how)
-    if isinstance(on, Column):
+    if isinstance(on, Column) or fact.isStreaming:
         return fact.join(dim, on, how)
     return salted_join(fact, dim, on, how)

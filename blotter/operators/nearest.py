@@ -39,6 +39,9 @@ log = logging.getLogger(__name__)
 # Up to this many sites are measured from every point directly.
 DIRECT_SITE_LIMIT = 256
 
+# Up to this many sites fit in a list that is shipped with the tasks.
+LISTED_SITE_LIMIT = 100_000
+
 # Grid cell edge, in degrees, for the bucketed search.
 CELL_DEGREES = 0.01
 
@@ -98,7 +101,7 @@ def pair_with_sites(
     lat: str = "lat",
     lon: str = "lon",
     dist_col: str = "distance_km",
-    max_sites: int = DIRECT_SITE_LIMIT,
+    max_sites: int = LISTED_SITE_LIMIT,
 ) -> DataFrame:
     """Every point paired with every site, with the distance between them.
 
@@ -174,11 +177,11 @@ def nearest_sites(
     is NULL, and all rows when there are no sites, give no row.  Small site
     tables are measured from every row where it is read; large ones are
     searched once per distinct point (``nearest_site_table``) and joined back.
+    A stream is always measured where it is read.
     """
-    if fits_broadcast(sites, max_direct_sites):
-        return _nearest_direct(
-            points, sites, site_lat, site_lon, keep, lat, lon, dist_col, max_direct_sites
-        )
+    if points.isStreaming or fits_broadcast(sites, max_direct_sites):
+        limit = LISTED_SITE_LIMIT if points.isStreaming else max_direct_sites
+        return _nearest_direct(points, sites, site_lat, site_lon, keep, lat, lon, dist_col, limit)
     table = nearest_site_table(
         points, sites, site_lat, site_lon, keep, lat, lon, dist_col, max_direct_sites, cell_degrees
     )
@@ -196,7 +199,7 @@ def with_site_distances(
     dist_col: str = "distance_km",
     out_col: str = "_sites",
     where: Column | None = None,
-    max_sites: int = DIRECT_SITE_LIMIT,
+    max_sites: int = LISTED_SITE_LIMIT,
 ) -> DataFrame:
     """Add ``out_col``: an array of (keep..., dist_col), one per positioned site.
 
@@ -236,6 +239,8 @@ def _cells(df: DataFrame, lat: str, lon: str, cell: float) -> DataFrame:
 
 def _measure(candidates: DataFrame, sites_by_cell: DataFrame, dist_col: str) -> DataFrame:
     pairs = candidates.join(sites_by_cell, ["_c_lat", "_c_lon"])
+    across = F.col("_turned") - F.col(_PLON)
+    pairs = pairs.where((across > -180) & (across <= 180)).drop("_turned")
     return pairs.withColumn(
         dist_col, haversine_km(F.col(_PLAT), F.col(_PLON), F.col("_s_lat"), F.col("_s_lon"))
     )
@@ -294,12 +299,14 @@ def _nearest_by_grid(points, sites, site_lat, site_lon, keep, dist_col, cell):
     touches, which finds the nearest sites and all ties exactly.  Points
     with no site in their block move to the next level, whose cells are four
     times wider, so a far-off point needs a few levels, not an ever larger
-    block of fine cells.
+    block of fine cells.  Sites also stand a full turn east and west of their
+    place, so a search finds them across the 180th meridian.
     """
     site_rows = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull()).select(
         *[F.col(c) for c in keep],
         F.col(site_lat).alias("_s_lat"),
         F.col(site_lon).alias("_s_lon"),
+        F.explode(F.array(*(F.col(site_lon) + turn for turn in (0, -360, 360)))).alias("_turned"),
     )
     empty = points.select(
         _PLAT, _PLON, *[F.lit(None).alias(c) for c in keep], F.lit(None).cast("double").alias(dist_col)
@@ -311,7 +318,7 @@ def _nearest_by_grid(points, sites, site_lat, site_lon, keep, dist_col, cell):
     found = []
     level = 0
     while True:
-        by_cell = _cells(site_rows, "_s_lat", "_s_lon", cell)
+        by_cell = _cells(site_rows, "_s_lat", "_turned", cell)
         located = _cells(remaining, _PLAT, _PLON, cell)
         bounds = (
             _measure(_neighbour_block(located), by_cell, dist_col)

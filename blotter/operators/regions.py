@@ -82,6 +82,8 @@ def label_regions(cells: DataFrame, lat: str = "cell_lat", lon: str = "cell_lon"
         log.info("region labelling round %d: labels %s", round_no, "changed" if changed else "stable")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"regions still changed after {MAX_ROUNDS} rounds")
     return labels.select(
         F.col("cell")[lat].alias(lat),
         F.col("cell")[lon].alias(lon),

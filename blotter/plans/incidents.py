@@ -70,7 +70,7 @@ def write_enriched(enriched: DataFrame, path: str) -> DataFrame:
     answers from file footers, is logged.
     """
     write_parquet(enriched, path)
-    written = enriched.sparkSession.read.parquet(path)
+    written = enriched.sparkSession.read.schema(enriched.schema).parquet(path)
     log.info("enriched incidents written to %s: %d rows", path, written.count())
     return written
 
@@ -144,7 +144,7 @@ def quarantine(incidents: DataFrame, path: str) -> DataFrame:
         "passed", F.size("reasons") == 0
     )
     write_parquet(checked, path, partition_by=("passed",))
-    written = incidents.sparkSession.read.parquet(path)
+    written = incidents.sparkSession.read.schema(checked.schema).parquet(path)
     return written.where(~F.col("passed")).select(
         *incidents.columns, F.explode("reasons").alias("reason")
     )

@@ -17,10 +17,14 @@ def _month_index(year, month):
 
 
 def monthly_area_series(incidents: DataFrame) -> DataFrame:
-    """Counts per (area, month index) of occurrence; rows without a date are left out."""
+    """Counts per (area, month index) of occurrence.
+
+    Rows without a date are left out, and so are occurrences dated after their
+    report, which would otherwise move the forecast into the future.
+    """
     d = parse_date("date_occ")
     return (
-        incidents.where(d.isNotNull())
+        incidents.where(d <= parse_date("date_rptd"))
         .groupBy("area", _month_index(F.year(d), F.month(d)).alias("m"))
         .agg(F.count(F.lit(1)).alias("n"))
     )

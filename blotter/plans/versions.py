@@ -120,7 +120,7 @@ def export_by_year(
         .partitionBy("occ_year")
         .parquet(path)
     )
-    written = incidents.sparkSession.read.parquet(path)
+    written = incidents.sparkSession.read.schema(enriched.schema).parquet(path)
     return written.select(*SLIM_ENRICHED, F.col("occ_year").cast("int").alias("occ_year"))
 
 

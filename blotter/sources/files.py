@@ -14,14 +14,14 @@ from pyspark.sql.types import StructType
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None
 ) -> DataFrame:
-    """Read a headed CSV file or folder.
+    """Read a headed CSV file or folder; quoted text may hold line breaks and doubled quotes.
 
     With ``schema`` the header must name the declared columns
     (``enforceSchema`` off), so a file whose columns are in another order or
     differently named is rejected instead of being bound by position.
     Without it, types are inferred, which costs an extra pass over the data.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.option("enforceSchema", False).schema(schema).csv(path)
@@ -37,6 +37,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

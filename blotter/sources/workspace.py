@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,14 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def job_folder(spark: SparkSession, job: str, tables: str) -> str:
+    """The lasting folder of ``job`` over one folder of tables, the same in every run.
+
+    A later run finds there what an earlier one left, to replace or continue it.
+    """
+    return f"{shared_root(spark)}/blotter/{job}/{sha256(tables.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root.
 

@@ -86,10 +86,11 @@ def weekly_counts_stream(arriving: DataFrame, lateness: str = "30 days") -> Data
     A week is emitted once the watermark (latest occurrence seen minus
     ``lateness``) passes its end; rows arriving for a closed week are
     dropped as too late.  Rows without an occurrence date cannot be placed
-    in a week and are skipped.
+    in a week and are skipped, as are occurrences dated after their report:
+    one such slip would move the watermark and close weeks too early.
     """
     timed = arriving.withColumn("occurred_at", parse_timestamp("date_occ")).where(
-        F.col("occurred_at").isNotNull()
+        F.col("occurred_at") <= parse_timestamp("date_rptd")
     )
     return (
         timed.withWatermark("occurred_at", lateness)
