@@ -80,11 +80,17 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataF
     docs = table(spark, folder, "documents").select("doc_id", "text", F.col("_metadata.file_path").alias("file"))
     files = docs.select("file").distinct()
     files = files.withColumn("old", F.row_number().over(Window.orderBy("file")) - 1)
-    placed = resharding.reshard(lookup(docs, files, ["file"]), F.col("old"), shards, run_folder(spark, "document_shards"))
+    placed = resharding.reshard(
+        lookup(docs, files, ["file"]),
+        F.col("old"),
+        shards,
+        run_folder(spark, "document_shards"),
+        digest=lambda text: F.crc32(F.coalesce(text, F.lit("")).cast("binary")),
+    )
     return placed.select(
         "doc_id",
         "size",
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.col("text").alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

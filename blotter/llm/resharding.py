@@ -7,11 +7,14 @@ old shard goes where; only shards that gain or lose rows are rewritten.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import lookup
+
 # Bytes that a row takes besides its text.
 ROW_BYTES = 16
 
@@ -38,9 +41,9 @@ def plan_transfers(old: dict[int, int], room: dict[int, int]) -> list[tuple[int,
             plan.append((shard, 0, kept, shard))
         if size > kept:
             surplus.append([shard, kept, size])
-        if space > kept or (shard in room and space == kept):
+        if space > kept:
             gaps.append([shard, space - kept])
-    gaps.sort(key=lambda gap: gap[1])
+    gaps = sorted(gaps, key=lambda gap: gap[1]) or [[min(room), 0]]
     for shard, at, end in surplus:
         while at < end:
             new, space = gaps[-1]
@@ -54,15 +57,22 @@ def plan_transfers(old: dict[int, int], room: dict[int, int]) -> list[tuple[int,
     return plan
 
 
+def _block(column: str = "id") -> Column:
+    return F.pmod(F.xxhash64(column, F.lit("block")), F.lit(BLOCKS)).cast("int")
+
+
+def _tier(size: Column) -> Column:
+    return sum((F.when(size < t, 1).otherwise(0) for t in TIERS), F.lit(0))
+
+
 def place(rows: DataFrame, shards: int) -> DataFrame:
-    """Give ``rows(id, size, old)`` the columns ``shard`` and ``slot``.
+    """Give ``rows(id, size, old)`` the columns ``block``, ``shard`` and ``slot``.
 
     Shards end up within about the size of the smallest documents of each
     other.  Slots count from 0 in each shard without gaps.
     """
     spark = rows.sparkSession
-    block = F.pmod(F.xxhash64("id", F.lit("block")), F.lit(BLOCKS))
-    rows = rows.withColumn("block", block).checkpoint()
+    rows = rows.withColumn("block", _block()).checkpoint()
     filled, total, placed, above = dict.fromkeys(range(shards), 0), 0, [], None
     for tier in TIERS:
         part = rows.where(F.col("size") >= tier)
@@ -83,13 +93,13 @@ def place(rows: DataFrame, shards: int) -> DataFrame:
         for r in new.groupBy("shard").agg(F.sum("size").alias("n")).collect():
             filled[r["shard"]] += r["n"]
         placed.append(new)
-    placed = reduce(DataFrame.union, placed).withColumn("block", block)
+    placed = reduce(DataFrame.union, placed).withColumn("block", _block())
     counts = placed.groupBy("shard", "block").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("block")) - F.col("n")
     starts = counts.select("shard", "block", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("id")) - 1
     return placed.join(starts, ["shard", "block"]).select(
-        "id", "size", "old", "shard", (F.col("before") + within).cast("long").alias("slot")
+        "id", "size", "old", "block", "shard", (F.col("before") + within).cast("long").alias("slot")
     )
 
 
@@ -100,28 +110,36 @@ def reshard(
     folder: str,
     id_column: str = "doc_id",
     text_column: str = "text",
+    digest: Callable[[Column], Column] = lambda text: text,
 ) -> DataFrame:
     """Spread documents over ``shards`` shards of near equal bytes, moving as few as possible.
 
     ``old_shard`` is the number of the shard that holds a row now.  Rewritten
     shards are Parquet folders ``shard=N`` under ``folder``, which must be new;
     rows of shards that nothing enters or leaves stay where they are.
-    Returns id, text, ``size``, ``shard`` and ``slot``, read from where each
-    row now is.  A null text counts as empty.  Ids must be unique.
+    Returns id, text (or ``digest`` of it), ``size``, ``shard`` and ``slot``,
+    read from where each row now is.  A null text counts as empty.  Ids must be unique.
     """
     text = F.col(text_column)
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
-    source = docs.select(F.col(id_column).alias("id"), text.alias("text"), old_shard.cast("int").alias("old"))
-    sizes = docs.select(F.col(id_column).alias("id"), size.alias("size"), old_shard.cast("int").alias("old"))
-    placed = place(sizes, shards).checkpoint()
+    old = old_shard.cast("int").alias("old")
+    source = docs.select(F.col(id_column).alias("id"), text.alias("text"), size.alias("size"), old)
+    placed = place(source.drop("text"), shards).checkpoint()
     moved = placed.where("old <> shard").select(F.explode(F.array("old", "shard")).alias("s")).distinct()
     touched = [r["s"] for r in moved.where(F.col("s") < shards).collect()]
 
-    rows = source.drop("old").join(placed.drop("old"), "id")
+    # In a block, each shard has one range of ids: texts find theirs without a join by id.
+    cell = ["old", "tier", "block"]
+    ranges = placed.groupBy("old", _tier(F.col("size")).alias("tier"), "block", "shard").agg(
+        F.min("id").alias("low"), F.max("id").alias("high")
+    )
+    rows = lookup(source.withColumns({"tier": _tier(F.col("size")), "block": _block()}), ranges.checkpoint(), cell)
+    rows = rows.where("id between low and high").select("id", "text", "size", "shard")
     rewritten = rows.where(F.col("shard").isin(touched))
-    spread = rewritten.repartition("shard", F.pmod(F.col("slot"), F.lit(4)))
+    spread = rewritten.repartition("shard", F.pmod(F.xxhash64("id"), F.lit(4)))
     spread.write.partitionBy("shard").parquet(folder)
     written = docs.sparkSession.read.schema(rewritten.schema).parquet(folder)
     kept = rows.where(~F.col("shard").isin(touched))
     result = written.unionByName(kept) if placed.where(~F.col("shard").isin(touched)).limit(1).count() else written
+    result = result.withColumn("text", digest(F.col("text"))).join(placed.select("id", "slot"), "id")
     return result.withColumnsRenamed({"id": id_column, "text": text_column})
