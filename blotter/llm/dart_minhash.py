@@ -96,7 +96,7 @@ def _throw(best: np.ndarray, strip: np.ndarray, owner: np.ndarray, height: np.nd
         np.minimum.at(flat, place, packed)
 
 
-def sketch(texts: Sequence[str | None], block_words: int = 600_000) -> pd.DataFrame:
+def sketch(texts: Sequence[str | None], block_words: int = 300_000) -> pd.DataFrame:
     """Content digest, one-byte signature and band keys of each text; null without words."""
     out: dict[str, list] = {"digest": [None] * len(texts), "signature": [None] * len(texts), "bands": [None] * len(texts)}
     block, places, n = [], [], 0

@@ -77,7 +77,7 @@ def _hashed(codes: np.ndarray, kind: int) -> np.ndarray:
 class WordScores(dict):
     """Row numbers of words in a growing table of scores, one column per language."""
 
-    def __init__(self, weights: np.ndarray, limit: int = 200_000):
+    def __init__(self, weights: np.ndarray, limit: int = 100_000):
         super().__init__()
         self.weights, self.limit = weights, limit
         self.table = np.empty((0, weights.shape[1]), np.float32)
@@ -283,5 +283,6 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
             languages, scores = shared.value.identify(list(batch))
             yield pd.DataFrame({"language": languages, "score": scores})
 
-    guess = predict(F.col(text_column))
-    return docs.withColumns({"lang_pred": guess["language"], "score": guess["score"]})
+    # Marked as if it could vary, so a later filter on its result doesn't run it again.
+    guessed = docs.withColumn("lang_pred", predict.asNondeterministic()(F.col(text_column)))
+    return guessed.withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.language")})

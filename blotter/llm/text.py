@@ -28,7 +28,7 @@ class ChunkCodes(dict):
     again; that changes the speed only.
     """
 
-    def __init__(self, prefix: str, encode_many, limit: int = 400_000):
+    def __init__(self, prefix: str, encode_many, limit: int = 250_000):
         super().__init__()
         self.prefix, self.encode_many, self.limit = prefix, encode_many, limit
         self.passing: list[str] = []
