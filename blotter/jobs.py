@@ -450,7 +450,12 @@ def export_enriched_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _arriving(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_io.read_arriving(spark, table_path(folder, CURRENT))
+    """The current extract as a stream, from one file or from a folder of part files."""
+    path = table_path(folder, CURRENT)
+    files = _tables(spark, folder).current.inputFiles()
+    if any(f.endswith(f"/{CURRENT}.parquet") for f in files):
+        return stream_io.read_arriving(spark, folder, f"{CURRENT}.parquet")
+    return stream_io.read_arriving(spark, path)
 
 
 def _append(spark: SparkSession, folder: str, stream: DataFrame, job: str) -> DataFrame:
