@@ -22,10 +22,14 @@ from blotter.functions.dates import parse_date
 from blotter.functions.labels import descent_group
 from blotter.functions.text import split_mo_codes
 from blotter.plans.calendar import ARREST_STATUSES
+from blotter.sources.workspace import shared_root
 
 SEED = 42
 HOLDOUT = 0.2
 
+# Reporting delays count as at most this many days, so a mistyped date can't dominate a fit.
+MAX_DELAY_DAYS = 3650
+
 # Categorical fields describing where, when and what happened.
 CONTEXT_FIELDS = ("area", "hour", "weekday", "premise", "offence", "part")
 VICTIM_FIELDS = ("vict_sex", "descent")
@@ -46,7 +50,7 @@ def incident_features(incidents: DataFrame) -> DataFrame:
         F.coalesce("vict_sex", F.lit("none")).alias("vict_sex"),
         F.coalesce(descent_group("vict_descent"), F.lit("none")).alias("descent"),
         F.greatest(F.coalesce(F.col("vict_age"), F.lit(0)), F.lit(0)).cast("double").alias("age"),
-        F.least(F.greatest(F.datediff(reported, occurred), F.lit(0)), F.lit(3650))
+        F.least(F.greatest(F.datediff(reported, occurred), F.lit(0)), F.lit(MAX_DELAY_DAYS))
         .cast("double")
         .alias("delay_days"),
         is_firearm("weapon_used_cd").alias("firearm"),
@@ -58,10 +62,12 @@ def incident_features(incidents: DataFrame) -> DataFrame:
 
 
 def _encoders(categorical: tuple[str, ...], numeric: tuple[str, ...]):
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in categorical
-    ]
+    index = StringIndexer(
+        inputCols=list(categorical),
+        outputCols=[f"{c}_ix" for c in categorical],
+        handleInvalid="keep",
+        stringOrderType="frequencyDesc",
+    )
     onehot = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in categorical],
         outputCols=[f"{c}_vec" for c in categorical],
@@ -70,13 +76,19 @@ def _encoders(categorical: tuple[str, ...], numeric: tuple[str, ...]):
     assemble = VectorAssembler(
         inputCols=[f"{c}_vec" for c in categorical] + list(numeric), outputCol="features"
     )
-    return [*indexers, onehot, assemble]
+    return [index, onehot, assemble]
+
+
+def _written(features: DataFrame) -> DataFrame:
+    """The narrow feature table, written once for the many passes of indexing, fitting and scoring."""
+    shared_root(features.sparkSession)
+    return features.checkpoint()
 
 
 def _binary_model(
     rows: DataFrame, label: str, categorical: tuple[str, ...], numeric: tuple[str, ...], name: str
 ) -> DataFrame:
-    data = rows.withColumn("label", F.col(label).cast("double"))
+    data = _written(rows.select(*categorical, *numeric, F.col(label).cast("double").alias("label")))
     train, test = data.randomSplit([1 - HOLDOUT, HOLDOUT], seed=SEED)
     lr = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0)
     model = Pipeline(stages=[*_encoders(categorical, numeric), lr]).fit(train)
@@ -114,18 +126,20 @@ def arrest_outcome_model(incidents: DataFrame) -> DataFrame:
 
 
 def victim_descent_imputation(incidents: DataFrame) -> DataFrame:
-    """Fill a missing victim descent group for rows with a recorded victim sex.
+    """Fill the victim descent group where it is missing or recorded as unknown.
 
     A multinomial logistic regression learns the descent group from context
     and victim fields on rows where it is known (a fifth held out to report
-    accuracy); rows with a victim of sex F, M or X but no recognised descent
-    get the most probable group and its probability.
+    accuracy).  Every other row that names a victim, by a sex, an age or a
+    descent code, gets the most probable group and its probability; a report
+    with none of the three has no victim to describe.
     """
-    rows = incident_features(incidents)
-    known = rows.where(F.col("descent") != "none")
-    wanted = rows.where((F.col("descent") == "none") & F.col("vict_sex").isin("F", "M", "X"))
-    label = StringIndexer(inputCol="descent", outputCol="label")
     features = ("area", "hour", "premise", "offence", "vict_sex")
+    victim = (F.col("vict_sex") != "none") | (F.col("age") > 0) | F.col("vict_descent").isNotNull()
+    rows = _written(incident_features(incidents).where(victim).select("dr_no", *features, "age", "descent"))
+    unknown = F.col("descent").isin("none", "Unknown")
+    known, wanted = rows.where(~unknown), rows.where(unknown)
+    label = StringIndexer(inputCol="descent", outputCol="label")
     lr = LogisticRegression(family="multinomial", maxIter=50, regParam=0.01)
     train, test = known.randomSplit([1 - HOLDOUT, HOLDOUT], seed=SEED)
     model = Pipeline(stages=[label, *_encoders(features, ("age",)), lr]).fit(train)
@@ -158,6 +172,7 @@ def offence_from_mo_codes_model(incidents: DataFrame) -> DataFrame:
         .withColumn("codes", F.array_distinct(split_mo_codes("mocodes")))
         .where(F.size("codes") > 0)
     )
+    rows = _written(rows.select("offence", "codes"))
     train, test = rows.randomSplit([1 - HOLDOUT, HOLDOUT], seed=SEED)
     stages = [
         StringIndexer(inputCol="offence", outputCol="label", handleInvalid="keep"),

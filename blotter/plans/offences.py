@@ -106,9 +106,15 @@ def offence_code_description_conflicts(incidents: DataFrame) -> DataFrame:
 
 def area_name_conflicts(incidents: DataFrame) -> DataFrame:
     """Areas recorded under two or more exact names, with the area's row count."""
-    names = _conflicts(incidents, "area", "area_name")
-    counts = incidents.groupBy("area").agg(F.count(F.lit(1)).alias("incident_count"))
-    return names.join(counts, "area").select("area", F.col("values").alias("names"), "incident_count")
+    counts = incidents.groupBy("area", "area_name").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        counts.groupBy("area")
+        .agg(
+            F.array_sort(F.collect_list("area_name")).alias("names"),
+            F.sum("n").alias("incident_count"),
+        )
+        .where(F.size("names") >= 2)
+    )
 
 
 def _two_digits(c):

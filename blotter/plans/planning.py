@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,19 +100,26 @@ def monthly_count_forecast(incidents: DataFrame, horizon: int = 6) -> DataFrame:
 
 
 def station_site_selection(
-    history: DataFrame, stations: DataFrame, sites: int = 3, cells_per_degree: int = 100
+    history: DataFrame,
+    stations: DataFrame,
+    sites: int = 3,
+    cells_per_degree: int = 100,
+    max_km: float = 200.0,
 ) -> DataFrame:
     """Greedy choice of new station sites that most cut the distance to the nearest station.
 
     Candidates are the firearm-weighted centres of every grid cell holding
     located firearm incidents.  Each round picks the candidate that most
     reduces the total nearest-station distance of all located firearm rows,
-    adds it as a station and repeats.  A candidate can only help rows nearer
-    to it than to their current nearest station, so each row meets only the
-    candidates inside the box of its current nearest distance, a banded join
-    whose size follows the local density, not the product of all rows and
-    candidates.  Rows are collapsed to distinct points weighted by their
-    counts first.
+    adds it as a station and repeats.  Incidents over ``max_km`` from every
+    station have mistyped coordinates and are left out.
+
+    A candidate can only help rows nearer to it than to their current nearest
+    station, so each row meets only the candidates inside the box of its
+    current nearest distance.  The box is looked up in cells at least half as
+    wide as itself, at most nine of them however far the station is; a
+    candidate is listed once for every cell width.  Rows are collapsed to
+    distinct points weighted by their counts first.
     """
     shared_root(history.sparkSession)
     cell = 1.0 / cells_per_degree
@@ -120,7 +129,8 @@ def station_site_selection(
         .agg(F.count(F.lit(1)).alias("w"))
     )
     measured = with_site_distances(points, stations, "y", "x", ())
-    current = measured.select("lat", "lon", "w", least_distance(F.col("_sites")).alias("d")).checkpoint()
+    current = measured.select("lat", "lon", "w", least_distance(F.col("_sites")).alias("d"))
+    current = current.where(F.col("d") <= max_km).checkpoint()
     total_w = current.agg(F.sum("w")).first()[0] or 0
     candidates = (
         current.groupBy(
@@ -130,6 +140,12 @@ def station_site_selection(
             (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("c_lat"),
             (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("c_lon"),
         )
+    )
+    widths = F.sequence(F.lit(0), F.lit(math.ceil(math.log2(180 / cell))))
+    width = F.lit(cell) * F.pow(F.lit(2.0), F.col("_level"))
+    candidates = (
+        candidates.select("c_lat", "c_lon", F.explode(widths).alias("_level"))
+        .withColumns({"_cy": F.floor(F.col("c_lat") / width), "_cx": F.floor(F.col("c_lon") / width)})
         .checkpoint()
     )
     chosen = []
@@ -138,20 +154,27 @@ def station_site_selection(
         dlat = F.degrees(ang)
         ratio = F.try_divide(F.sin(ang), F.cos(F.radians("lat")))
         dlon = F.when(ratio < 1, F.degrees(F.asin(ratio))).otherwise(F.lit(180.0))
-        probes = (
-            current.where(F.col("d") > 0)
-            .select(
-                "lat", "lon", "w", "d",
-                F.explode(
-                    F.sequence(F.floor((F.col("lat") - dlat) / cell), F.floor((F.col("lat") + dlat) / cell))
-                ).alias("_cy"),
-                F.floor((F.col("lon") - dlon) / cell).alias("_x0"),
-                F.floor((F.col("lon") + dlon) / cell).alias("_x1"),
-            )
-            .select("lat", "lon", "w", "d", "_cy", F.explode(F.sequence("_x0", "_x1")).alias("_cx"))
+        level = F.greatest(F.ceil(F.log2(F.greatest(dlat, dlon) / cell)), F.lit(0)).cast("int")
+        boxes = current.where(F.col("d") > 0).select(
+            "lat", "lon", "w", "d", dlat.alias("_dlat"), dlon.alias("_dlon"), level.alias("_level")
+        )
+        probes = boxes.select(
+            "lat", "lon", "w", "d", "_level", "_dlon",
+            F.explode(
+                F.sequence(
+                    F.floor((F.col("lat") - F.col("_dlat")) / width), F.floor((F.col("lat") + F.col("_dlat")) / width)
+                )
+            ).alias("_cy"),
+        ).select(
+            "lat", "lon", "w", "d", "_level", "_cy",
+            F.explode(
+                F.sequence(
+                    F.floor((F.col("lon") - F.col("_dlon")) / width), F.floor((F.col("lon") + F.col("_dlon")) / width)
+                )
+            ).alias("_cx"),
         )
         gains = (
-            probes.join(candidates, ["_cy", "_cx"])
+            probes.join(candidates, ["_level", "_cy", "_cx"])
             .withColumn("_nd", haversine_km("lat", "lon", "c_lat", "c_lon"))
             .where(F.col("_nd") < F.col("d"))
             .groupBy("c_lat", "c_lon")

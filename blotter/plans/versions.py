@@ -25,11 +25,14 @@ def duplicate_report_numbers(incidents: DataFrame) -> DataFrame:
     """Report numbers on more than one row, with row counts per extract and distinct versions.
 
     A version is a distinct whole row (all 28 columns; NULLs equal).  Needs
-    a ``source`` column.  The first aggregation, per (number, version), is
-    partial on every task, so exact copies of a row collapse before any
-    shuffle however many there are; the second runs over distinct versions.
+    a ``source`` column.  Rows are told apart by a SHA-256 digest, so a
+    shuffle carries a number and 32 bytes for each instead of all columns.
+    The first aggregation, per (number, version), is partial on every task,
+    so exact copies of a row collapse before any shuffle however many there
+    are; the second runs over distinct versions.
     """
-    versions = incidents.groupBy("dr_no", _whole_row().alias("_row")).agg(
+    digest = F.unhex(F.sha2(F.to_json(_whole_row()), 256))
+    versions = incidents.groupBy("dr_no", digest.alias("_row")).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("source") == HISTORY).alias("_history"),
         F.count_if(F.col("source") == CURRENT).alias("_current"),

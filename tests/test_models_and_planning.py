@@ -4,9 +4,12 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from blotter import jobs
-from blotter.plans import duckdb_sql as sql
+from blotter.plans import duckdb_sql as sql, models
+from blotter.plans.planning import station_site_selection
+from blotter.sources.schemas import RAW_INCIDENT_SCHEMA, STATION_SCHEMA
 from tests.oracle import duck_rows
 
 
@@ -33,16 +36,69 @@ def test_offence_model_reports_held_out_quality(spark, sf001):
     assert 0.0 <= r.accuracy <= 1.0 and 0.0 <= r.majority_accuracy <= 1.0
 
 
+def _made_up_incidents(spark, **columns):
+    """2,000 invented reports with the given columns as expressions over ``id``; the rest is NULL."""
+    rows = spark.range(2000)
+    return rows.select(
+        *[F.expr(columns.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in RAW_INCIDENT_SCHEMA]
+    )
+
+
+def test_arrest_model_learns_a_plain_rule(spark):
+    rows = _made_up_incidents(
+        spark, dr_no="id", crm_cd="100 + id % 4", status="if(id % 4 = 0, 'AA', 'IC')", area="id % 3"
+    )
+    r = models.arrest_outcome_model(rows).collect()[0]
+    assert r.auc > 0.99 and r.accuracy > 0.99 and r.majority_accuracy < 0.85
+
+
+def test_offence_model_learns_a_plain_rule(spark):
+    rows = _made_up_incidents(
+        spark, dr_no="id", crm_cd="100 + id % 4", mocodes="concat('0', 100 + id % 4, ' 0', 200 + id % 3)"
+    )
+    r = models.offence_from_mo_codes_model(rows).collect()[0]
+    assert (r.classes, r.mo_codes) == (4, 7)
+    assert r.accuracy > 0.99 and r.majority_accuracy < 0.4
+
+
+def test_imputation_learns_a_plain_rule_and_never_answers_unknown(spark):
+    rows = _made_up_incidents(
+        spark,
+        dr_no="id",
+        area="id % 2",
+        vict_age="if(id < 20, 0, 30)",
+        vict_descent="CASE WHEN id < 20 THEN NULL WHEN id < 40 THEN 'X' WHEN id < 60 THEN NULL "
+        "WHEN id % 2 = 0 THEN 'W' ELSE 'B' END",
+    )
+    got = {r.dr_no: r.imputed_descent for r in models.victim_descent_imputation(rows).collect()}
+    assert got == {i: "Black" if i % 2 else "White" for i in range(20, 60)}
+
+
+def test_one_mistyped_coordinate_does_not_move_the_sites(spark):
+    rows = _made_up_incidents(
+        spark,
+        dr_no="id",
+        weapon_used_cd="'102'",
+        lat="34 + id % 40 * 0.01",
+        lon="if(id = 7, 118.2, -118.2 - id % 7 * 0.01)",
+    )
+    stations = spark.createDataFrame([(-118.2, 34.0, 1, "A", "a st", 1)], STATION_SCHEMA)
+    got, good = (
+        [tuple(r) for r in station_site_selection(x, stations).collect()] for x in (rows, rows.where("dr_no <> 7"))
+    )
+    assert len(good) == 3 and got == good
+
+
 def test_imputation_fills_exactly_the_victims_without_descent(spark, sf001):
     got = jobs.victim_descent_imputation(spark, sf001).collect()
-    codes = "('W','B','H','L','M','A','C','D','F','G','I','J','K','O','P','S','U','V','X','Z')"
     expected = duck_rows(
         sf001,
-        f"SELECT count(*) FROM {sql.INCIDENTS} WHERE vict_sex IN ('F','M','X') "
-        f"AND NOT coalesce(vict_descent IN {codes}, false)",
+        f"SELECT count(*) FROM {sql.INCIDENTS} "
+        "WHERE (vict_sex IS NOT NULL OR vict_age > 0 OR vict_descent IS NOT NULL) "
+        "AND NOT coalesce(vict_descent IN ('W','B','H','L','M'), false)",
     )[1][0][0]
     assert len(got) == expected
-    groups = {"White", "Black", "Hispanic/Latin/Mexican", "Unknown"}
+    groups = {"White", "Black", "Hispanic/Latin/Mexican"}
     assert all(r.imputed_descent in groups and 0 < r.confidence <= 1 for r in got)
     assert all(0 <= r.holdout_accuracy <= 1 for r in got)
 
@@ -51,7 +107,7 @@ def test_forecast_matches_seasonal_naive_with_trend(spark, sf001):
     _, rows = duck_rows(
         sf001,
         f"SELECT area, year({sql.strict_date('date_occ')}) * 12 + month({sql.strict_date('date_occ')}) - 1 AS m, "
-        f"count(*) FROM {sql.INCIDENTS} WHERE {sql.strict_date('date_occ')} IS NOT NULL GROUP BY 1, 2",
+        f"count(*) FROM {sql.INCIDENTS} WHERE {sql.strict_date('date_occ')} <= {sql.strict_date('date_rptd')} GROUP BY 1, 2",
     )
     series = pd.DataFrame(rows, columns=["area", "m", "n"])
     last = series.m.max() - 1
