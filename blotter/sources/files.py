@@ -7,9 +7,15 @@ exchange with tools that only read text.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Published headers whose column has another name here.
+HEADER_ALIASES = {"estimated_median_income": "median_income"}
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None
@@ -27,6 +33,24 @@ def read_csv(
     return reader.option("enforceSchema", False).schema(schema).csv(path)
 
 
+def column_name(header: str) -> str:
+    """A published header as a column name: ``Date Rptd`` is ``date_rptd``, ``Part 1-2`` is ``part_1_2``."""
+    name = re.sub(r"\W+", "_", header.strip()).lower()
+    return HEADER_ALIASES.get(name, name)
+
+
+def read_extract_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV extract under its published headers with the columns of ``schema``.
+
+    Headers may come in any order and with padding; further columns are left
+    out and a missing one is an error.  A value that does not fit its column's
+    type becomes NULL.
+    """
+    text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    named = text.toDF(*map(column_name, text.columns))
+    return named.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder, replacing earlier output at ``path``.
 

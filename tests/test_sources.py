@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from blotter.sources.files import read_extract_csv
 from blotter.sources.schemas import GEOCODES, STATIONS
 from blotter.sources.tables import read_table
 from blotter.sources.workspace import run_folder
@@ -24,6 +25,14 @@ def test_missing_declared_column_reads_as_null(spark):
     assert got.location is None and got.prec == 1 and got.division == "CENTRAL"
 
 
+def test_csv_under_published_headers(spark, tmp_path):
+    text = 'LON,Location ,LAT,Extra,ZIPcode\n-118.5,"a\nb, ""c""",34.1,x,90001\nwest,,34.2,,\n'
+    (tmp_path / "extract.csv").write_text(text)
+    schema = "lat double, lon double, zipcode string, location string"
+    got = read_extract_csv(spark, f"file://{tmp_path}/extract.csv", spark.createDataFrame([], schema).schema)
+    assert [tuple(r) for r in got.collect()] == [(34.1, -118.5, "90001", 'a\nb, "c"'), (34.2, None, None, None)]
+
+
 def test_each_run_gets_its_own_folder(spark):
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.rsplit("/", 1)[0] == b.rsplit("/", 1)[0]
