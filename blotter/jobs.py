@@ -322,6 +322,11 @@ def firearm_incident_sample(spark: SparkSession, folder: str) -> DataFrame:
     return stations.firearm_incident_sample(_tables(spark, folder).history)
 
 
+def firearm_incident_sample_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable sample of located firearm incidents in which every area is represented."""
+    return stations.firearm_incident_sample_by_area(_tables(spark, folder).history)
+
+
 # --- hotspots and addresses ------------------------------------------------
 
 

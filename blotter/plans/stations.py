@@ -8,7 +8,7 @@ aggregates shuffle, after partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_firearm
@@ -25,6 +25,7 @@ from blotter.plans import duckdb_sql as sql
 from blotter.plans.calendar import ARREST_STATUSES
 
 STATION_KEEP = ("prec", "division")
+SAMPLE_COLUMNS = ("dr_no", "date_rptd", "area", "crm_cd", "weapon_used_cd", "lat", "lon")
 
 
 def firearm_located(df: DataFrame) -> DataFrame:
@@ -229,10 +230,26 @@ def firearm_incident_sample(
 
     The same input, layout and seed give the same rows.
     """
-    rows = firearm_located(history).select(
-        "dr_no", "date_rptd", "area", "crm_cd", "weapon_used_cd", "lat", "lon"
+    return firearm_located(history).select(*SAMPLE_COLUMNS).sample(
+        withReplacement=False, fraction=fraction, seed=seed
     )
-    return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def firearm_incident_sample_by_area(history: DataFrame, one_in: int = 1000, seed: int = 42) -> DataFrame:
+    """From each area, one in ``one_in`` of its located firearm rows at random, rounded up.
+
+    Rows without an area are an area of their own.  Every row draws a number
+    and the lowest ones of an area are taken.  Only rows that draw a number
+    under about three times the area's share are ranked, so the ranking never
+    sees a whole area; that fewer than needed do so has odds under 1 in 10^12.
+    """
+    rows = firearm_located(history).select(*SAMPLE_COLUMNS)
+    sizes = rows.groupBy(F.col("area").alias("_area")).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.withColumn("_take", F.ceil(F.col("_n") / one_in))
+    drawn = rows.withColumn("_draw", F.rand(seed)).join(sizes, F.col("area").eqNullSafe(F.col("_area")))
+    low = drawn.where(F.col("_draw") * F.col("_n") < 3 * F.col("_take") + 30)
+    place = F.row_number().over(Window.partitionBy("area").orderBy("_draw"))
+    return low.withColumn("_place", place).where(F.col("_place") <= F.col("_take")).select(*SAMPLE_COLUMNS)
 
 
 _ASSIGNED = (
