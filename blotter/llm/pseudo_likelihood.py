@@ -1,84 +1,65 @@
 """Scoring texts by masked pseudo-likelihood.
 
-A small network predicts every word from the two words on either side of it;
-a text's score is the sum of the log-probabilities.  Words fall into classes:
-the commonest have one each, others share one by their ending.  The network
-predicts the class, and corpus counts give the word within its class.
-
-Counting covers all texts.  So does training: every task trains a copy of the
-network on masked words of its own texts, and the copies are averaged.
+Every word is predicted from the words around it; a text's score is the sum of
+the log-probabilities.  A small network reads two words on either side and
+predicts the word's class: the commonest words have one each, others share one
+by their ending.  The word's share of its class completes the guess.  What the
+corpus has after the word before, and before the word after, then corrects it,
+the more so the more often those words occur.
+
+All words and all pairs of neighbours are counted.  The counts stay in a table;
+each chunk of texts gets those of its own words and pairs.  Every task trains a
+copy of the network on all words of its texts, and the copies are averaged.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 # Classes: 0 stands for what lies beyond a text, then common words, then endings.
 COMMON, ENDINGS = 47, 16
 CLASSES = 1 + COMMON + ENDINGS
 
-# Words whose own counts are kept; rarer ones share their class's rest evenly.
-VOCABULARY = 30_000
-
-# Hidden units, the share of words masked in training (one in so many), and rounds of averaging.
+# Hidden units, and rounds of averaging.
 HIDDEN = 16
-MASK_EVERY = 6
 ROUNDS = 2
 
-_WORD = re.compile(r"\w+")
-_OFFSETS = (-2, -1, 1, 2)
-
-
-def ending_class(word: str) -> int:
-    """The class of a word that has none of its own."""
-    return 1 + COMMON + zlib.crc32(word[-2:].encode()) % ENDINGS
+# The guess from classes counts as much as this many occurrences of a neighbour.
+PRIOR = 20
 
+# Bytes of text in a chunk.
+CHUNK_BYTES = 16_000_000
 
-class WordClasses(dict):
-    """Numbers of common words; a rare word gets the number of its ending.
-
-    By number, ``classes`` has the class and ``within`` the log-probability of
-    the word in it.
-    """
-
-    def __init__(self, counts: Sequence[tuple[str, int]], rest: dict[int, tuple[int, int]]):
-        """``counts`` of common words, commonest first; ``rest`` has words and occurrences left per class."""
-        super().__init__((w, i) for i, (w, _) in enumerate(counts))
-        own = [1 + i if i < COMMON else ending_class(w) for i, (w, _) in enumerate(counts)]
-        endings = range(1 + COMMON, CLASSES)
-        self.classes = np.array([*own, *endings])
-        each = np.array([n for _, n in counts] + [n / words for words, n in (rest.get(k, (1, 1)) for k in endings)])
-        total = np.bincount(self.classes[: len(own)], each[: len(own)], CLASSES)
-        for k in endings:
-            total[k] += rest.get(k, (1, 1))[1]
-        self.within = np.log(each / total[self.classes])
+_WORD = re.compile(r"\w+")
+_OFFSETS = (-2, -1, 1, 2)
+_EDGE = xxhash.xxh3_64_intdigest("")  # the key of what lies beyond a text
 
-        self.endings: dict[str, int] = {}
 
-    def __missing__(self, word: str) -> int:
-        ending = word[-2:]
-        if ending not in self.endings:
-            self.endings[ending] = len(self) + ending_class(word) - 1 - COMMON
-        return self.endings[ending]
+class WordClasses(NamedTuple):
+    """The keys of common words, ascending, with their classes; occurrences per class."""
 
-    def __reduce__(self):
-        return _restored, (dict(self), self.classes, self.within)
+    common: np.ndarray
+    numbers: np.ndarray
+    sizes: np.ndarray
 
-
-def _restored(numbers: dict[str, int], classes: np.ndarray, within: np.ndarray) -> WordClasses:
-    out = WordClasses([], {})
-    out.update(numbers)
-    out.classes, out.within = classes, within
-    return out
+    def of(self, keys: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """The class of each word."""
+        if not len(self.common):
+            return endings + 1 + COMMON
+        at = np.minimum(np.searchsorted(self.common, keys), len(self.common) - 1)
+        return np.where(self.common[at] == keys, self.numbers[at], endings + 1 + COMMON)
 
 
 class Network:
@@ -122,24 +103,50 @@ class Network:
         self.values -= rate * slope.values / np.sqrt(squares + 1e-8)
 
 
-def _words(text: str | None) -> list[str]:
-    return _WORD.findall(text.lower()) if text else []
+class _Numbers(dict):
+    """Numbers words from 1 in order of appearance."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self) + 1
+        return number
+
+
+class _Block(NamedTuple):
+    """Some texts' words in a row, with two gaps (number 0) around each text."""
+
+    texts: list[int]
+    lengths: np.ndarray
+    row: np.ndarray
+    places: np.ndarray
+    keys: np.ndarray
+    endings: np.ndarray
+
+    def classes(self, words: WordClasses) -> np.ndarray:
+        """The class of each number."""
+        return np.append(0, words.of(self.keys[1:], self.endings[1:]))
 
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of each word with the one before it, and with the one after it."""
+        keys = self.keys[self.row]
+        both = keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + keys[1:]
+        return both[self.places - 1], both[self.places]
 
-def _blocks(texts: Sequence[str | None], words: WordClasses, size: int = 50_000) -> Iterator[tuple]:
-    """Texts in blocks as (numbers, lengths, class row with gaps, places of words, log-probabilities within)."""
+
+def _blocks(texts: Sequence[str | None], size: int = 500_000) -> Iterator[_Block]:
     block, n = [], 0
     for i, text in enumerate(texts):
-        if found := _words(text):
+        if found := _WORD.findall(text.lower()) if text else []:
             block.append((i, found))
             n += len(found)
         if block and (n >= size or i == len(texts) - 1):
-            lengths = np.array([len(t) for _, t in block])
-            number = np.fromiter(map(words.__getitem__, chain.from_iterable(t for _, t in block)), np.int64, n)
+            lengths, seen = np.array([len(t) for _, t in block]), _Numbers()
+            number = np.fromiter(map(seen.__getitem__, chain.from_iterable(t for _, t in block)), np.int64, n)
             places = np.arange(n) + np.repeat(2 * np.arange(1, len(block) + 1), lengths)
             row = np.zeros(n + 2 * len(block) + 2, np.int64)
-            row[places] = words.classes[number]
-            yield [i for i, _ in block], lengths, row, places, words.within[number]
+            row[places] = number
+            keys = np.fromiter(chain([_EDGE], map(xxhash.xxh3_64_intdigest, seen)), np.uint64, len(seen) + 1)
+            endings = [-1, *(zlib.crc32(w[-2:].encode()) % ENDINGS for w in seen)]
+            yield _Block([i for i, _ in block], lengths, row, places, keys, np.array(endings))
             block, n = [], 0
 
 
@@ -147,45 +154,68 @@ def _around(row: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.stack([row[places + o] for o in _OFFSETS], axis=1)
 
 
-def word_classes(texts: DataFrame, vocabulary: int = VOCABULARY) -> WordClasses:
-    """Count the words of all texts and put them into classes."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seen = Counter()
-            for text in batch["text"]:
-                seen.update(_words(text))
-            if seen:
-                yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
-
-    counts = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    top = [tuple(r) for r in counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()]
-    if not top:
-        return WordClasses([], {})
-    n, word = top[-1][1], top[-1][0]
-    rare = counts.where((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > F.lit(word))))
-    ending = F.crc32(F.right("word", F.lit(2))) % ENDINGS + 1 + COMMON
-    rest = rare.groupBy(ending.alias("k")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
-    return WordClasses(top, {r["k"]: (r["words"], r["n"]) for r in rest})
-
-
-def train(texts: DataFrame, words: WordClasses, rounds: int = ROUNDS, mask_every: int = MASK_EVERY) -> Network:
+def _count(chunk: pa.Table) -> pa.Table:
+    """How often a chunk has each word, text edge and pair of neighbours; pairs have ending -2."""
+    words, pairs = [], []
+    for block in _blocks(chunk["text"].to_pylist()):
+        n = np.bincount(block.row, minlength=len(block.keys))
+        n[0] = len(block.texts)
+        words.append(pd.DataFrame({"key": block.keys, "ending": block.endings, "n": n}))
+        before, after = block.pairs()
+        pairs += [before, after[np.cumsum(block.lengths) - 1]]
+    keys, n = np.unique(np.concatenate(pairs or [np.empty(0, np.uint64)]), return_counts=True)
+    found = pd.concat([*words, pd.DataFrame({"key": keys, "ending": -2, "n": n})])
+    found = found.groupby(["key", "ending"], as_index=False)["n"].sum()
+    columns = {
+        "chunk": np.full(len(found), chunk["chunk"][0].as_py() if len(chunk) else 0, np.int32),
+        "key": found["key"].to_numpy(np.uint64).view(np.int64),
+        "ending": found["ending"].to_numpy(np.int32),
+        "n": found["n"].to_numpy(np.int64),
+    }
+    return pa.table(columns)
+
+
+def corpus_counts(texts: DataFrame) -> DataFrame:
+    """Occurrences in all ``texts(chunk, text)`` of what each chunk has: ``chunk, key, ending, total``.
+
+    Pairs that occur once are left out.
+    """
+    counts = texts.groupBy("chunk").applyInArrow(_count, "chunk int, key long, ending int, n long")
+    total = F.sum("n").over(Window.partitionBy("key", "ending")).alias("total")
+    return counts.select("chunk", "key", "ending", total).where("total > 1 or ending >= 0").checkpoint()
+
+
+def word_classes(counts: DataFrame) -> WordClasses:
+    """Give the commonest words classes of their own, and sum up all classes."""
+    words = counts.where("ending >= 0").groupBy("key", "ending").agg(F.first("total").alias("n")).checkpoint()
+    top = words.orderBy(F.desc("n"), "key").limit(COMMON).collect()
+    sizes = np.zeros(CLASSES)
+    for r in words.groupBy("ending").agg(F.sum("n").alias("n")).collect():
+        sizes[1 + COMMON + r["ending"]] = r["n"]
+    for i, r in enumerate(top):
+        sizes[1 + i] = r["n"]
+        sizes[1 + COMMON + r["ending"]] -= r["n"]
+    keys = np.array([r["key"] for r in top], np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return WordClasses(keys[order], order + 1, sizes)
+
+
+def train(texts: DataFrame, words: WordClasses, rounds: int = ROUNDS) -> Network:
     """Train copies of the network where the texts are, and average them, ``rounds`` times.
 
-    Each round takes its share of the texts, so all are used once.
+    Each round takes its share of the texts, so every word is used once.
     """
-    spark, network = texts.sparkSession, Network()
-    shared = spark.sparkContext.broadcast(words)
+    network = Network()
     for turn in range(rounds):
         start = network.values
 
         def fit(batches: Iterator[pd.DataFrame], start=start, turn=turn) -> Iterator[pd.DataFrame]:
             own, squares, seen = Network(start), np.zeros_like(start), 0
             for batch in batches:
-                for *_, row, places, _ in _blocks(list(batch["text"][turn::rounds]), shared.value):
-                    masked = places[::mask_every]
-                    for at in range(0, len(masked), 2048):
-                        part = masked[at : at + 2048]
+                for block in _blocks(list(batch["text"][turn::rounds])):
+                    row = block.classes(words)[block.row]
+                    for at in range(0, len(block.places), 2048):
+                        part = block.places[at : at + 2048]
                         own.train(_around(row, part), row[part], squares)
                         seen += len(part)
             if seen:
@@ -198,6 +228,29 @@ def train(texts: DataFrame, words: WordClasses, rounds: int = ROUNDS, mask_every
     return network
 
 
+def _log_probabilities(block: _Block, network: Network, words: WordClasses, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The log-probability of each word of a block; ``keys`` (ascending) have the corpus ``totals``."""
+
+    def total(wanted: np.ndarray) -> np.ndarray:
+        if not len(keys):
+            return np.ones(len(wanted))
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, totals[at], 1)
+
+    classes, own = block.classes(words), total(block.keys)
+    within = np.log(own / np.maximum(words.sizes[classes], 1))
+    row = classes[block.row]
+    parts = np.array_split(block.places, len(block.places) // 4096 + 1)
+    guess = np.concatenate([network.log_probabilities(_around(row, p), row[p]) for p in parts])
+    guess = PRIOR * np.exp(guess + within[block.row[block.places]])
+    # The word itself is masked, so its own occurrence doesn't count.
+    near = [
+        (total(pair) - 1 + guess) / (own[block.row[block.places + o]] - 1 + PRIOR)
+        for o, pair in zip((-1, 1), block.pairs())
+    ]
+    return np.log((near[0] + near[1]) / 2)
+
+
 def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Learn from all texts, then score each of them.
 
@@ -205,22 +258,33 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     words, higher for likelier texts) and ``per_word`` (its mean).  Null texts
     and texts without words have 0 words, a sum of 0 and a null mean.
     """
-    texts = docs.select(F.col(text_column).alias("text"))
-    words = word_classes(texts)
-    network = train(texts, words).values
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-
-    @F.pandas_udf("n_words long, log_likelihood double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = Network(network)
-        for batch in batches:
-            counts, sums = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-            for numbers, lengths, row, places, within in _blocks(list(batch), shared.value):
-                parts = np.array_split(places, len(places) // 4096 + 1)
-                logs = np.concatenate([own.log_probabilities(_around(row, p), row[p]) for p in parts])
-                counts[numbers] = lengths
-                sums[numbers] = np.add.reduceat(logs + within, np.cumsum(lengths) - lengths)
-            yield pd.DataFrame({"n_words": counts, "log_likelihood": sums})
-
-    scored = docs.select(id_column, score(F.col(text_column)).alias("s")).select(id_column, "s.*")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = max(size // CHUNK_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int"))
+    counts = corpus_counts(chunked.select("chunk", "text"))
+    words = word_classes(counts)
+    network = train(texts.select("text"), words).values
+
+    def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        own, n = Network(network), len(chunk)
+        keys, totals = known["key"].to_numpy().view(np.uint64), known["total"].to_numpy()
+        order = np.argsort(keys)
+        keys, totals = keys[order], totals[order]
+        lengths, sums = np.zeros(n, np.int64), np.zeros(n)
+        for block in _blocks(chunk["text"].to_pylist()):
+            logs = _log_probabilities(block, own, words, keys, totals)
+            lengths[block.texts] = block.lengths
+            sums[block.texts] = np.add.reduceat(logs, np.cumsum(block.lengths) - block.lengths)
+        return pa.table({id_column: chunk["id"], "n_words": lengths, "log_likelihood": sums})
+
+    schema = StructType(
+        [
+            StructField(id_column, docs.schema[id_column].dataType),
+            StructField("n_words", LongType()),
+            StructField("log_likelihood", DoubleType()),
+        ]
+    )
+    known = counts.where("total > 1").select("chunk", "key", "total")
+    scored = chunked.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(score, schema)
     return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
