@@ -22,11 +22,13 @@ def monthly_area_series(incidents: DataFrame) -> DataFrame:
     """Counts per (area, month index) of occurrence.
 
     Rows without a date are left out, and so are occurrences dated after their
-    report, which would otherwise move the forecast into the future.
+    report, which would otherwise move the forecast into the future.  Without a
+    readable report date, the latest one of all incidents is the limit.
     """
-    d = parse_date("date_occ")
+    d, reported = parse_date("date_occ"), parse_date("date_rptd")
+    latest = incidents.agg(F.max(reported)).first()[0]
     return (
-        incidents.where(d <= parse_date("date_rptd"))
+        incidents.where(d <= F.coalesce(reported, F.lit(latest).cast("date"), d))
         .groupBy("area", _month_index(F.year(d), F.month(d)).alias("m"))
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -87,10 +87,11 @@ def weekly_counts_stream(arriving: DataFrame, lateness: str = "30 days") -> Data
     ``lateness``) passes its end; rows arriving for a closed week are
     dropped as too late.  Rows without an occurrence date cannot be placed
     in a week and are skipped, as are occurrences dated after their report:
-    one such slip would move the watermark and close weeks too early.
+    one such slip would move the watermark and close weeks too early.  Without
+    a readable report date, the present is the limit.
     """
     timed = arriving.withColumn("occurred_at", parse_timestamp("date_occ")).where(
-        F.col("occurred_at") <= parse_timestamp("date_rptd")
+        F.col("occurred_at") <= F.coalesce(parse_timestamp("date_rptd"), F.current_timestamp())
     )
     return (
         timed.withWatermark("occurred_at", lateness)

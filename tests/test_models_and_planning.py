@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter import jobs
 from blotter.plans import duckdb_sql as sql, models
-from blotter.plans.planning import station_site_selection
+from blotter.plans.planning import monthly_area_series, station_site_selection
 from blotter.sources.schemas import RAW_INCIDENT_SCHEMA, STATION_SCHEMA
 from tests.oracle import duck_rows
 
@@ -107,7 +107,8 @@ def test_forecast_matches_seasonal_naive_with_trend(spark, sf001):
     _, rows = duck_rows(
         sf001,
         f"SELECT area, year({sql.strict_date('date_occ')}) * 12 + month({sql.strict_date('date_occ')}) - 1 AS m, "
-        f"count(*) FROM {sql.INCIDENTS} WHERE {sql.strict_date('date_occ')} <= {sql.strict_date('date_rptd')} GROUP BY 1, 2",
+        f"count(*) FROM {sql.INCIDENTS} WHERE {sql.strict_date('date_occ')} <= coalesce({sql.strict_date('date_rptd')}, "
+        f"(SELECT max({sql.strict_date('date_rptd')}) FROM {sql.INCIDENTS})) GROUP BY 1, 2",
     )
     series = pd.DataFrame(rows, columns=["area", "m", "n"])
     last = series.m.max() - 1
@@ -122,6 +123,15 @@ def test_forecast_matches_seasonal_naive_with_trend(spark, sf001):
             assert abs(got[(area, m)] - expected) <= 0.05 + 1e-9, (area, m)
 
 
+def test_series_keeps_incidents_without_a_readable_report_date(spark):
+    midnight = " 12:00:00 AM"
+    dates = [("03/01/2010", "03/29/2010"), ("03/02/2010", "3/29/2010"), ("03/03/2010", None)]
+    dates += [("04/02/2010", "04/01/2010"), ("05/01/2030", None), ("5/1/2010", "05/02/2010")]
+    rows = [(1, occ + midnight, rptd and rptd + midnight) for occ, rptd in dates]
+    got = monthly_area_series(spark.createDataFrame(rows, "area int, date_occ string, date_rptd string")).collect()
+    assert [tuple(r) for r in got] == [(1, 2010 * 12 + 2, 3)]
+
+
 def _haversine(lat1, lon1, lat2, lon2):
     p1, p2, l1, l2 = map(np.radians, (lat1, lat2, lon1, lon2))
     h = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin((l2 - l1) / 2) ** 2
