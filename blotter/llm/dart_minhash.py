@@ -8,8 +8,8 @@ earliest dart.  Two texts agree in a coordinate with a probability equal to
 their weighted Jaccard similarity.  Long texts need only the first ranks, so a
 signature costs little more than one hash per word.
 
-Texts that share a whole band of coordinates are candidates; their signatures
-then decide.
+Texts that share a whole band of coordinates and have similar signatures are
+candidates; their runs of words then decide.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ SIMILARITY = 0.8
 COORDINATES = 256
 BANDS, BAND_SIZE = 24, 5
 
+# Candidates may be estimated this much below the limit (four standard errors).
+MARGIN = 0.1
+
 _WORD = re.compile(r"\w+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -123,6 +126,21 @@ def agreement(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(((a == b).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
 
 
+def runs_of_words(texts: pd.Series) -> pd.Series:
+    """The sorted strips of each text, packed."""
+    return texts.map(lambda t: np.sort(strips([_WORD.findall(t.lower())])[0]).tobytes())
+
+
+def exact_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Weighted Jaccard similarity of pairs of packed strips."""
+    out = []
+    for a, b in zip(left, right):
+        both = np.sort(np.frombuffer(a + b, np.uint64), kind="stable")
+        shared = int((both[1:] == both[:-1]).sum())
+        out.append(shared / (len(both) - shared))
+    return pd.Series(out, dtype=float)
+
+
 def near_duplicates(
     docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -133,10 +151,8 @@ def near_duplicates(
     and one without words is a group of its own.  Ids must be unique.
 
     Copies are first reduced to one text.  In every bucket of a band, each
-    text is compared with two texts drawn by hash instead of all others, so
-    work grows with the texts, not their pairs; texts meet in many bands, with
-    other texts drawn in each.  The similarity is estimated from 256
-    coordinates, with a standard error of 0.025 at 0.8.
+    text is compared with two texts drawn by hash.  Signatures only choose
+    candidates: the exact similarity decides each link.
     """
     # The signature work runs once; what follows reads its small result.
     @F.pandas_udf("digest binary, signature binary, bands array<long>")
@@ -144,14 +160,25 @@ def near_duplicates(
         for batch in batches:
             yield sketch(list(batch))
 
-    rows = docs.select(F.col(id_column).alias("id"), sketched(F.col(text_column)).alias("s"))
-    rows = rows.select("id", "s.*").checkpoint()
+    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = source.select("id", sketched("text").alias("s")).select("id", "s.*").checkpoint()
     texts = (
         rows.where("digest is not null")
         .groupBy("digest")
         .agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
         .checkpoint()
     )
+    least, kind = similarity - MARGIN, docs.schema[id_column].dataType.simpleString()
+
+    def runs_of(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        runs = F.pandas_udf(runs_of_words, "binary")("text")
+        return source.join(wanted, "id", "left_semi").select("id", runs.alias("runs")).checkpoint()
+
+    def linked(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+        both = pairs.select("a", "b").join(runs.toDF("a", "left"), "a").join(runs.toDF("b", "right"), "b")
+        exact = F.pandas_udf(exact_similarity, "double")("left", "right")
+        return both.where(exact >= similarity).select("a", "b").checkpoint()
 
     members = texts.select("id", F.explode("bands").alias("band"))
     drawn = F.struct(F.xxhash64("id", "band"), F.col("id"))
@@ -159,15 +186,17 @@ def near_duplicates(
         F.min(drawn)["id"].alias("one"), F.max(drawn)["id"].alias("other"), F.count("*").alias("n")
     )
     met = members.join(buckets.where("n > 1"), "band")
-    pairs = met.select("id", F.explode(F.array("one", "other")).alias("with")).where("id <> with")
-    pairs = pairs.select(F.least("id", "with").alias("a"), F.greatest("id", "with").alias("b")).distinct()
+    pairs = met.select("id", F.explode(F.array("one", "other")).alias("with")).where("id <> with").distinct()
     own = texts.select("id", "signature")
-    compared = pairs.join(own.toDF("a", "left"), "a").join(own.toDF("b", "right"), "b")
-    alike = F.pandas_udf(agreement, "double")("left", "right")
-    links = compared.where(alike >= similarity).select("a", "b")
-
-    roots = connected_components(links)
-    classes = texts.select("digest", "id").join(roots.toDF("id", "root"), "id", "left")
+    compared = pairs.join(own.toDF("id", "left"), "id").join(own.toDF("with", "right"), "with")
+    alike = F.pandas_udf(agreement, "double")("left", "right").alias("alike")
+    compared = compared.select("id", "with", alike).where(F.col("alike") >= least).checkpoint()
+    first = compared
+    first = first.select(F.least("id", "with").alias("a"), F.greatest("id", "with").alias("b")).distinct().checkpoint()
+    links = linked(first, runs_of(first))
+    roots = connected_components(links).toDF("id", "root").checkpoint()
+
+    classes = texts.select("digest", "id").join(roots, "id", "left")
     classes = classes.select("digest", F.coalesce("root", "id").alias("class_id"))
     return rows.select("id", "digest").join(classes, "digest", "left").select(
         F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id")
