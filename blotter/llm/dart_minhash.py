@@ -21,7 +21,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
@@ -36,6 +36,9 @@ BANDS, BAND_SIZE = 24, 5
 # Candidates may be estimated this much below the limit (four standard errors).
 MARGIN = 0.1
 
+# Texts of a bucket are compared in blocks of about this many.
+BLOCK = 256
+
 _WORD = re.compile(r"\w+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -141,6 +144,19 @@ def exact_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
+def _close_pairs(block: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Pairs of different groups in two parts of a bucket with an estimate of at least ``least``."""
+    ids, roots, part = (block[c].to_numpy() for c in ("id", "root", "part"))
+    signature = np.frombuffer(b"".join(block["signature"]), np.uint8).reshape(len(block), -1)
+    one, other = np.flatnonzero(part == block["low"].iloc[0]), np.flatnonzero(part == block["high"].iloc[0])
+    found = []
+    for i in one:
+        rest = other[(roots[other] != roots[i]) & ((part[other] != part[i]) | (other > i))]
+        alike = ((signature[rest] == signature[i]).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
+        found += [(min(ids[i], ids[j]), max(ids[i], ids[j]), x) for j, x in zip(rest, alike) if x >= least]
+    return pd.DataFrame(found, columns=["a", "b", "alike"])
+
+
 def near_duplicates(
     docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -151,8 +167,12 @@ def near_duplicates(
     and one without words is a group of its own.  Ids must be unique.
 
     Copies are first reduced to one text.  In every bucket of a band, each
-    text is compared with two texts drawn by hash.  Signatures only choose
-    candidates: the exact similarity decides each link.
+    text then meets two texts drawn by hash; its likeliest partner is checked,
+    and so are all pairs of drawn texts that met.  This joins most of a large
+    group with few comparisons.  After
+    that, all pairs of a bucket that are not yet in one group are compared.
+    Signatures only choose candidates: the exact similarity decides each link.
+    Two texts at 0.8 share no band with a probability of 0.00007.
     """
     # The signature work runs once; what follows reads its small result.
     @F.pandas_udf("digest binary, signature binary, bands array<long>")
@@ -191,11 +211,46 @@ def near_duplicates(
     compared = pairs.join(own.toDF("id", "left"), "id").join(own.toDF("with", "right"), "with")
     alike = F.pandas_udf(agreement, "double")("left", "right").alias("alike")
     compared = compared.select("id", "with", alike).where(F.col("alike") >= least).checkpoint()
-    first = compared
+    likeliest = F.max_by("with", F.struct("alike", F.xxhash64("id", "with"))).alias("with")
+    between = compared.join(compared.select(F.col("with").alias("id")).distinct(), "id", "left_semi")
+    first = compared.groupBy("id").agg(likeliest).union(between.select("id", "with"))
     first = first.select(F.least("id", "with").alias("a"), F.greatest("id", "with").alias("b")).distinct().checkpoint()
     links = linked(first, runs_of(first))
     roots = connected_components(links).toDF("id", "root").checkpoint()
 
+    # What shares a bucket but no group yet, in blocks, so no task compares a whole bucket.
+    # A bucket's largest group meets only the others, so a few strangers in it cost little.
+    placed = texts.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    places = placed.select("id", "root", F.explode("bands").alias("band"))
+    groups = places.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
+    mixed = groups.agg(
+        F.count("*").alias("groups"),
+        F.max_by("root", F.struct("n", "root")).alias("main"),
+        F.ceil(F.max("n") / BLOCK).cast("int").alias("mains"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).cast("int").alias("others"),
+    ).where("groups > 1")
+    split, in_main = places.join(mixed, "band"), F.col("root") == F.col("main")
+    hashed = F.xxhash64("id", F.lit("part"))
+    part = F.when(in_main, F.col("others") + F.pmod(hashed, "mains")).otherwise(F.pmod(hashed, "others"))
+    meets = F.col("others") + F.when(in_main, 0).otherwise(F.col("mains")) - 1
+    split = split.select("id", "root", "band", part.cast("int").alias("part"), F.explode(F.sequence(F.lit(0), meets)).alias("with"))
+    split = split.join(own, "id").withColumns({"low": F.least("part", "with"), "high": F.greatest("part", "with")})
+    close = split.groupBy("band", "low", "high").applyInPandas(
+        lambda block: _close_pairs(block, least), f"a {kind}, b {kind}, alike double"
+    )
+    waiting = close.groupBy("a", "b").agg(F.first("alike").alias("alike")).join(first, ["a", "b"], "left_anti").checkpoint()
+    runs, most = None, 1
+    while not waiting.isEmpty():
+        runs = runs or runs_of(waiting)
+        rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("alike"), "b"))
+        ranked = waiting.withColumn("rank", rank).checkpoint()
+        links = links.union(linked(ranked.where(F.col("rank") <= most), runs))
+        roots = connected_components(links).toDF("id", "root").checkpoint()
+        rest = ranked.where(F.col("rank") > most).drop("rank")
+        rest = rest.join(roots.toDF("a", "x"), "a", "left").join(roots.toDF("b", "y"), "b", "left")
+        waiting = rest.where("coalesce(x, a) <> coalesce(y, b)").select("a", "b", "alike").checkpoint()
+        most *= 4
+
     classes = texts.select("digest", "id").join(roots, "id", "left")
     classes = classes.select("digest", F.coalesce("root", "id").alias("class_id"))
     return rows.select("id", "digest").join(classes, "digest", "left").select(
