@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, dart_minhash, language, norm_search, pseudo_likelihood, repeats, resharding, secret_spans, templates, token_files
+from blotter.llm import (
+    byte_bpe,
+    dart_minhash,
+    language,
+    norm_search,
+    pseudo_likelihood,
+    repeats,
+    resharding,
+    secret_spans,
+    simhash,
+    templates,
+    token_files,
+    whitening,
+)
 from blotter.operators.joins import lookup
 from blotter.sources.workspace import run_folder
 
@@ -102,3 +115,17 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with the 50-byte passages removed that an earlier document has."""
     cleaned = repeats.without_repeats(table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their 32 strongest directions, each scaled to variance 1.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    found = whitening.whiten(table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their SimHash fingerprint and the group of close fingerprints."""
+    return simhash.fingerprint_components(table(spark, folder, "documents"))
