@@ -15,6 +15,7 @@ from blotter.plans import (
     demographics,
     hotspots,
     incidents,
+    linkage,
     models,
     offences,
     planning,
@@ -24,9 +25,11 @@ from blotter.plans import (
 )
 from blotter.streaming import io as stream_io
 from blotter.streaming import jobs as streams
-from blotter.sources.schemas import CURRENT, HISTORY
+from blotter.sources.files import files_stamp
+from blotter.sources.schemas import CURRENT, GEOCODES, HISTORY
 from blotter.sources.tables import IncidentTables, table_path
-from blotter.sources.workspace import job_folder, run_folder
+from blotter.sources.versioned import VersionedTable
+from blotter.sources.workspace import job_folder
 
 
 def _tables(spark: SparkSession, folder: str) -> IncidentTables:
@@ -47,9 +50,21 @@ def load_typed_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.load_typed_incidents(t.history, t.current)
 
 
+def _enriched_inputs(spark: SparkSession, folder: str) -> str:
+    return files_stamp(spark, *(table_path(folder, name) for name in (HISTORY, CURRENT, GEOCODES)))
+
+
 def enrich_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    """Build, write and return the enriched incident table."""
-    return incidents.write_enriched(_enriched(spark, folder), job_folder(spark, "enriched", folder))
+    """Build, write and return the enriched incident table, replacing an earlier one."""
+    path = job_folder(spark, "enriched", folder)
+    return incidents.store_enriched(_enriched(spark, folder), path, _enriched_inputs(spark, folder))
+
+
+def _stored_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched table as stored, built anew only when its input files have changed."""
+    path = job_folder(spark, "enriched", folder)
+    stored = incidents.stored_enriched(spark, path, _enriched_inputs(spark, folder))
+    return stored if stored is not None else enrich_incidents(spark, folder)
 
 
 def enrich_incidents_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,12 +90,12 @@ def incident_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_months_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Three busiest occurrence months per year on the enriched table, ties kept."""
-    return calendar.top_months_per_year(_enriched(spark, folder))
+    return calendar.top_months_per_year(_stored_enriched(spark, folder))
 
 
 def top_months_per_year_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest-months question answered through Spark SQL over a temporary view."""
-    return calendar.top_months_per_year_sql(spark, _enriched(spark, folder))
+    return calendar.top_months_per_year_sql(spark, _stored_enriched(spark, folder))
 
 
 def monthly_counts_by_area(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +113,11 @@ def daily_counts_rolling_7d(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.daily_counts_rolling_7d(_tables(spark, folder).incidents())
 
 
+def weekly_spikes_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which an area had far more incidents than in the eight before."""
+    return calendar.weekly_spikes_by_area(_tables(spark, folder).incidents())
+
+
 def year_over_year_change_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly counts per area with the previous year's count and the change."""
     return calendar.year_over_year_change_by_area(_tables(spark, folder).incidents())
@@ -138,7 +158,7 @@ def firearm_share_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def street_day_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Street incidents per part of the day on the enriched table."""
-    return segments.day_segment_counts(_enriched(spark, folder))
+    return segments.day_segment_counts(_stored_enriched(spark, folder))
 
 
 def street_day_segments_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,6 +220,11 @@ def descent_by_zip(spark: SparkSession, folder: str) -> DataFrame:
     return demographics.descent_by_zip(t.incidents(), t.geocodes)
 
 
+def zip_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per ZIP code, computed from the enriched table after storing it anew."""
+    return demographics.zip_profiles(enrich_incidents(spark, folder), _tables(spark, folder).income)
+
+
 def incidents_by_income_quintile(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per ZIP averaged within ZIP income quintiles."""
     t = _tables(spark, folder)
@@ -281,6 +306,12 @@ def nearest_station_distance_by_precinct(spark: SparkSession, folder: str) -> Da
     return stations.nearest_station_distance(t.history, t.stations, "precinct")
 
 
+def station_closure_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, how much farther its firearm incidents would be from the next one."""
+    t = _tables(spark, folder)
+    return stations.station_closure_impact(t.history, t.stations)
+
+
 def incident_station_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every located firearm incident paired with every station."""
     t = _tables(spark, folder)
@@ -377,6 +408,11 @@ def nearest_geocode_zip(spark: SparkSession, folder: str) -> DataFrame:
     return hotspots.nearest_geocode_zip(t.incidents(), t.geocodes)
 
 
+def recover_coordinates_by_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlocated incidents with the commonest coordinates of their address."""
+    return hotspots.recover_coordinates_by_address(_tables(spark, folder).incidents())
+
+
 def kmeans_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """k-means hotspot centres of located incidents."""
     return hotspots.kmeans_hotspots(_tables(spark, folder).incidents())
@@ -421,6 +457,19 @@ def report_number_checks(spark: SparkSession, folder: str) -> DataFrame:
     return offences.report_number_checks({HISTORY: t.history, CURRENT: t.current})
 
 
+# --- linked reports ----------------------------------------------------------
+
+
+def linked_incident_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Chains of the same offence, each report close in space and time to another."""
+    return linkage.linked_incident_series(_tables(spark, folder).incidents())
+
+
+def similar_solved_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """For each open report, the solved one of the same offence that resembles it most."""
+    return linkage.similar_solved_reports(_tables(spark, folder).incidents())
+
+
 # --- report versions --------------------------------------------------------
 
 
@@ -432,7 +481,7 @@ def duplicate_report_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def latest_report_versions(spark: SparkSession, folder: str) -> DataFrame:
     """One current version per report number, written out and returned."""
     written = versions.write_latest_versions(
-        _tables(spark, folder).incidents(with_source=True), run_folder(spark, "latest_versions")
+        _tables(spark, folder).incidents(with_source=True), job_folder(spark, "latest_versions", folder)
     )
     return written.select("dr_no", "source", "versions", "date_rptd", "status")
 
@@ -440,8 +489,10 @@ def latest_report_versions(spark: SparkSession, folder: str) -> DataFrame:
 def merge_current_into_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched history table upserted with the enriched current extract, in place."""
     t = _tables(spark, folder)
-    target = run_folder(spark, "merged_enriched")
-    merged = versions.build_and_merge(t.history, t.current, t.geocodes, target)
+    table = VersionedTable(spark, job_folder(spark, "merged_enriched", folder), "dr_no")
+    base = files_stamp(spark, table_path(folder, HISTORY), table_path(folder, GEOCODES))
+    batch = files_stamp(spark, table_path(folder, CURRENT))
+    merged = versions.merge_extract(table, t.history, t.current, t.geocodes, base, batch)
     return merged.select(*versions.SLIM_ENRICHED)
 
 
@@ -454,22 +505,35 @@ def export_enriched_by_year(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming over the current extract --------------------------------------
 
 
+def _is_one_file(spark: SparkSession, folder: str) -> bool:
+    return any(f.endswith(f"/{CURRENT}.parquet") for f in _tables(spark, folder).current.inputFiles())
+
+
 def _arriving(spark: SparkSession, folder: str) -> DataFrame:
     """The current extract as a stream, from one file or from a folder of part files."""
-    path = table_path(folder, CURRENT)
-    files = _tables(spark, folder).current.inputFiles()
-    if any(f.endswith(f"/{CURRENT}.parquet") for f in files):
+    if _is_one_file(spark, folder):
         return stream_io.read_arriving(spark, folder, f"{CURRENT}.parquet")
-    return stream_io.read_arriving(spark, path)
+    return stream_io.read_arriving(spark, table_path(folder, CURRENT))
 
 
-def _append(spark: SparkSession, folder: str, stream: DataFrame, job: str) -> DataFrame:
+def _stream_folder(spark: SparkSession, folder: str, job: str) -> str:
+    """Where a stream keeps its progress and results.
+
+    A stream over part files goes on there in every run.  An extract in a single
+    file grows by being replaced, which a stream can't see, so every state of
+    the file has a folder of its own.
+    """
     base = job_folder(spark, job, folder)
+    return f"{base}/{files_stamp(spark, table_path(folder, CURRENT))}" if _is_one_file(spark, folder) else base
+
+
+def _append(spark: SparkSession, folder: str, stream: DataFrame, job: str) -> DataFrame:
+    base = _stream_folder(spark, folder, job)
     return stream_io.append_to_table(stream, f"{base}/sink", f"{base}/checkpoint")
 
 
 def _running(spark: SparkSession, folder: str, aggregated: DataFrame, job: str, keys: list[str]) -> DataFrame:
-    base = job_folder(spark, job, folder)
+    base = _stream_folder(spark, folder, job)
     stream_io.update_result_table(aggregated, f"{base}/results", f"{base}/checkpoint")
     return stream_io.read_result_table(spark, f"{base}/results", keys)
 

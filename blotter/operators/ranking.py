@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup
+# Copies of a row made from one array.
+COPIES = 1000
 
 
 def top_n_per_group(
@@ -62,22 +63,29 @@ def top_n_with_ties(
     return kept.join(F.broadcast(ranks), value)
 
 
-def first_per_key(
-    df: DataFrame, keys: Sequence[str], order: str, max_broadcast_rows: int | None = None
-) -> DataFrame:
+def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column.
+
+    Copies come from two short arrays, so no row ever holds one as long as
+    ``times``.
+    """
+    left = F.col(times) - F.col("_block") * COPIES
+    blocks = df.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(times) - 1) / COPIES))))
+    copies = F.array_repeat(F.lit(0), F.least(left, F.lit(COPIES)).cast("int"))
+    return blocks.withColumn("_copy", F.explode(copies)).drop(times, "_block", "_copy")
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Rows holding the lowest ``order`` value of their key, ties all kept.
 
     NULL counts as lower than any value, so a key with a NULL keeps only its
-    NULL rows.  The lowest value per key comes from an aggregation (partial
-    on each task, so a hot key costs nothing extra) and is joined back.
+    NULL rows.  Equal rows are counted first and repeated at the end, and map
+    tasks pass on only what may be a key's lowest, so a hot key costs little.
     """
-    o = F.col(order)
-    lowest = df.groupBy(*keys).agg(
-        F.when(F.bool_or(o.isNull()), F.lit(None)).otherwise(F.min(o)).alias("_lowest")
-    )
-    kwargs = {} if max_broadcast_rows is None else {"max_broadcast_rows": max_broadcast_rows}
-    joined = lookup(df, lowest, list(keys), "inner", **kwargs)
-    return joined.where(o.eqNullSafe(F.col("_lowest"))).drop("_lowest")
+    lowest_first = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_times"))
+    lowest = counted.withColumn("_rank", F.rank().over(lowest_first)).where(F.col("_rank") == 1)
+    return repeat_rows(lowest.drop("_rank"), "_times")
 
 
 def extremes(

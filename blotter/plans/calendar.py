@@ -122,6 +122,38 @@ def daily_counts_rolling_7d(incidents: DataFrame) -> DataFrame:
     return daily.withColumn("avg_7d", F.sum("daily_count").over(week) / F.lit(7.0))
 
 
+def weekly_spikes_by_area(incidents: DataFrame, weeks: int = 8, deviations: int = 3) -> DataFrame:
+    """Weeks (from Monday) in which an area had far more incidents than in the ``weeks`` before.
+
+    Far more is over ``deviations`` sample standard deviations above the mean.
+    Weeks without rows count as 0, and a week with fewer than ``weeks`` earlier
+    ones since the area's first is not compared.  The frame is a range of week
+    numbers over one row per area and week, so empty weeks need no row of their
+    own, and the comparison is made in whole numbers, where it is exact.
+    """
+    days = _occurred(incidents).where(F.col("occurred_on").isNotNull())
+    week = F.floor((F.unix_date("occurred_on") + 3) / 7).cast("long")  # 1970-01-01 was a Thursday
+    counts = days.groupBy("area", week.alias("week")).agg(F.count("*").alias("incident_count"))
+    own = Window.partitionBy("area").orderBy("week")
+    before, n = own.rangeBetween(-weeks, -1), F.col("incident_count").cast("decimal(18,0)")
+    framed = counts.select(
+        "*",
+        n.alias("n"),
+        F.min("week").over(own).alias("first_week"),
+        F.coalesce(F.sum(n).over(before), F.lit(0)).cast("decimal(18,0)").alias("total"),
+        F.coalesce(F.sum(n * n).over(before), F.lit(0)).cast("decimal(36,0)").alias("squares"),
+    )
+    above, total = F.col("n") * weeks - F.col("total"), F.col("total")
+    # n - mean > d * deviation, squared and multiplied by weeks² * (weeks - 1)
+    far = above * above * (weeks - 1) > (F.col("squares") * weeks - total * total) * (deviations**2 * weeks)
+    return framed.where((F.col("week") - F.col("first_week") >= weeks) & (above > 0) & far).select(
+        "area",
+        F.date_from_unix_date((F.col("week") * 7 - 3).cast("int")).alias("week_start"),
+        "incident_count",
+        (total.cast("double") / weeks).alias("baseline_mean"),
+    )
+
+
 def year_over_year_change_by_area(incidents: DataFrame) -> DataFrame:
     """Yearly counts per area with the previous calendar year's count and the change.
 
@@ -312,3 +344,14 @@ SELECT area, CAST(year({_OCC}) AS INTEGER) AS year, count(*) AS incidents,
        count(*) FILTER (WHERE {sql.firearm('weapon_used_cd')}) / count(*) AS firearm_share
 FROM {sql.INCIDENTS} GROUP BY ALL
 """
+
+WEEKLY_SPIKES_BY_AREA_SQL = f"""
+WITH w AS (SELECT area, CAST(date_trunc('week', {sql.strict_date('date_occ')}) AS DATE) AS week_start, count(*) AS n
+           FROM {sql.INCIDENTS} WHERE {sql.strict_date('date_occ')} IS NOT NULL GROUP BY ALL),
+span AS (SELECT area, unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+         FROM w GROUP BY area),
+filled AS (SELECT area, week_start, coalesce(n, 0) AS n FROM span LEFT JOIN w USING (area, week_start)),
+framed AS (SELECT *, count(*) OVER f AS weeks, avg(n) OVER f AS mean, stddev_samp(n) OVER f AS deviation
+           FROM filled WINDOW f AS (PARTITION BY area ORDER BY week_start ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
+SELECT area, week_start, n AS incident_count, mean AS baseline_mean FROM framed WHERE weeks = 8 AND n - mean > 3 * deviation
+"""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from blotter.functions.codes import digits_to_int
 from blotter.functions.dates import parse_date
-from blotter.functions.labels import age_band, descent_group, has_victim
+from blotter.functions.labels import age_band, day_segment, descent_group, has_victim
 from blotter.operators.joins import lookup
 from blotter.operators.ranking import extremes, fill_missing, first_per_key
 from blotter.plans import duckdb_sql as sql
+from blotter.sources.workspace import shared_root
 
 # Column names and descent codes of the per-area descent pivot.
 PIVOT_GROUPS = {
@@ -111,6 +112,38 @@ def descent_by_zip(incidents: DataFrame, geocodes: DataFrame) -> DataFrame:
     )
 
 
+def zip_profiles(enriched: DataFrame, income: DataFrame) -> DataFrame:
+    """Per ZIP code: incidents, commonest offence, busiest part of the day and range of incomes.
+
+    The enriched table is read once, into counts per ZIP, offence and part of
+    the day; everything else comes from these.  Ties go to the lowest offence
+    code and the alphabetically first part of the day.
+    """
+    shared_root(enriched.sparkSession)
+    counts = (
+        enriched.where(F.col("zipcode").isNotNull())
+        .groupBy(F.col("zipcode").alias("zip"), "crm_cd", day_segment("time_occ").alias("segment"))
+        .agg(F.count("*").alias("n"))
+        .checkpoint()
+    )
+
+    def commonest(column: str, name: str) -> DataFrame:
+        sums = counts.where(F.col(column).isNotNull()).groupBy("zip", column).agg(F.sum("n").alias("n"))
+        return sums.groupBy("zip").agg(F.min(F.struct((-F.col("n")).alias("cost"), column))[column].alias(name))
+
+    amount = digits_to_int("median_income")
+    incomes = income.groupBy(F.col("zip_code").alias("zip")).agg(
+        F.min(amount).alias("income_low"), F.max(amount).alias("income_high")
+    )
+    return (
+        counts.groupBy("zip")
+        .agg(F.sum("n").alias("incident_count"))
+        .join(commonest("crm_cd", "top_offence"), "zip", "left")
+        .join(commonest("segment", "busiest_segment"), "zip", "left")
+        .join(incomes, "zip", "left")
+    )
+
+
 def zip_incomes(income: DataFrame) -> DataFrame:
     """One income per ZIP: the highest of its rows; ZIPs with no income left out."""
     return (
@@ -272,3 +305,18 @@ VICTIM_AGE_BANDS_BY_SEX_SQL = f"""
 SELECT vict_sex, CAST(least(floor(vict_age / 10) * 10, 90) AS INTEGER) AS age_band, count(*) AS incident_count
 FROM {sql.INCIDENTS} WHERE vict_age > 0 GROUP BY ALL
 """
+
+ZIP_PROFILES_SQL = f"""
+WITH e AS (SELECT g.zipcode AS zip, i.crm_cd, CASE WHEN time_occ >= 500 AND time_occ < 1200 THEN 'Morning'
+             WHEN time_occ >= 1200 AND time_occ < 1700 THEN 'Afternoon' WHEN time_occ >= 1700 AND time_occ < 2100 THEN 'Evening'
+             WHEN time_occ IS NOT NULL THEN 'Night' END AS segment
+           FROM {sql.INCIDENTS} i JOIN geocodes g ON i.lat = g.lat AND i.lon = g.lon WHERE g.zipcode IS NOT NULL),
+o AS (SELECT zip, crm_cd FROM e GROUP BY zip, crm_cd QUALIFY row_number() OVER (PARTITION BY zip ORDER BY count(*) DESC, crm_cd) = 1),
+s AS (SELECT zip, segment FROM e WHERE segment IS NOT NULL GROUP BY zip, segment
+      QUALIFY row_number() OVER (PARTITION BY zip ORDER BY count(*) DESC, segment) = 1),
+m AS (SELECT zip_code AS zip, min({sql.digits_int('median_income')}) AS low, max({sql.digits_int('median_income')}) AS high
+      FROM zip_income GROUP BY 1)
+SELECT zip, count(*) AS incident_count, any_value(o.crm_cd) AS top_offence, any_value(segment) AS busiest_segment,
+       any_value(low) AS income_low, any_value(high) AS income_high
+FROM (SELECT zip FROM e) LEFT JOIN o USING (zip) LEFT JOIN s USING (zip) LEFT JOIN m USING (zip) GROUP BY zip
+"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import WHOLE_NUMBER, code_to_int
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 
 ENRICHED_COLUMNS = (*INCIDENT_COLUMNS, "zipcode")
 
+# What a stored enriched table was made from is noted beside it.
+_NOTE, _NOTE_SUFFIX = "made_from string", "_made_from"
+
 
 def type_incidents(raw: DataFrame, dates: str = "date") -> DataFrame:
     """Convert raw extract columns to their types in one projection.
@@ -75,6 +79,32 @@ def write_enriched(enriched: DataFrame, path: str) -> DataFrame:
     return written
 
 
+def stored_enriched(spark: SparkSession, path: str, made_from: str) -> DataFrame | None:
+    """The enriched table at ``path`` if it is complete and was made from these files."""
+    try:
+        notes = spark.read.schema(_NOTE).parquet(f"{path}{_NOTE_SUFFIX}").collect()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        notes = []
+    return spark.read.parquet(path) if notes == [(made_from,)] else None
+
+
+def store_enriched(enriched: DataFrame, path: str, made_from: str) -> DataFrame:
+    """Write the enriched table with a note of what it was made from.
+
+    The note is emptied first and written last, so a table that a stopped job
+    left behind is not taken for a complete one.
+    """
+    def note(text: str) -> None:
+        write_parquet(enriched.sparkSession.createDataFrame([(text,)], _NOTE).coalesce(1), f"{path}{_NOTE_SUFFIX}")
+
+    note("")
+    written = write_enriched(enriched, path)
+    note(made_from)
+    return written
+
+
 def write_enriched_csv(enriched: DataFrame, path: str) -> DataFrame:
     """Write the enriched table as headed CSV at ``path`` and read it back typed.
 

@@ -21,6 +21,7 @@ from blotter.operators.nearest import (
     pair_with_sites,
     with_site_distances,
 )
+from blotter.operators.ranking import fill_missing
 from blotter.plans import duckdb_sql as sql
 from blotter.plans.calendar import ARREST_STATUSES
 
@@ -115,6 +116,25 @@ def nearest_station_distance(
     raise ValueError("by must be 'year' or 'precinct'")
 
 
+def station_closure_impact(history: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station, the firearm rows it is nearest to and how much farther the next station is.
+
+    Equally near stations each serve a row, which then has no extra way.  The
+    mean is NULL for a station that serves no row or is the only one.  Every row
+    measures all stations once, where it is read, and keeps the two least
+    distances.
+    """
+    measured = with_site_distances(firearm_located(history).select("lat", "lon"), stations, "y", "x", ("fid",))
+    ordered = measured.withColumn("_ordered", F.array_sort(F.transform("_sites", lambda s: s["distance_km"])))
+    nearest = F.filter("_sites", lambda s: s["distance_km"] == F.get("_ordered", F.lit(0)))
+    extra = F.get("_ordered", F.lit(1)) - F.get("_ordered", F.lit(0))
+    served = ordered.select(F.inline(nearest), extra.alias("extra")).groupBy("fid").agg(
+        F.count("*").alias("served_rows"), F.avg("extra").alias("avg_extra_km")
+    )
+    found = fill_missing(stations, served, ["fid"], "served_rows", {"served_rows": 0})
+    return found.select("x", "y", "prec", "division", "served_rows", "avg_extra_km")
+
+
 def incident_station_pairs(history: DataFrame, stations: DataFrame) -> DataFrame:
     """Every located firearm row paired with every station and the distance."""
     rows = firearm_located(history).select("dr_no", "lat", "lon")
@@ -328,3 +348,13 @@ SELECT CAST(year(f.rptd) AS INTEGER) AS year, count(*) AS incident_count,
 FROM f LEFT JOIN near ON near.rid = f.rid LEFT JOIN own ON own.rid = f.rid
 GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
+
+STATION_CLOSURE_IMPACT_SQL = f"""
+WITH i AS (SELECT row_number() OVER () AS row_id, lat, lon FROM incident_history
+           WHERE {sql.located()} AND {sql.firearm('weapon_used_cd')}),
+d AS (SELECT i.row_id, s.fid, {sql.haversine('i.lat', 'i.lon', 's.y', 's.x')} AS km FROM i, police_stations s),
+other AS (SELECT a.row_id, a.fid, any_value(a.km) AS km, min(b.km) AS next_km
+          FROM d a LEFT JOIN d b ON a.row_id = b.row_id AND a.fid <> b.fid GROUP BY ALL),
+served AS (SELECT fid, count(*) AS n, avg(next_km - km) AS extra FROM other WHERE next_km IS NULL OR km <= next_km GROUP BY fid)
+SELECT x, y, prec, division, coalesce(n, 0) AS served_rows, extra AS avg_extra_km FROM police_stations LEFT JOIN served USING (fid)
+"""

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.plans import duckdb_sql as sql
-from blotter.plans.incidents import enrich, write_enriched
+from blotter.plans.incidents import enrich
 from blotter.sources.files import write_parquet
 from blotter.sources.schemas import CURRENT, HISTORY, INCIDENT_COLUMNS
-from blotter.sources.workspace import shared_root
+from blotter.sources.versioned import VersionedTable, key_bounds
 
 # Columns kept by the enriched-table maintenance jobs.
 SLIM_ENRICHED = (
@@ -77,47 +77,18 @@ def write_latest_versions(incidents: DataFrame, path: str) -> DataFrame:
     return incidents.sparkSession.read.parquet(path)
 
 
-def merge_into(target: DataFrame, batch: DataFrame, key: str = "dr_no") -> DataFrame:
-    """Upsert by ``key``: every target row whose key is in ``batch`` is replaced by the batch's rows.
-
-    Target rows with other keys stay; batch keys new to the target are
-    inserted; repeated rows stay repeated.  Applying the same batch twice
-    gives the same table.  The batch's keys grow with the batch, so the
-    anti-join is left to Spark's size estimates and adaptive execution
-    (broadcast when small, a skew-split shuffle join otherwise) rather than
-    counted up front, which would compute the batch twice.
-    """
-    keys = batch.select(key).distinct()
-    kept = target.join(keys, [key], "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
-
-
-def merge_in_place(target_path: str, batch: DataFrame, key: str = "dr_no") -> DataFrame:
-    """Apply ``merge_into`` to the Parquet table at ``target_path`` and rewrite it there.
-
-    The merged rows are checkpointed into the session's shared checkpoint
-    folder first, so the rewrite does not read the files it replaces.
-    """
-    spark = batch.sparkSession
-    shared_root(spark)
-    target = spark.read.parquet(target_path)
-    merged = merge_into(target, batch, key).checkpoint()
-    write_parquet(merged, target_path)
-    return spark.read.parquet(target_path)
-
-
 def export_by_year(
     incidents: DataFrame, geocodes: DataFrame, path: str, max_records_per_file: int = 5_000_000
 ) -> DataFrame:
     """Write enriched incidents partitioned by occurrence year and return them as read back.
 
-    Rows are sorted by year within each task, so a task writes one file per
-    year it holds, one at a time; no shuffle is added before the write.
-    Rows without an occurrence date go to the NULL-year partition.
+    Rows are dealt out by year before the write, and large years to several
+    tasks, so every year has as many files as its size asks for.  Rows without an
+    occurrence date go to the NULL-year partition.
     """
     enriched = enrich(incidents, geocodes).withColumn("occ_year", F.year("date_occ"))
     (
-        enriched.sortWithinPartitions("occ_year")
+        enriched.hint("rebalance", "occ_year")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("occ_year")
@@ -127,12 +98,21 @@ def export_by_year(
     return written.select(*SLIM_ENRICHED, F.col("occ_year").cast("int").alias("occ_year"))
 
 
-def build_and_merge(
-    history: DataFrame, current: DataFrame, geocodes: DataFrame, target_path: str
+def merge_extract(
+    table: VersionedTable, history: DataFrame, current: DataFrame, geocodes: DataFrame, base_tag: str, batch_tag: str
 ) -> DataFrame:
-    """Build the enriched history table at ``target_path``, then upsert the current extract."""
-    write_enriched(enrich(history, geocodes), target_path)
-    return merge_in_place(target_path, enrich(current, geocodes))
+    """The enriched history in ``table``, upserted with the enriched current extract.
+
+    The tags name the files that each side comes from.  The enriched history is
+    stored once and used again while its tag stays the same, and a batch that is
+    already in the table is not applied again.
+    """
+    tag = f"{base_tag} {batch_tag}"
+    merged = table.find(tag)
+    if not merged:
+        base = table.find(base_tag) or table.write(enrich(history, geocodes), key_bounds(history, table.key), base_tag)
+        merged = table.upsert(enrich(current, geocodes), base, tag)
+    return table.read(merged)
 
 
 _TAGGED = (

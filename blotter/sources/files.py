@@ -51,6 +51,17 @@ def read_extract_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return named.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
 
 
+def files_stamp(spark: SparkSession, *paths: str) -> str:
+    """A text that changes when a file under one of the paths is added, removed or replaced.
+
+    Only names, sizes and times of the files are read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    own = F.xxhash64("path", "length", "modificationTime")
+    count, mixed = files.select(own.alias("own")).agg(F.count("*"), F.bit_xor("own")).first()
+    return f"{count}-{(mixed or 0) & (1 << 64) - 1:016x}"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder, replacing earlier output at ``path``.
 

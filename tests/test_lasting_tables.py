@@ -38,6 +38,31 @@ def test_streams_continue_where_they_stopped(spark, tables):
     assert jobs.stream_enrich_current(spark, tables).count() > rows
 
 
+def test_a_replaced_extract_is_streamed_anew(spark, sf001, tmp_path):
+    current = spark.read.parquet(f"{sf001}/incident_current.parquet")
+    shutil.copy(f"{sf001}/geocodes.parquet", tmp_path / "geocodes.parquet")
+    for rows in (300, 700):
+        current.limit(rows).coalesce(1).write.parquet(f"{tmp_path}/{rows}")
+        (part,) = (tmp_path / str(rows)).glob("*.parquet")
+        shutil.copy(part, tmp_path / "incident_current.parquet")
+        for _ in range(2):
+            counted = jobs.stream_monthly_counts(spark, str(tmp_path)).agg(F.sum("incident_count")).first()[0]
+            assert counted == rows
+            passed = jobs.stream_dedup_reports(spark, str(tmp_path))
+            assert passed.count() == current.limit(rows).select("dr_no").distinct().count()
+
+
+def test_the_stored_enriched_table_is_used_until_its_files_change(spark, tables):
+    written = jobs.enrich_incidents(spark, tables).inputFiles()
+    for job in (jobs.top_months_per_year, jobs.street_day_segments):
+        assert set(job(spark, tables).inputFiles()) == set(written)
+    before = jobs.top_months_per_year(spark, tables).count()
+    current = spark.read.parquet(f"{tables}/incident_current.parquet")
+    late = F.lit("01/02/2031 12:00:00 AM")
+    current.limit(1).withColumn("date_occ", late).coalesce(1).write.mode("append").parquet(f"{tables}/incident_current.parquet")
+    assert jobs.top_months_per_year(spark, tables).count() == before + 1
+
+
 def test_a_second_run_replaces_the_enriched_table(spark, tables):
     first = jobs.enrich_incidents(spark, tables)
     files, count = set(first.inputFiles()), first.count()

@@ -3,28 +3,71 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from blotter.plans.incidents import enrich, write_enriched
-from blotter.plans.versions import SLIM_ENRICHED, export_by_year, merge_in_place
+from blotter.plans.incidents import enrich
+from blotter.plans.versions import SLIM_ENRICHED, export_by_year, merge_extract
 from blotter.sources.tables import IncidentTables
+from blotter.sources.versioned import VersionedTable, key_bounds
+from blotter.sources.workspace import shared_root
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.select(*SLIM_ENRICHED).collect()), key=str)
 
 
-def test_applying_the_same_batch_twice_changes_nothing(spark, odd):
+def test_a_merged_extract_is_applied_once(spark, odd, tmp_path):
     t = IncidentTables(spark, odd)
-    target = os.path.join(tempfile.mkdtemp(prefix="blotter-merge-"), "enriched")
-    write_enriched(enrich(t.history, t.geocodes), target)
-    batch = enrich(t.current, t.geocodes)
-    once = _rows(merge_in_place(target, batch))
-    twice = _rows(merge_in_place(target, batch))
-    assert once == twice
+    table = VersionedTable(spark, f"file://{tmp_path}/merged", "dr_no")
+    merged = merge_extract(table, t.history, t.current, t.geocodes, "a", "b")
+    assert _rows(merge_extract(table, t.history, t.current, t.geocodes, "a", "b")) == _rows(merged)
+    assert len(table.versions()) == 2
+    table.upsert(enrich(t.current, t.geocodes))
+    assert _rows(table.read()) == _rows(merged)
     history = enrich(t.history, t.geocodes)
     kept = history.join(t.current.select("dr_no").distinct(), "dr_no", "left_anti")
-    assert once == _rows(kept.unionByName(batch))
+    assert _rows(merged) == _rows(kept.unionByName(enrich(t.current, t.geocodes)))
+
+
+def test_upserts_rewrite_only_the_parts_they_touch(spark, tmp_path):
+    shared_root(spark)
+    table = VersionedTable(spark, f"file://{tmp_path}/t", "id")
+    rows = [(i, f"v{i}") for i in range(100)] + [(7, "again"), (None, "no key")]
+    df = spark.createDataFrame(rows, "id long, v string")
+    first = table.write(df, key_bounds(df, "id", 10))
+    assert len(first.folders) == 10 and sorted(map(tuple, table.read().collect()), key=str) == sorted(rows, key=str)
+    batch = spark.createDataFrame([("new", 7), ("more", 7), ("added", 105)], "v string, id long")
+    second = table.upsert(batch)
+    assert len({*first.folders} & {*second.folders}) == 8
+    want = [r for r in rows if r[0] != 7] + [(7, "new"), (7, "more"), (105, "added")]
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(want, key=str)
+    assert table.read(first).count() == len(rows)
+
+
+@pytest.mark.parametrize("stops_at", [1, 2, 3])
+def test_a_stopped_upsert_leaves_the_earlier_version(spark, tmp_path, monkeypatch, stops_at):
+    shared_root(spark)
+    table = VersionedTable(spark, f"file://{tmp_path}/t", "id")
+    table.write(spark.range(50), [10, 30])
+    steps = iter(range(1, 9))
+
+    def stopping(step):
+        def run(*args):
+            if next(steps) == stops_at:
+                raise RuntimeError("stopped")
+            return step(*args)
+
+        return run
+
+    with monkeypatch.context() as m:
+        m.setattr(table, "_store", stopping(table._store))
+        m.setattr(table, "_commit", stopping(table._commit))
+        with pytest.raises(RuntimeError):
+            table.upsert(spark.range(5, 60))
+    assert sorted(r.id for r in table.read().collect()) == list(range(50))
+    table.upsert(spark.range(5, 60))
+    assert sorted(r.id for r in table.read().collect()) == list(range(60))
 
 
 def test_year_partitions_read_back_exactly(spark, odd):
