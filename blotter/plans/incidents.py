@@ -49,6 +49,56 @@ def load_typed_incidents(history: DataFrame, current: DataFrame) -> DataFrame:
     return type_incidents(append(history, current), dates="timestamp")
 
 
+def import_extracts(extracts: dict[str, DataFrame], path: str) -> DataFrame:
+    """Type raw extracts, write them as one table with their ``source`` and return it as written.
+
+    ``extracts`` maps each source's name to its raw rows, such as a CSV file read
+    under its published headers.  Earlier output at ``path`` is replaced.
+    """
+    rows = append(*(df.select(F.lit(name).alias("source"), *INCIDENT_COLUMNS) for name, df in extracts.items()))
+    typed = type_incidents(rows)
+    write_parquet(typed, path)
+    return typed.sparkSession.read.schema(typed.schema).parquet(path)
+
+
+# A number as text: digits with an optional sign, decimals and exponent.
+NUMBER = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+DIGITS = r"\A[+-]?[0-9]+\z"
+
+
+def column_types(text: DataFrame) -> DataFrame:
+    """The narrowest type that fits every non-empty value of each text column: ``column_name, type``.
+
+    'int' and 'bigint' are whole numbers of 32 and 64 bits, 'double' any number,
+    'string' everything else and columns without values.  One pass sums up what
+    each column's values rule out, so the order of rows doesn't matter and tasks
+    can be added up.
+    """
+    tests = {}
+    for i, name in enumerate(text.columns):
+        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        whole = value.rlike(DIGITS)
+        for kind in ("int", "bigint"):
+            tests[f"{kind}_{i}"] = F.when(value.isNotNull(), whole & value.try_cast(kind).isNotNull())
+        tests[f"double_{i}"] = value.rlike(NUMBER)
+    fits = text.select(*(t.alias(c) for c, t in tests.items())).agg(*(F.bool_and(c).alias(c) for c in tests))
+
+    def narrowest(i: int) -> Column:
+        first = F.when(F.col(f"int_{i}"), "int").when(F.col(f"bigint_{i}"), "bigint").when(F.col(f"double_{i}"), "double")
+        return first.otherwise("string")
+
+    rows = [F.struct(F.lit(c).alias("column_name"), narrowest(i).alias("type")) for i, c in enumerate(text.columns)]
+    return fits.select(F.inline(F.array(*rows)))
+
+
+def compare_column_types(history: DataFrame, current: DataFrame) -> DataFrame:
+    """The inferred type of every incident column in both extracts, read as text, and whether they agree."""
+    names = history.sparkSession.createDataFrame([(c,) for c in INCIDENT_COLUMNS], "column_name string")
+    for df, label in ((history, "history_type"), (current, "current_type")):
+        names = names.join(F.broadcast(column_types(df).withColumnRenamed("type", label)), "column_name")
+    return names.withColumn("same_type", F.col("history_type") == F.col("current_type"))
+
+
 def enrich(
     incidents: DataFrame, geocodes: DataFrame, strategy: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,18 @@ from pyspark.sql.types import StructType
 HEADER_ALIASES = {"estimated_median_income": "median_income"}
 
 
+def _csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader of headed CSV that lets many tasks share a file where its text allows.
+
+    Text in quotes may hold line breaks.  A line inside such text has an odd
+    number of quotes, so a first pass over the lines tells whether there is one;
+    only then must each file be read from start to end by one task.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    breaks = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return spark.read.option("header", True).option("multiLine", breaks).option("escape", '"')
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None
 ) -> DataFrame:
@@ -27,7 +39,7 @@ def read_csv(
     differently named is rejected instead of being bound by position.
     Without it, types are inferred, which costs an extra pass over the data.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = _csv_reader(spark, path)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.option("enforceSchema", False).schema(schema).csv(path)
@@ -39,6 +51,16 @@ def column_name(header: str) -> str:
     return HEADER_ALIASES.get(name, name)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV file or folder with every column as text, named as in our tables.
+
+    Text comes through unchanged, but empty text is NULL.
+    """
+    text = _csv_reader(spark, path).csv(path)
+    named = text.toDF(*map(column_name, text.columns))
+    return named.select(*(F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in named.columns))
+
+
 def read_extract_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV extract under its published headers with the columns of ``schema``.
 
@@ -46,8 +68,7 @@ def read_extract_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     out and a missing one is an error.  A value that does not fit its column's
     type becomes NULL.
     """
-    text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-    named = text.toDF(*map(column_name, text.columns))
+    named = read_csv_text(spark, path)
     return named.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
 
 

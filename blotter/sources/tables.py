@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.sources.files import read_extract_csv
 from blotter.sources.schemas import (
     CURRENT,
     EXTRACTS,
@@ -52,6 +53,15 @@ def read_extracts(
     return append(*parts)
 
 
+def import_csv_tables(spark: SparkSession, source: str, folder: str) -> None:
+    """Turn the five tables as published, ``<table>.csv`` in ``source``, into a new folder of Parquet tables.
+
+    Every job can then read ``folder``.  A table that is already there is an error.
+    """
+    for name, schema in TABLE_SCHEMAS.items():
+        read_extract_csv(spark, f"{source.rstrip('/')}/{name}.csv", schema).write.parquet(table_path(folder, name))
+
+
 def append(*frames: DataFrame) -> DataFrame:
     """Append any number of frames by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), frames)
