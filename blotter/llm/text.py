@@ -11,6 +11,9 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+# Chunks encoded in one call; each takes about a kilobyte while the call lasts.
+PER_CALL = 4096
+
 _RUNS = regex.compile(r"\s*\S+|\s+")
 
 
@@ -42,9 +45,11 @@ class ChunkCodes(dict):
         return self[chunk]
 
     def learn(self, chunks: list[str]) -> None:
-        """Encode chunks in one call, ahead of their use."""
+        """Encode chunks ahead of their use, some thousands at a time."""
         self._forget()
-        self._add([c for c in chunks if c not in self])
+        new = [c for c in chunks if c not in self]
+        for at in range(0, len(new), PER_CALL):
+            self._add(new[at : at + PER_CALL])
 
     def _add(self, chunks: list[str]) -> None:
         self.update(zip(chunks, self.encode_many([self.prefix + c for c in chunks])))
@@ -64,10 +69,10 @@ def _regular(chunk: str) -> bool:
 class TextEncoder:
     """Encodes whole texts chunk by chunk with an encoder for short strings."""
 
-    def __init__(self, encode_many):
+    def __init__(self, encode_many, limit: int = 250_000):
         self.encode_many = encode_many
-        self.first = ChunkCodes("", encode_many)
-        self.later = ChunkCodes(" ", encode_many)
+        self.first = ChunkCodes("", encode_many, limit)
+        self.later = ChunkCodes(" ", encode_many, limit)
 
     def __call__(self, text: str | None) -> bytes:
         """The packed token ids of ``text``; none for null and empty text."""
@@ -81,6 +86,6 @@ class TextEncoder:
             return b"".join(self.encode_many(_RUNS.findall(text)))
 
     def learn(self, texts: Iterable[str | None]) -> None:
-        """Encode the new chunks of some texts in one call."""
+        """Encode the new chunks of some texts, which stay known until the next call."""
         chunks = set().union(*(t.split(" ")[1:] for t in texts if t))
         self.later.learn([c for c in chunks if _regular(c)])

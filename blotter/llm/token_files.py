@@ -31,6 +31,10 @@ from blotter.llm.text import TextEncoder
 SEQUENCE_LENGTH = 1024
 SEQUENCES_PER_BATCH = 256
 
+# Texts whose new words are encoded together, and words kept between texts.
+TEXTS_AT_A_TIME = 1000
+KNOWN_WORDS = 400_000
+
 
 def library_encoder(tokenizer_json: str) -> TextEncoder:
     """An encoder that gives the ids of the tokenizers library, without special tokens."""
@@ -42,7 +46,7 @@ def library_encoder(tokenizer_json: str) -> TextEncoder:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    return TextEncoder(encode_many)
+    return TextEncoder(encode_many, KNOWN_WORDS)
 
 
 class TokenFileWriter:
@@ -142,12 +146,14 @@ def write_token_files(
             if encoder is None:
                 encoder = _encoder(source.value)
                 out = TokenFileWriter(folder, name, dtype, sequence_length, sequences_per_batch)
-            encoder.learn(batch["text"])
             counts = []
-            for text in batch["text"]:
-                ids = np.frombuffer(encoder(text), "<u4")
-                out.add(np.append(ids, end_id).astype(dtype))
-                counts.append(len(ids) + 1)
+            for at in range(0, len(batch), TEXTS_AT_A_TIME):
+                texts = batch["text"].iloc[at : at + TEXTS_AT_A_TIME]
+                encoder.learn(texts)
+                for text in texts:
+                    ids = np.frombuffer(encoder(text), "<u4")
+                    out.add(np.append(ids, end_id).astype(dtype))
+                    counts.append(len(ids) + 1)
             ends = position + np.cumsum(counts)
             yield pd.DataFrame({"id": batch["id"], "file": name, "position": ends - counts, "n_tokens": counts})
             position = int(ends[-1])
