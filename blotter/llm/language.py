@@ -8,13 +8,13 @@ one with the largest mean probability over all of its words.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ CHAIN = 64
 SAMPLE_TEXTS = 250
 SAMPLE_CHARS = 2000
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 
 
 class WordFeatures:

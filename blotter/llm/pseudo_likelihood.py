@@ -39,8 +39,8 @@ ROUNDS = 2
 # The guess from classes counts as much as this many occurrences of a neighbour.
 PRIOR = 20
 
-# Bytes of text in a chunk.
-CHUNK_BYTES = 16_000_000
+# Bytes of text in a chunk, which takes some 25 times as many in a worker's memory.
+CHUNK_BYTES = 5_000_000
 
 _WORD = re.compile(r"\w+")
 _OFFSETS = (-2, -1, 1, 2)

@@ -2,8 +2,8 @@
 
 Three forms are matched by pattern: values assigned to sensitive names,
 cloud access keys, and long hex numbers.  Besides these, a string near a
-sensitive word is reported when it is novel: compressed after the text around
-it, with a dictionary of program identifiers, it still costs most of its own
+sensitive word, on either side, is reported when it is novel: compressed after the
+text around it, with a dictionary of program identifiers, it still costs most of its own
 length.  Names, paths and repeated text compress away; random keys don't.
 """
 
@@ -37,12 +37,13 @@ _LEAST = {"assign": 12, "access": 18}
 SENSITIVE_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key", "credential", "bearer", "private")
 _SENSITIVE = re.compile("(?ai:" + "|".join(SENSITIVE_WORDS) + ")")
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+# Words are letters in one case, at most with a capital first; keys mix digits or cases.
+_MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z].*[A-Z]|[A-Z].*[A-Z].*[a-z]")
 
-# How far behind a sensitive word a string may start, in characters.
-REACH = 64
+# How far from a sensitive word, before or behind it, a string may be, in characters.
+REACH = 256
 
-# The text before a string that it is compressed after, in characters.
+# The text on either side of a string that it is compressed after, in characters.
 CONTEXT = 256
 
 # Novel: costs at least this share of its length when compressed.
@@ -100,17 +101,20 @@ class SecretScanner:
         return sorted(found)
 
     def _novel(self, text: str, known: list[Span]) -> list[Span]:
-        covered = sorted((s.start, s.end) for s in known)
-        novel, done = [], 0
-        for word in _SENSITIVE.finditer(text):
-            for m in _STRING.finditer(text, max(done, word.end())):
-                if m.start() > word.end() + REACH:
-                    break
-                done = m.end()
-                if any(a < m.end() and m.start() < b for a, b in covered) or not _MIXED.match(m[0]):
-                    continue
-                if self.cost(text[max(0, m.start() - CONTEXT) : m.start()], m[0]) >= self.novelty * len(m[0]):
-                    novel.append(Span(m.start(), 3, m.end(), m.start()))
+        covered, words = sorted((s.start, s.end) for s in known), _SENSITIVE.finditer(text)
+        novel, near = [], next(words, None)
+        for m in _STRING.finditer(text):
+            while near and near.end() < m.start() - REACH:
+                near = next(words, None)
+            if not near:
+                break
+            if near.start() > m.end() + REACH or not _MIXED.search(m[0]):
+                continue
+            if any(a < m.end() and m.start() < b for a, b in covered):
+                continue
+            around = text[max(0, m.start() - CONTEXT) : m.start()] + text[m.end() : m.end() + CONTEXT]
+            if self.cost(around, m[0]) >= self.novelty * len(m[0]):
+                novel.append(Span(m.start(), 3, m.end(), m.start()))
         return novel
 
     def cost(self, context: str, string: str) -> int:
