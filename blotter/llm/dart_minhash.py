@@ -1,7 +1,8 @@
 """Near-duplicate texts by weighted MinHash from thrown darts.
 
 A text is a weighted set: its runs of five words, weighted by how often each
-occurs.  Every unit of weight is a strip into which hashed darts fall at
+occurs.  The weight grows by one each time that number doubles, so a line that
+fills half a text doesn't make it a copy of others with that line.  Every unit of weight is a strip into which hashed darts fall at
 increasing ranks, the same darts in whichever text the strip occurs.  A dart
 belongs to one of the signature's coordinates, and each coordinate keeps its
 earliest dart.  Two texts agree in a coordinate with a probability equal to
@@ -21,7 +22,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
@@ -36,8 +37,9 @@ BANDS, BAND_SIZE = 24, 5
 # Candidates may be estimated this much below the limit (four standard errors).
 MARGIN = 0.1
 
-# Texts of a bucket are compared in blocks of about this many.
-BLOCK = 256
+# Texts of a bucket are compared in blocks of about this many, and one with so many others at once.
+BLOCK = 1024
+AT_ONCE = 32
 
 _WORD = re.compile(r"\w+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -54,8 +56,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def strips(texts: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray]:
     """A hash per unit of weight of all texts, and the text each belongs to.
 
-    The n-th occurrence of a shingle is a strip of its own.  A text of fewer
-    than five words is one shingle.
+    The first, second, fourth, eighth ... occurrence of a shingle is a strip of
+    its own.  A text of fewer than five words is one shingle.
     """
     lengths = np.array([len(t) for t in texts])
     words = np.fromiter((xxhash.xxh3_64_intdigest(w) for t in texts for w in t), np.uint64, int(lengths.sum()))
@@ -71,7 +73,8 @@ def strips(texts: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray]:
     keys, place = keys[order], np.arange(len(keys))
     first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
     earlier = place - np.maximum.accumulate(np.where(first, place, 0))
-    return _mix(shingles[order] + earlier.astype(np.uint64) * _STEP), owner[order]
+    counts = (earlier & (earlier + 1)) == 0
+    return _mix(shingles[order] + earlier.astype(np.uint64) * _STEP)[counts], owner[order][counts]
 
 
 def signatures(strip: np.ndarray, owner: np.ndarray, n: int, coordinates: int = COORDINATES) -> np.ndarray:
@@ -144,17 +147,50 @@ def exact_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
-def _close_pairs(block: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Pairs of different groups in two parts of a bucket with an estimate of at least ``least``."""
-    ids, roots, part = (block[c].to_numpy() for c in ("id", "root", "part"))
-    signature = np.frombuffer(b"".join(block["signature"]), np.uint8).reshape(len(block), -1)
-    one, other = np.flatnonzero(part == block["low"].iloc[0]), np.flatnonzero(part == block["high"].iloc[0])
-    found = []
-    for i in one:
-        rest = other[(roots[other] != roots[i]) & ((part[other] != part[i]) | (other > i))]
-        alike = ((signature[rest] == signature[i]).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
-        found += [(min(ids[i], ids[j]), max(ids[i], ids[j]), x) for j, x in zip(rest, alike) if x >= least]
-    return pd.DataFrame(found, columns=["a", "b", "alike"])
+def joining_links(
+    signatures: np.ndarray, runs: list[np.ndarray], roots: np.ndarray, similarity: float
+) -> list[tuple[int, int]]:
+    """Places of texts that link different groups of a bucket, decided by their exact similarity.
+
+    ``roots`` says which group each text is in already.  Texts are compared
+    across groups only, and groups become one with their first link, so there
+    are always fewer links than groups.
+    """
+    links, roots = [], roots.copy()
+    sizes = np.array([len(r) for r in runs])
+    for i in range(len(runs) - 1):
+        later = np.arange(i + 1, len(runs))
+        apart = later[roots[later] != roots[i]]
+        if not len(apart):
+            continue
+        alike = ((signatures[apart] == signatures[i]).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
+        order = np.argsort(-alike, kind="stable")
+        close = apart[order][alike[order] >= similarity - MARGIN]
+        for at in range(0, len(close), AT_ONCE):
+            some = close[at : at + AT_ONCE]
+            some = some[roots[some] != roots[i]]
+            if not len(some):
+                continue
+            strip = np.concatenate([runs[j] for j in some])
+            place = np.minimum(np.searchsorted(runs[i], strip), len(runs[i]) - 1)
+            shared = np.add.reduceat(runs[i][place] == strip, np.cumsum(sizes[some]) - sizes[some], dtype=np.int64)
+            for j in some[shared >= similarity * (sizes[i] + sizes[some] - shared)]:
+                if roots[j] != roots[i]:
+                    links.append((i, int(j)))
+                    roots[roots == roots[j]] = roots[i]
+    return links
+
+
+def _linked_buckets(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """The links within each bucket of some whole buckets, which follow each other."""
+    ids, found = rows["id"].to_numpy(), []
+    starts = np.flatnonzero(np.append(True, rows["bucket"].to_numpy()[1:] != rows["bucket"].to_numpy()[:-1]))
+    signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+    roots, runs = pd.factorize(rows["root"])[0], [np.frombuffer(r, np.uint64) for r in rows["runs"]]
+    for start, end in zip(starts, [*starts[1:], len(rows)]):
+        links = joining_links(signatures[start:end], runs[start:end], roots[start:end], similarity)
+        found += [(ids[start + i], ids[start + j]) for i, j in links]
+    return pd.DataFrame(found, columns=["a", "b"])
 
 
 def near_duplicates(
@@ -170,7 +206,8 @@ def near_duplicates(
     text then meets two texts drawn by hash; its likeliest partner is checked,
     and so are all pairs of drawn texts that met.  This joins most of a large
     group with few comparisons.  After
-    that, all pairs of a bucket that are not yet in one group are compared.
+    that, all texts of a bucket that are not yet in one group are compared where
+    the bucket is, and only links that join two groups leave the task.
     Signatures only choose candidates: the exact similarity decides each link.
     Two texts at 0.8 share no band with a probability of 0.00007.
     """
@@ -232,24 +269,33 @@ def near_duplicates(
     split, in_main = places.join(mixed, "band"), F.col("root") == F.col("main")
     hashed = F.xxhash64("id", F.lit("part"))
     part = F.when(in_main, F.col("others") + F.pmod(hashed, "mains")).otherwise(F.pmod(hashed, "others"))
+    # One block of others and one of the main group are compared at once; more meet two at a time.
+    few = (F.col("others") == 1) & (F.col("mains") == 1)
     meets = F.col("others") + F.when(in_main, 0).otherwise(F.col("mains")) - 1
-    split = split.select("id", "root", "band", part.cast("int").alias("part"), F.explode(F.sequence(F.lit(0), meets)).alias("with"))
-    split = split.join(own, "id").withColumns({"low": F.least("part", "with"), "high": F.greatest("part", "with")})
-    close = split.groupBy("band", "low", "high").applyInPandas(
-        lambda block: _close_pairs(block, least), f"a {kind}, b {kind}, alike double"
-    )
-    waiting = close.groupBy("a", "b").agg(F.first("alike").alias("alike")).join(first, ["a", "b"], "left_anti").checkpoint()
-    runs, most = None, 1
-    while not waiting.isEmpty():
-        runs = runs or runs_of(waiting)
-        rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("alike"), "b"))
-        ranked = waiting.withColumn("rank", rank).checkpoint()
-        links = links.union(linked(ranked.where(F.col("rank") <= most), runs))
-        roots = connected_components(links).toDF("id", "root").checkpoint()
-        rest = ranked.where(F.col("rank") > most).drop("rank")
-        rest = rest.join(roots.toDF("a", "x"), "a", "left").join(roots.toDF("b", "y"), "b", "left")
-        waiting = rest.where("coalesce(x, a) <> coalesce(y, b)").select("a", "b", "alike").checkpoint()
-        most *= 4
+    partners = F.when(few, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), meets))
+    split = split.select("id", "root", "band", F.when(few, 0).otherwise(part).cast("int").alias("part"), F.explode(partners).alias("with"))
+    bucket = F.xxhash64("band", F.least("part", "with"), F.greatest("part", "with")).alias("bucket")
+    split = split.select("id", "root", bucket).checkpoint()
+    runs = runs_of(split.select(F.col("id").alias("a"), F.col("id").alias("b")))
+
+    def join_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = []
+        for batch in batches:
+            for at in range(0, len(batch), 2 * BLOCK):
+                waiting.append(batch.iloc[at : at + 2 * BLOCK])
+                last = waiting[-1]["bucket"].iloc[-1]
+                if waiting[0]["bucket"].iloc[0] == last:
+                    continue
+                rows = pd.concat(waiting)
+                goes_on = (rows["bucket"] == last).to_numpy()
+                yield _linked_buckets(rows[~goes_on], similarity)
+                waiting = [rows[goes_on]]
+        if waiting:
+            yield _linked_buckets(pd.concat(waiting), similarity)
+
+    compared = split.join(own, "id").join(runs, "id").repartition("bucket").sortWithinPartitions("bucket")
+    links = links.union(compared.mapInPandas(join_groups, f"a {kind}, b {kind}")).checkpoint()
+    roots = connected_components(links).toDF("id", "root").checkpoint()
 
     classes = texts.select("digest", "id").join(roots, "id", "left")
     classes = classes.select("digest", F.coalesce("root", "id").alias("class_id"))
