@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
+from blotter.operators.joins import lookup
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -230,7 +231,7 @@ def near_duplicates(
     def runs_of(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         runs = F.pandas_udf(runs_of_words, "binary")("text")
-        return source.join(wanted, "id", "left_semi").select("id", runs.alias("runs")).checkpoint()
+        return lookup(source, wanted, ["id"], "left_semi").select("id", runs.alias("runs")).checkpoint()
 
     def linked(pairs: DataFrame, runs: DataFrame) -> DataFrame:
         both = pairs.select("a", "b").join(runs.toDF("a", "left"), "a").join(runs.toDF("b", "right"), "b")
