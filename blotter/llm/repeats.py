@@ -78,7 +78,11 @@ def _runs(flags: np.ndarray) -> np.ndarray:
 
 
 def without_repeats(
-    docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    length: int = LENGTH,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Texts without the bytes of any ``length``-byte string that a smaller id's text also has.
 
@@ -100,22 +104,27 @@ def without_repeats(
                 yield pd.DataFrame(out, columns=["key", "id", "at", "part"])
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Search the stretches shard by shard; they come ordered by key, then id."""
         waiting, size = [], 0
         for batch in batches:
-            waiting.append(batch)
+            waiting.append(batch.assign(known=False))
             size += int(batch["part"].map(len).sum())
-            if size > SHARD_BYTES:  # rows are ordered by key; the last key may go on
+            if size > shard_bytes:
                 rows = pd.concat(waiting)
-                last = rows["key"] == rows["key"].iloc[-1]
-                if not last.all():
+                last = rows["key"] == rows["key"].iloc[-1]  # this key may go on
+                if last.all():
+                    # What follows has larger ids, so it only needs each different stretch once.
+                    yield _found(rows, length)
+                    rows = rows.drop_duplicates("part").assign(known=True)
+                else:
                     yield _found(rows[~last], length)
-                    waiting = [rows[last]]
-                    size = int(waiting[0]["part"].map(len).sum())
+                    rows = rows[last]
+                waiting, size = [rows], 0 if last.all() else int(rows["part"].map(len).sum())
         if waiting:
             yield _found(pd.concat(waiting), length)
 
     parts = rows.mapInPandas(cut, "key long, id long, at long, part binary")
-    shards = parts.repartition("key").sortWithinPartitions("key")
+    shards = parts.repartition("key").sortWithinPartitions("key", "id")
     spans = shards.mapInPandas(find, "id long, spans binary").groupBy("id").agg(F.collect_list("spans").alias("spans"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
@@ -136,10 +145,11 @@ def without_repeats(
 
 
 def _found(rows: pd.DataFrame, length: int) -> pd.DataFrame:
-    """The removed byte ranges of each document, packed, from one shard's stretches."""
+    """The removed byte ranges of each document, packed, from one shard's stretches that are not known yet."""
     found = []
-    for doc, at, flags in zip(rows["id"], rows["at"], repeated_starts(rows["id"].to_numpy(), list(rows["part"]), length)):
-        if flags.any():
+    flagged = repeated_starts(rows["id"].to_numpy(), list(rows["part"]), length)
+    for doc, at, known, flags in zip(rows["id"], rows["at"], rows["known"], flagged):
+        if flags.any() and not known:
             runs = _runs(flags) + at
             runs[:, 1] += length - 1
             found.append((doc, runs.tobytes()))
