@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.memory import release_unused
 from blotter.llm.text import SPLIT_PATTERN, TextEncoder
 
 _LOW = (1 << 64) - 1
@@ -151,6 +152,7 @@ def encoded(spark: SparkSession, text: Column, ranks_path: str) -> Column:
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release_unused()
         for batch in texts:
             yield batch.map(codec.value.encode)
 

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.memory import release_unused
 from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup
 
@@ -133,9 +134,12 @@ def agreement(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(((a == b).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
 
 
-def runs_of_words(texts: pd.Series) -> pd.Series:
+@F.pandas_udf("binary")
+def runs_of_words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The sorted strips of each text, packed."""
-    return texts.map(lambda t: np.sort(strips([_WORD.findall(t.lower())])[0]).tobytes())
+    release_unused()
+    for batch in batches:
+        yield batch.map(lambda t: np.sort(strips([_WORD.findall(t.lower())])[0]).tobytes())
 
 
 def exact_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -215,6 +219,7 @@ def near_duplicates(
     # The signature work runs once; what follows reads its small result.
     @F.pandas_udf("digest binary, signature binary, bands array<long>")
     def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        release_unused()
         for batch in batches:
             yield sketch(list(batch))
 
@@ -230,8 +235,7 @@ def near_duplicates(
 
     def runs_of(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        runs = F.pandas_udf(runs_of_words, "binary")("text")
-        return lookup(source, wanted, ["id"], "left_semi").select("id", runs.alias("runs")).checkpoint()
+        return lookup(source, wanted, ["id"], "left_semi").select("id", runs_of_words("text").alias("runs")).checkpoint()
 
     def linked(pairs: DataFrame, runs: DataFrame) -> DataFrame:
         both = pairs.select("a", "b").join(runs.toDF("a", "left"), "a").join(runs.toDF("b", "right"), "b")
@@ -280,6 +284,7 @@ def near_duplicates(
     runs = runs_of(split.select(F.col("id").alias("a"), F.col("id").alias("b")))
 
     def join_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_unused()
         waiting = []
         for batch in batches:
             for at in range(0, len(batch), 2 * BLOCK):

@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.memory import release_unused
+
 UNDETERMINED = "und"
 
 # Hashed feature weights per language.
@@ -279,6 +281,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
 
     @F.pandas_udf("language string, score double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        release_unused()
         for batch in texts:
             languages, scores = shared.value.identify(list(batch))
             yield pd.DataFrame({"language": languages, "score": scores})

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from blotter.llm.memory import release_unused
+
 # Classes: 0 stands for what lies beyond a text, then common words, then endings.
 COMMON, ENDINGS = 47, 16
 CLASSES = 1 + COMMON + ENDINGS
@@ -156,6 +158,7 @@ def _around(row: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 def _count(chunk: pa.Table) -> pa.Table:
     """How often a chunk has each word, text edge and pair of neighbours; pairs have ending -2."""
+    release_unused()
     words, pairs = [], []
     for block in _blocks(chunk["text"].to_pylist()):
         n = np.bincount(block.row, minlength=len(block.keys))
@@ -267,6 +270,7 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     network = train(texts.select("text"), words).values
 
     def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        release_unused()
         own, n = Network(network), len(chunk)
         keys, totals = known["key"].to_numpy().view(np.uint64), known["total"].to_numpy()
         order = np.argsort(keys)

@@ -25,6 +25,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.memory import release_unused
+
 KINDS = ("assign", "access", "hex", "novel")
 
 _ASSIGN = re.compile(
@@ -169,6 +171,7 @@ def redacted(spark: SparkSession, text: Column, mark: str = "[SECRET]") -> Colum
 
     @F.pandas_udf("string")
     def redact(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release_unused()
         for batch in texts:
             yield batch.map(lambda t: scanner.value.redact(t, mark))
 

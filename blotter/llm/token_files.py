@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from blotter.llm.memory import release_unused
 from blotter.llm.text import TextEncoder
 
 SEQUENCE_LENGTH = 1024
@@ -141,6 +142,7 @@ def write_token_files(
     store.create_dir(root)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_unused()
         name, encoder, out, position = f"part-{TaskContext.get().partitionId():05d}.arrow", None, None, 0
         for batch in batches:
             if encoder is None:
