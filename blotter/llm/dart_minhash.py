@@ -24,6 +24,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from blotter.llm.memory import release_unused
 from blotter.operators.components import connected_components
@@ -134,7 +135,7 @@ def agreement(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(((a == b).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def runs_of_words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The sorted strips of each text, packed."""
     release_unused()
