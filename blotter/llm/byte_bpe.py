@@ -107,23 +107,26 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class BytePairCodec:
-    """Encodes text to ids, packed as little-endian 32-bit integers, and back."""
+    """Encodes text to ids, packed as little-endian 32-bit integers, and back.
 
-    def __init__(self, tokens: Sequence[bytes]):
-        self.tokens = list(tokens)
+    ``known`` words are remembered with their ids, which costs memory and saves time.
+    """
+
+    def __init__(self, tokens: Sequence[bytes], known: int = 250_000):
+        self.tokens, self.known = list(tokens), known
         self.whole = PerfectHash(self.tokens)
         self.ranks = {t: i for i, t in enumerate(self.tokens)}
         self._prepare()
 
     def _prepare(self) -> None:
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.encode = TextEncoder(lambda texts: map(self._encode_short, texts))
+        self.encode = TextEncoder(lambda texts: map(self._encode_short, texts), self.known)
 
     def __getstate__(self):
-        return self.tokens, self.whole, self.ranks
+        return self.tokens, self.known, self.whole, self.ranks
 
     def __setstate__(self, tables):
-        self.tokens, self.whole, self.ranks = tables
+        self.tokens, self.known, self.whole, self.ranks = tables
         self._prepare()
 
     def _encode_short(self, text: str) -> bytes:
@@ -148,13 +151,14 @@ def encoded(spark: SparkSession, text: Column, ranks_path: str) -> Column:
     Null and empty texts have no ids.  The vocabulary is read once where the
     job starts and sent to each worker, which keeps its tables between tasks.
     """
-    codec = spark.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path)))
+    codec = spark.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path), known=60_000))
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         release_unused()
         for batch in texts:
             yield batch.map(codec.value.encode)
+            release_unused()
 
     return encode(text)
 
