@@ -24,7 +24,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from blotter.llm.memory import release_unused
 from blotter.operators.components import connected_components
@@ -138,19 +138,22 @@ def agreement(left: pd.Series, right: pd.Series) -> pd.Series:
 @F.pandas_udf(BinaryType())
 def runs_of_words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The sorted strips of each text, packed."""
-    release_unused()
     for batch in batches:
+        release_unused()
         yield batch.map(lambda t: np.sort(strips([_WORD.findall(t.lower())])[0]).tobytes())
 
 
-def exact_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
+@F.pandas_udf(DoubleType())
+def exact_similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Weighted Jaccard similarity of pairs of packed strips."""
-    out = []
-    for a, b in zip(left, right):
-        both = np.sort(np.frombuffer(a + b, np.uint64), kind="stable")
-        shared = int((both[1:] == both[:-1]).sum())
-        out.append(shared / (len(both) - shared))
-    return pd.Series(out, dtype=float)
+    for left, right in batches:
+        release_unused()
+        out = []
+        for a, b in zip(left, right):
+            both = np.sort(np.frombuffer(a + b, np.uint64), kind="stable")
+            shared = int((both[1:] == both[:-1]).sum())
+            out.append(shared / (len(both) - shared))
+        yield pd.Series(out, dtype=float)
 
 
 def joining_links(
@@ -220,8 +223,8 @@ def near_duplicates(
     # The signature work runs once; what follows reads its small result.
     @F.pandas_udf("digest binary, signature binary, bands array<long>")
     def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        release_unused()
         for batch in batches:
+            release_unused()
             yield sketch(list(batch))
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -240,8 +243,7 @@ def near_duplicates(
 
     def linked(pairs: DataFrame, runs: DataFrame) -> DataFrame:
         both = pairs.select("a", "b").join(runs.toDF("a", "left"), "a").join(runs.toDF("b", "right"), "b")
-        exact = F.pandas_udf(exact_similarity, "double")("left", "right")
-        return both.where(exact >= similarity).select("a", "b").checkpoint()
+        return both.where(exact_similarity("left", "right") >= similarity).select("a", "b").checkpoint()
 
     members = texts.select("id", F.explode("bands").alias("band"))
     drawn = F.struct(F.xxhash64("id", "band"), F.col("id"))
