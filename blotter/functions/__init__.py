@@ -15,7 +15,7 @@ from blotter.functions.labels import (
     has_victim,
     in_time_range,
 )
-from blotter.functions.text import normalise_address, split_mo_codes
+from blotter.functions.text import normalise_text, split_mo_codes
 
 __all__ = [
     "DATE_FORMAT",
@@ -32,7 +32,7 @@ __all__ = [
     "in_time_range",
     "is_firearm",
     "is_located",
-    "normalise_address",
+    "normalise_text",
     "parse_date",
     "parse_timestamp",
     "split_mo_codes",

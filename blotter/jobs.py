@@ -19,6 +19,7 @@ from blotter.plans import (
     models,
     offences,
     planning,
+    publication,
     segments,
     stations,
     versions,
@@ -138,6 +139,11 @@ def approx_report_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame
     return calendar.approx_report_delay_quantiles(_tables(spark, folder).incidents())
 
 
+def late_report_adjusted_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly report counts with those to expect once late reports are in."""
+    return calendar.late_report_adjusted_counts(_tables(spark, folder).incidents())
+
+
 def premise_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Counts per premise description and occurrence year."""
     return calendar.premise_trend_by_year(_tables(spark, folder).incidents())
@@ -478,6 +484,12 @@ def duplicate_report_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return versions.duplicate_report_numbers(_tables(spark, folder).incidents(with_source=True))
 
 
+def compare_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column, how the current extract revises reports that the history also holds."""
+    t = _tables(spark, folder)
+    return versions.compare_extracts(t.history, t.current)
+
+
 def latest_report_versions(spark: SparkSession, folder: str) -> DataFrame:
     """One current version per report number, written out and returned."""
     written = versions.write_latest_versions(
@@ -502,6 +514,22 @@ def export_enriched_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return versions.export_by_year(t.incidents(), t.geocodes, job_folder(spark, "enriched_by_year", folder))
 
 
+# --- publication -------------------------------------------------------------
+
+
+def anonymous_victim_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident records whose victim details at least five reports share, written for publication."""
+    return publication.anonymous_victims(
+        _tables(spark, folder).incidents(), job_folder(spark, "anonymous_victims", folder)
+    )
+
+
+def build_lookup_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents split into lists of codes, each with one description, and rows that hold only codes."""
+    base = job_folder(spark, "code_lists", folder)
+    return publication.split_code_lists(_tables(spark, folder).incidents(), f"{base}/lists", f"{base}/incidents")
+
+
 # --- streaming over the current extract --------------------------------------
 
 

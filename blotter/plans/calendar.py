@@ -228,6 +228,44 @@ def approx_report_delay_quantiles(incidents: DataFrame, accuracy: int = 1000) ->
     )
 
 
+def late_report_adjusted_counts(incidents: DataFrame) -> DataFrame:
+    """Reports per occurrence month, with how many to expect once late ones are in.
+
+    Among months old enough to tell, the reports that arrive ``k`` months after
+    the occurrence add a share to those that came earlier.  A month's count grows
+    by the shares of all delays it has not reached yet.  Rows that repeat a number
+    in the same months are one report; rows without a readable date, or reported
+    before they occurred, are left out.
+
+    A delay is never longer than its month's age.  So the earlier reports of
+    months at least ``k`` old are all reports with a shorter delay, less all of
+    younger months: two running totals over one row per number of months.
+    """
+    occurred, reported = (F.trunc(parse_date(c), "month") for c in ("date_occ", "date_rptd"))
+    months = incidents.select("dr_no", occurred.alias("month"), reported.alias("reported"))
+    delay = F.months_between("reported", "month").cast("int")
+    counts = (
+        months.where("reported >= month").distinct().groupBy("month", "reported").agg(F.count("*").alias("n"))
+        .withColumn("latest", F.max("reported").over(Window.partitionBy()))
+    )
+    age = F.months_between("latest", "month").cast("int")
+    zero, no_month = F.lit(0).cast("long"), F.lit(None).cast("date")
+    sides = F.array(
+        F.struct(delay.alias("months"), F.col("n").alias("late"), zero.alias("reports"), no_month.alias("month")),
+        F.struct(age.alias("months"), zero.alias("late"), F.col("n").alias("reports"), F.col("month").alias("month")),
+    )
+    steps = counts.select(F.inline(sides)).groupBy("months").agg(
+        F.sum("late").alias("late"), F.sum("reports").alias("reported_count"), F.max("month").alias("month")
+    )
+    shorter = Window.orderBy("months").rowsBetween(Window.unboundedPreceding, -1)
+    longer = Window.orderBy(F.col("months").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.sum(F.col("late") - F.col("reported_count")).over(shorter)
+    growth = F.when(earlier > 0, 1 + F.col("late") / earlier).otherwise(1.0)
+    to_come = F.coalesce(F.product("growth").over(longer), F.lit(1.0))
+    grown = steps.withColumn("growth", growth).withColumn("expected_count", F.col("reported_count") * to_come)
+    return grown.where(F.col("month").isNotNull()).select("month", "reported_count", "expected_count")
+
+
 def premise_trend_by_year(incidents: DataFrame) -> DataFrame:
     """Counts per premise description (as stored) and occurrence year."""
     return incidents.groupBy(
@@ -355,3 +393,20 @@ framed AS (SELECT *, count(*) OVER f AS weeks, avg(n) OVER f AS mean, stddev_sam
            FROM filled WINDOW f AS (PARTITION BY area ORDER BY week_start ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
 SELECT area, week_start, n AS incident_count, mean AS baseline_mean FROM framed WHERE weeks = 8 AND n - mean > 3 * deviation
 """
+
+LATE_REPORT_ADJUSTED_COUNTS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT dr_no, date_trunc('month', {sql.strict_date('date_occ')})::DATE AS month,
+         date_trunc('month', {sql.strict_date('date_rptd')})::DATE AS reported
+  FROM {sql.INCIDENTS}),
+l AS (SELECT month, date_diff('month', month, reported) AS lag,
+             date_diff('month', month, (SELECT max(reported) FROM r WHERE reported >= month)) AS age
+      FROM r WHERE reported >= month),
+k AS (SELECT unnest(range(0, (SELECT max(age) FROM l))) AS k),
+g AS (SELECT k, count(*) FILTER (WHERE lag <= k + 1) / nullif(count(*) FILTER (WHERE lag <= k), 0) AS g
+      FROM k JOIN l ON age >= k + 1 GROUP BY k),
+m AS (SELECT month, age, count(*) AS n FROM l GROUP BY month, age)
+SELECT month, n AS reported_count,
+       CAST(n * coalesce((SELECT product(coalesce(g, 1)) FROM g WHERE k >= m.age), 1) AS DOUBLE) AS expected_count
+FROM m
+"""

@@ -49,6 +49,40 @@ def duplicate_report_numbers(incidents: DataFrame) -> DataFrame:
     )
 
 
+def compare_extracts(history: DataFrame, current: DataFrame) -> DataFrame:
+    """Per column, how many of the reports in both extracts the current one fills, blanks or changes.
+
+    A report's value in an extract is the set of non-NULL values its rows hold
+    there, compared as stored, so neither order nor repeated rows matter.  Sets
+    are never gathered: each value notes in which extracts it occurs, and a report
+    differs where a value occurs in only one.
+    """
+    columns = [c for c in INCIDENT_COLUMNS if c != "dr_no"]
+    values = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns))
+    both = history.withColumn("_new", F.lit(False)).unionByName(current.withColumn("_new", F.lit(True)))
+    shared = both.groupBy("dr_no").agg(F.count_distinct("_new").alias("_extracts")).where("_extracts = 2")
+    held = (
+        both.join(shared, "dr_no", "left_semi")
+        .select("dr_no", "_new", F.inline(values))
+        .groupBy("dr_no", "column_name", "value")
+        .agg(F.bool_or(~F.col("_new")).alias("old"), F.bool_or("_new").alias("new"))
+    )
+    filled = F.col("value").isNotNull()
+    reports = held.groupBy("dr_no", "column_name").agg(
+        F.bool_or(filled & F.col("old")).alias("old"),
+        F.bool_or(filled & F.col("new")).alias("new"),
+        F.bool_or(filled & (F.col("old") != F.col("new"))).alias("differs"),
+    )
+    counts = reports.groupBy("column_name").agg(
+        F.count("*").alias("compared_reports"),
+        F.count_if(~F.col("old") & F.col("new")).alias("filled_reports"),
+        F.count_if(F.col("old") & ~F.col("new")).alias("blanked_reports"),
+        F.count_if(F.col("old") & F.col("new") & F.col("differs")).alias("changed_reports"),
+    )
+    names = history.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(counts, "column_name", "left").fillna(0)
+
+
 def latest_versions(incidents: DataFrame) -> DataFrame:
     """One whole row per report number, preferring the current extract.
 
@@ -129,6 +163,22 @@ SELECT dr_no, count(*) AS row_count,
 FROM {_TAGGED} GROUP BY dr_no HAVING count(*) > 1
 """
 
+_VALUES = "list_sort(list(DISTINCT CAST({c} AS VARCHAR)) FILTER (WHERE {c} IS NOT NULL))"
+_COMPARED = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, h.v AS h, n.v AS n "
+    f"FROM (SELECT dr_no, {_VALUES.format(c=c)} AS v FROM incident_history GROUP BY dr_no) h "
+    f"JOIN (SELECT dr_no, {_VALUES.format(c=c)} AS v FROM incident_current GROUP BY dr_no) n USING (dr_no)"
+    for c in INCIDENT_COLUMNS
+    if c != "dr_no"
+)
+
+COMPARE_EXTRACTS_SQL = f"""
+SELECT column_name, count(*) AS compared_reports, count(*) FILTER (WHERE h IS NULL AND n IS NOT NULL) AS filled_reports,
+       count(*) FILTER (WHERE h IS NOT NULL AND n IS NULL) AS blanked_reports,
+       count(*) FILTER (WHERE h <> n) AS changed_reports
+FROM ({_COMPARED}) GROUP BY column_name
+"""
+
 MERGE_CURRENT_INTO_ENRICHED_SQL = f"""
 SELECT {", ".join(SLIM_ENRICHED)} FROM (
   SELECT * FROM (SELECT {sql.typed_select('i.')}, g.zipcode AS zipcode

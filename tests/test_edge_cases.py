@@ -17,7 +17,7 @@ from blotter.functions import (
     haversine_km,
     is_firearm,
     is_located,
-    normalise_address,
+    normalise_text,
     parse_timestamp,
     split_mo_codes,
 )
@@ -97,7 +97,7 @@ def test_haversine_known_distances(spark):
 
 def test_address_and_mo_code_text(spark):
     df = _one_col(spark, ["  100  main   st ", "\tMAIN", "   ", None], "c string")
-    assert [r[0] for r in df.select(normalise_address("c")).collect()] == ["100 MAIN ST", "MAIN", None, None]
+    assert [r[0] for r in df.select(normalise_text("c")).collect()] == ["100 MAIN ST", "MAIN", None, None]
     mo = _one_col(spark, ["0100  0344 0100", " ", None], "c string")
     assert [r[0] for r in mo.select(split_mo_codes("c")).collect()] == [["0100", "0344", "0100"], [], []]
 

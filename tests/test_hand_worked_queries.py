@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.plans import calendar, demographics, incidents, offences, stations, versions
+from blotter.plans import calendar, demographics, incidents, offences, publication, stations, versions
 from blotter.sources.schemas import RAW_INCIDENT_SCHEMA, STATION_SCHEMA
 
 MIDNIGHT = " 12:00:00 AM"
@@ -104,6 +104,30 @@ CASES = {
         [("STREET", "01/01/2015"), ("street", "01/01/2015"), ("STREET", "05/01/2015"), (None, None)],
         {("STREET", 2015, 2), ("street", 2015, 1), (None, None, 1)},
     ),
+    "late reports": (
+        calendar.late_report_adjusted_counts,
+        "dr_no date_occ date_rptd",
+        [
+            (1, "01/05/2015", "01/05/2015"), (2, "01/05/2015", "01/06/2015"), (3, "01/05/2015", "01/31/2015"),
+            (4, "01/31/2015", "02/01/2015"), (5, "02/05/2015", "02/05/2015"), (6, "02/05/2015", "03/01/2015"),
+            (7, "03/05/2015", "03/05/2015"), (8, "03/05/2015", "03/05/2015"), (8, "03/06/2015", "03/07/2015"),
+            (9, "03/05/2015", "02/05/2015"), (10, None, "03/05/2015"), (11, "03/05/2015", None),
+        ],
+        # After a month, 6 reports of January and February are in where 4 were in at once.
+        {(dt.date(2015, 1, 1), 4, 4.0), (dt.date(2015, 2, 1), 2, 2.0), (dt.date(2015, 3, 1), 2, 3.0)},
+    ),
+    "code lists": (
+        publication.code_lists,
+        "area area_name status status_desc premis_cd premis_desc",
+        [
+            (1, "Central", "IC", None, "0101", "STREET"), (1, " CENTRAL ", "IC", "Open  case", "101.0", "ALLEY"),
+            (1, None, None, None, "1O1", "ALLEY"), (2, " ", None, "Closed", None, None),
+        ],
+        {
+            ("area", "1", "CENTRAL", 1, 3), ("area", "2", None, 0, 1), ("status", "IC", "OPEN CASE", 1, 2),
+            ("premise", "101", "ALLEY", 2, 2),
+        },
+    ),
     "status mix": (
         calendar.status_mix_by_area_year,
         "area date_rptd status",
@@ -199,3 +223,31 @@ def test_sample_takes_a_thousandth_of_every_area_rounded_up(spark):
     assert len(got) == len(set(got)) == 6  # 4 of 3,190, 1 of 11 and 1 without an area
     assert 1 in got and 2 not in got and sum(d >= 3200 for d in got) == 1
     assert sorted(got) == sorted(r.dr_no for r in stations.firearm_incident_sample_by_area(rows).collect())
+
+
+def test_levels_at_which_two_reports_look_alike(spark):
+    rows = [
+        (1, 1, 2015, 20, "F", "White"), (2, 1, 2015, 20, "F", "White"), (2, 1, 2015, 20, "F", "White"),
+        (3, 1, 2015, 20, "F", "Black"), (4, 1, 2015, 20, "F", None),
+        (5, 1, 2015, 30, "M", "White"), (6, 1, 2015, None, None, None),
+        (7, 2, 2015, 20, "F", "White"), (7, 2, 2015, 20, "F", "White"),
+    ]
+    details = spark.createDataFrame(rows, "dr_no long, area int, year int, age_band int, sex string, descent string")
+    assert as_set(publication.release_levels(details, min_reports=2)) == {
+        (1, 2015, 20, "F", "White", 1),
+        (1, 2015, 20, "F", "Black", 2), (1, 2015, 20, "F", None, 2),
+        (1, 2015, 30, "M", "White", 3), (1, 2015, None, None, None, 3),
+    }
+
+
+def test_extracts_differ_by_sets_of_values(spark):
+    columns = "dr_no status premis_cd weapon_desc area_name"
+    old = reports(spark, columns, [(1, "IC", "101", None, "x"), (1, "AA", "101", None, "x"), (2, None, "102", "GUN", "x")])
+    new = reports(spark, columns, [(1, "AA", "101.0", "GUN", "x"), (1, "IC", "101.0", None, "x"), (3, "IC", None, None, "y")])
+    changes = {r[0]: tuple(r)[1:] for r in versions.compare_extracts(old, new).collect()}
+    assert len(changes) == 27 and changes["status"] == changes["area_name"] == (1, 0, 0, 0)
+    assert changes["premis_cd"] == (1, 0, 0, 1) and changes["weapon_desc"] == (1, 1, 0, 0)
+    swapped = {r[0]: tuple(r)[1:] for r in versions.compare_extracts(new, old).collect()}
+    assert swapped["weapon_desc"] == (1, 0, 1, 0)
+    none_shared = versions.compare_extracts(old, new.where("dr_no = 3")).collect()
+    assert len(none_shared) == 27 and all(tuple(r)[1:] == (0, 0, 0, 0) for r in none_shared)
