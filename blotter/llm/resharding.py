@@ -7,6 +7,7 @@ old shard goes where; only shards that gain or lose rows are rewritten.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from functools import reduce
 
@@ -21,8 +22,8 @@ ROW_BYTES = 16
 # Blocks that each shard is divided into, so no task orders a whole shard.
 BLOCKS = 64
 
-# Documents are placed from large to small; each of these sizes starts a new
-# plan, which also evens out what the documents before left uneven.
+# Documents leave their shard from large to small; each of these sizes starts a
+# new plan, which also evens out what the documents before left uneven.
 TIERS = (1 << 14, 1 << 11, 0)
 
 
@@ -65,33 +66,51 @@ def _tier(size: Column) -> Column:
     return sum((F.when(size < t, 1).otherwise(0) for t in TIERS), F.lit(0))
 
 
+def tier_room(tier: dict[int, int], undecided: dict[int, int], now: dict[int, int], goal: dict[int, int]) -> dict[int, int]:
+    """How many of a tier's bytes each shard should hold, given whole shard sizes and goals.
+
+    Only shards above their goal give bytes away.  They take them in equal parts
+    from this tier and the smaller documents still ``undecided``, so that some of
+    every size are left to even out the new shards.
+    """
+    surplus = {s: max(0, n - goal.get(s, 0)) for s, n in now.items()}
+    leaving = {s: min(n, surplus[s] * n // undecided[s]) for s, n in tier.items()}
+    gaps = {s: max(0, n - now.get(s, 0)) for s, n in goal.items()}
+    share = sum(leaving.values()) / max(1, sum(gaps.values()))
+    return {s: tier.get(s, 0) - leaving.get(s, 0) + int(gaps[s] * share) for s in goal}
+
+
 def place(rows: DataFrame, shards: int) -> DataFrame:
     """Give ``rows(id, size, old)`` the columns ``block``, ``shard`` and ``slot``.
 
     Shards end up within about the size of the smallest documents of each
-    other.  Slots count from 0 in each shard without gaps.
+    other, and documents leave only shards that hold too much.  Slots count from
+    0 in each shard without gaps.
     """
     spark = rows.sparkSession
-    rows = rows.withColumn("block", _block()).checkpoint()
-    filled, total, placed, above = dict.fromkeys(range(shards), 0), 0, [], None
-    for tier in TIERS:
-        part = rows.where(F.col("size") >= tier)
-        part = part.where(F.col("size") < above) if above else part
-        above = tier
+    rows = rows.withColumns({"block": _block(), "tier": _tier(F.col("size"))}).checkpoint()
+    sizes = {tier: {} for tier in range(len(TIERS))}
+    for r in rows.groupBy("old", "tier").agg(F.sum("size").alias("n")).collect():
+        sizes[r["tier"]][r["old"]] = r["n"]
+    undecided = sum((Counter(n) for n in sizes.values()), Counter())
+    now, total, placed = Counter(undecided), sum(undecided.values()), []
+    goal = {s: total * (s + 1) // shards - total * s // shards for s in range(shards)}
+    for tier, old in sizes.items():
+        part = rows.where(F.col("tier") == tier)
         blocks = part.groupBy("old", "block").agg(F.sum("size").alias("bytes"))
         before = F.sum("bytes").over(Window.partitionBy("old").orderBy("block")) - F.col("bytes")
         blocks = blocks.withColumn("before", before).drop("bytes").checkpoint()
-        old = {r["old"]: r["n"] for r in part.groupBy("old").agg(F.sum("size").alias("n")).collect()}
-        total += sum(old.values())
-        room = {s: total * (s + 1) // shards - total * s // shards - filled[s] for s in filled}
+        room = tier_room(old, undecided, now, goal)
         plan = spark.createDataFrame(plan_transfers(old, room), "old int, start long, end long, shard int")
         own = F.sum("size").over(Window.partitionBy("old", "block").orderBy("id"))
         middle = F.col("before") + own - F.ceil(F.col("size") / 2)
         ordered = part.join(blocks, ["old", "block"]).withColumn("at", middle)
         new = ordered.join(F.broadcast(plan), ["old"]).where("at >= start and at < end")
         new = new.select("id", "size", "old", "shard").checkpoint()
+        now.subtract(old)
+        undecided.subtract(old)
         for r in new.groupBy("shard").agg(F.sum("size").alias("n")).collect():
-            filled[r["shard"]] += r["n"]
+            now[r["shard"]] += r["n"]
         placed.append(new)
     placed = reduce(DataFrame.union, placed).withColumn("block", _block())
     counts = placed.groupBy("shard", "block").agg(F.count("*").alias("n"))
