@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
-from blotter.llm.memory import release_unused
+from blotter.llm.memory import frugal
 from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup
 
@@ -136,18 +136,18 @@ def agreement(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(BinaryType())
+@frugal
 def runs_of_words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The sorted strips of each text, packed."""
     for batch in batches:
-        release_unused()
         yield batch.map(lambda t: np.sort(strips([_WORD.findall(t.lower())])[0]).tobytes())
 
 
 @F.pandas_udf(DoubleType())
+@frugal
 def exact_similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Weighted Jaccard similarity of pairs of packed strips."""
     for left, right in batches:
-        release_unused()
         out = []
         for a, b in zip(left, right):
             both = np.sort(np.frombuffer(a + b, np.uint64), kind="stable")
@@ -222,9 +222,9 @@ def near_duplicates(
     """
     # The signature work runs once; what follows reads its small result.
     @F.pandas_udf("digest binary, signature binary, bands array<long>")
+    @frugal
     def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            release_unused()
             yield sketch(list(batch))
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -286,8 +286,8 @@ def near_duplicates(
     split = split.select("id", "root", bucket).checkpoint()
     runs = runs_of(split.select(F.col("id").alias("a"), F.col("id").alias("b")))
 
+    @frugal
     def join_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        release_unused()
         waiting = []
         for batch in batches:
             for at in range(0, len(batch), 2 * BLOCK):

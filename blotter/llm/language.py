@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.memory import release_unused
+from blotter.llm.memory import frugal
 
 UNDETERMINED = "und"
 
@@ -280,8 +280,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("language string, score double")
+    @frugal
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        release_unused()
         for batch in texts:
             languages, scores = shared.value.identify(list(batch))
             yield pd.DataFrame({"language": languages, "score": scores})

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import ctypes
 import gc
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 
@@ -19,3 +21,21 @@ def release_unused() -> None:
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
     if trim:
         trim(0)
+
+
+def frugal(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a function over batches give memory back around each batch and when it is done.
+
+    A worker that then waits for its next task holds no more than it needs.
+    """
+
+    @wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        release_unused()
+        for out in work(batches):
+            yield out
+            del out
+            release_unused()
+        release_unused()
+
+    return run
