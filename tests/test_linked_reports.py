@@ -122,6 +122,13 @@ def test_a_common_code_does_not_pair_all_reports(spark):
     assert as_set(got) == {(i, 310, i - 1, 1.0) for i in range(1, 2000, 2)}
 
 
+def test_long_lists_of_codes_are_picked_before_the_join(spark, capsys):
+    rows = spark.createDataFrame([(310, ["0100"], 1)], "crm_cd int, codes array<string>, solved_dr_no long")
+    linkage._long_list_matches(rows.drop("solved_dr_no"), rows).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert len(joins) == 2 and not any("size(" in line for line in joins)
+
+
 def test_closing_stations(spark):
     schema = {f.name: None for f in STATION_SCHEMA}
 
