@@ -91,6 +91,21 @@ def test_a_busy_address_gives_one_link_per_report(spark, monkeypatch):
     assert got.count() == 3000 and links == [3000]
 
 
+def test_stays_are_compared_without_another_shuffle(spark, monkeypatch, capsys):
+    seen = []
+
+    def watched(stays, *args, **kwargs):
+        seen.append(stays)
+        return close_pairs(stays, *args, **kwargs)
+
+    monkeypatch.setattr(linkage, "close_pairs", watched)
+    rows = [(i, 310, 34.05, -118.25, f"01/{i:02d}/2015") for i in (1, 2, 20)]
+    linkage.linked_incident_series(reports(spark, "dr_no crm_cd lat lon date_occ", rows))
+    assert sorted(map(tuple, seen[0].select("id", "first", "last").collect())) == [(1, 16436, 16437), (20, 16455, 16455)]
+    seen[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def similar(rows):
     found = []
     for dr_no, offence, status, codes in rows:
