@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import lookup
 from blotter.plans import duckdb_sql as sql
 from blotter.plans.incidents import enrich
 from blotter.sources.files import write_parquet
 from blotter.sources.schemas import CURRENT, HISTORY, INCIDENT_COLUMNS
 from blotter.sources.versioned import VersionedTable, key_bounds
+from blotter.sources.workspace import shared_root
 
 # Columns kept by the enriched-table maintenance jobs.
 SLIM_ENRICHED = (
@@ -89,9 +91,22 @@ def latest_versions(incidents: DataFrame) -> DataFrame:
     Among the preferred extract's rows the largest row (compared column by
     column) is kept, which makes the choice repeatable.  ``versions`` counts
     the number's distinct whole rows over both extracts.  Needs ``source``.
-    Copies are removed by a distinct that is partial on every task, so a
-    heavily repeated row does not concentrate in one task.
+    Most numbers have one row, which is kept where it is; only rows of repeated
+    numbers are shuffled to be compared.  Their copies are removed by a distinct
+    that is partial on every task, so a heavily repeated row does not
+    concentrate in one task.
     """
+    shared_root(incidents.sparkSession)
+    counts = incidents.where("dr_no is not null").groupBy("dr_no").agg(F.count("*").alias("_rows"))
+    repeated = counts.where("_rows > 1").select("dr_no", F.lit(True).alias("_repeated")).checkpoint()
+    marked = lookup(incidents, repeated, ["dr_no"], "left")
+    several = F.col("_repeated").isNotNull() | F.col("dr_no").isNull()
+    once = marked.where(~several).select(*INCIDENT_COLUMNS, "source", F.lit(1).cast("long").alias("versions"))
+    return once.union(_choose_version(marked.where(several)))
+
+
+def _choose_version(incidents: DataFrame) -> DataFrame:
+    """The row to keep of every number, with its count of versions."""
     rank = F.when(F.col("source") == CURRENT, F.lit(1)).otherwise(F.lit(0))
     distinct_rows = incidents.select(
         "dr_no", rank.alias("_pref"), "source", _whole_row().alias("_row")

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans.incidents import enrich
-from blotter.plans.versions import SLIM_ENRICHED, export_by_year, merge_extract
+from blotter.plans.versions import SLIM_ENRICHED, export_by_year, latest_versions, merge_extract
 from blotter.sources.tables import IncidentTables
 from blotter.sources.versioned import VersionedTable, key_bounds
 from blotter.sources.workspace import shared_root
+from tests.test_hand_worked_queries import reports
 
 
 def _rows(df):
@@ -102,6 +103,14 @@ def test_validation_writes_quarantine_and_clean_tables_in_one_pass(spark, odd):
     assert clean.where("size(reasons) > 0").count() == 0
 
 
+def test_only_reports_filed_again_are_moved_to_find_the_latest(spark):
+    rows = [(i, "incident_history", "IC") for i in range(200)]
+    again = [(500, "incident_history", "AA"), (500, "incident_current", "IC"), (None, "incident_history", "IC"), (None, "incident_history", "IC")]
+    got = latest_versions(reports(spark, "dr_no source status", rows + again)).select("dr_no", "source", "status", "versions").collect()
+    assert [tuple(r) for r in got[:200]] == [(*r, 1) for r in rows]
+    assert {tuple(r) for r in got[200:]} == {(500, "incident_current", "IC", 2), (None, "incident_history", "IC", 1)}
+
+
 def test_command_line_runner_writes_a_job_result(spark, odd):
     from blotter.__main__ import available_jobs, main
 
