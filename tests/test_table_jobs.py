@@ -4,10 +4,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from blotter.plans.incidents import enrich
 from blotter.plans.versions import SLIM_ENRICHED, export_by_year, latest_versions, merge_extract
+from blotter.sources.files import write_parquet
 from blotter.sources.tables import IncidentTables
 from blotter.sources.versioned import VersionedTable, key_bounds
 from blotter.sources.workspace import shared_root
@@ -103,6 +105,21 @@ def test_validation_writes_quarantine_and_clean_tables_in_one_pass(spark, odd):
     assert clean.where("size(reasons) > 0").count() == 0
 
 
+def test_rows_are_not_sorted_to_write_two_folders(spark, monkeypatch, tmp_path):
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        seen.append(int(spark.conf.get(key)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(key)
+    path = f"file://{tmp_path}/halves"
+    write_parquet(spark.range(10, numPartitions=1).selectExpr("id", "id % 2 = 0 AS even"), path, ("even",))
+    assert seen[0] >= 2 and spark.conf.get(key) == before
+    assert sorted(map(tuple, spark.read.schema("id long, even boolean").parquet(path).collect())) == [(i, i % 2 == 0) for i in range(10)]
+
+
 def test_only_reports_filed_again_are_moved_to_find_the_latest(spark):
     rows = [(i, "incident_history", "IC") for i in range(200)]
     again = [(500, "incident_history", "AA"), (500, "incident_current", "IC"), (None, "incident_history", "IC"), (None, "incident_history", "IC")]
