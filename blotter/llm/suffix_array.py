@@ -60,16 +60,25 @@ def _induce(text, ends, smaller, leftmost) -> np.ndarray:
 
 
 def _rank_doubling(names: np.ndarray) -> np.ndarray:
-    """The order of all suffixes of a string of numbers, by doubling sorted prefixes."""
-    n, width, rank = len(names), 1, names.astype(np.int64)
+    """The order of all suffixes of a string of numbers, by doubling sorted prefixes.
+
+    A suffix's rank is the first place of those it ties with; only ties are sorted again.
+    """
+    n, width = len(names), 1
+    order = np.argsort(names, kind="stable")
+    at, key, rank = np.arange(n), names[order], np.empty(n, np.int64)
     while True:
-        ahead = np.append(rank[width:] + 1, np.zeros(min(width, n), np.int64))
-        order = np.lexsort((ahead, rank))
-        new = (np.diff(rank[order]) != 0) | (np.diff(ahead[order]) != 0)
-        rank = np.empty(n, np.int64)
-        rank[order] = np.append(0, np.cumsum(new))
-        if new.all():
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        sizes = np.diff(np.append(first, len(key)))
+        rank[order[at]] = np.repeat(at[first], sizes)
+        at = at[np.repeat(sizes > 1, sizes)]
+        if not len(at):
             return order
+        tied = order[at]
+        ahead = np.where(tied + width < n, rank[np.minimum(tied + width, n - 1)] + 1, 0)
+        key = rank[tied] * (n + 1) + ahead
+        by_key = np.argsort(key, kind="stable")
+        order[at], key = tied[by_key], key[by_key]
         width *= 2
 
 
