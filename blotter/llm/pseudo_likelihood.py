@@ -7,9 +7,11 @@ by their ending.  The word's share of its class completes the guess.  What the
 corpus has after the word before, and before the word after, then corrects it,
 the more so the more often those words occur.
 
-All words and all pairs of neighbours are counted.  The counts stay in a table;
-each chunk of texts gets those of its own words and pairs.  Every task trains a
-copy of the network on all words of its texts, and the copies are averaged.
+All words and all pairs of neighbours are counted.  Each chunk of texts sends the
+sorted keys of its words and pairs, packed and cut into ranges.  One task adds up
+a range over all chunks and answers each with the totals alone, in the order of its
+keys, which the chunk knows.  Every task trains a copy of the network on all words of
+its texts, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -44,6 +47,9 @@ PRIOR = 20
 # Bytes of text in a chunk, which takes some 25 times as many in a worker's memory.
 CHUNK_BYTES = 5_000_000
 
+# Chunks for each range of keys; the keys of a range are added up in one worker's memory.
+CHUNKS_PER_RANGE = 4
+
 _WORD = re.compile(r"\w+")
 _OFFSETS = (-2, -1, 1, 2)
 _EDGE = xxhash.xxh3_64_intdigest("")  # the key of what lies beyond a text
@@ -127,11 +133,14 @@ class _Block(NamedTuple):
         """The class of each number."""
         return np.append(0, words.of(self.keys[1:], self.endings[1:]))
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of each word with the one before it, and with the one after it."""
+    def pairs(self) -> np.ndarray:
+        """The key of each place of the row together with the next."""
         keys = self.keys[self.row]
-        both = keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + keys[1:]
-        return both[self.places - 1], both[self.places]
+        return keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + keys[1:]
+
+    def neighbours(self) -> np.ndarray:
+        """The keys of all pairs with a word in them."""
+        return self.pairs()[(self.row[:-1] > 0) | (self.row[1:] > 0)]
 
 
 def _blocks(texts: Sequence[str | None], size: int = 500_000) -> Iterator[_Block]:
@@ -156,44 +165,101 @@ def _around(row: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.stack([row[places + o] for o in _OFFSETS], axis=1)
 
 
-def _count(chunk: pa.Table) -> pa.Table:
-    """How often a chunk has each word, text edge and pair of neighbours; pairs have ending -2."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers byte by byte, all lowest bytes first, so that unused bytes cost nothing."""
+    return zstandard.compress(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.frombuffer(planes.T.tobytes(), np.uint64)
+
+
+def _distinct(keys: Sequence[np.ndarray]) -> np.ndarray:
+    """All keys once, ascending."""
+    found = np.sort(np.concatenate([np.empty(0, np.uint64), *keys]))
+    return found[np.append(True, found[1:] != found[:-1])[: len(found)]]
+
+
+def _count(chunk: pa.Table, ranges: int) -> pa.Table:
+    """How often a chunk has each word, text edge and pair of neighbours, by range of keys."""
     release_unused()
-    words, pairs = [], []
+    none, words, endings, sizes, pairs = np.empty(0, np.uint64), [], [], [], []
     for block in _blocks(chunk["text"].to_pylist()):
         n = np.bincount(block.row, minlength=len(block.keys))
         n[0] = len(block.texts)
-        words.append(pd.DataFrame({"key": block.keys, "ending": block.endings, "n": n}))
-        before, after = block.pairs()
-        pairs += [before, after[np.cumsum(block.lengths) - 1]]
-    keys, n = np.unique(np.concatenate(pairs or [np.empty(0, np.uint64)]), return_counts=True)
-    found = pd.concat([*words, pd.DataFrame({"key": keys, "ending": -2, "n": n})])
-    found = found.groupby(["key", "ending"], as_index=False)["n"].sum()
+        words.append(block.keys)
+        endings.append(block.endings + 1)
+        sizes.append(n)
+        pairs.append(block.neighbours())
+    keys, first, place = np.unique(np.concatenate([none, *words]), return_index=True, return_inverse=True)
+    endings = np.concatenate([none, *endings])[first]
+    n = np.bincount(place, np.concatenate([none, *sizes]), len(keys))
+    pairs, n_pairs = np.unique(np.concatenate([none, *pairs]), return_counts=True)
+    limits = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+    word_cuts, pair_cuts = np.searchsorted(keys, limits), np.searchsorted(pairs, limits)
+    columns = {
+        "range": np.arange(ranges, dtype=np.int32),
+        "chunk": np.full(ranges, chunk["chunk"][0].as_py(), np.int32),
+        "words": [_packed(np.diff(k, prepend=np.uint64(0))) for k in np.split(keys, word_cuts)],
+        "endings": [_packed(e) for e in np.split(endings, word_cuts)],
+        "n_words": [_packed(x) for x in np.split(n, word_cuts)],
+        "pairs": [_packed(np.diff(k, prepend=np.uint64(0))) for k in np.split(pairs, pair_cuts)],
+        "n_pairs": [_packed(x) for x in np.split(n_pairs, pair_cuts)],
+    }
+    return pa.table(columns)
+
+
+def _totals(keys: pa.ChunkedArray, counts: pa.ChunkedArray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """Sums over all chunks for the keys of each, packed; and the distinct keys, their first places and sums."""
+    parts = [np.cumsum(_unpacked(k.as_py()), dtype=np.uint64) for k in keys]
+    found, first, place = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
+    sums = np.bincount(place, np.concatenate([_unpacked(n.as_py()) for n in counts]), len(found))
+    ends = np.cumsum([len(p) for p in parts])[:-1]
+    return [_packed(sums[p]) for p in np.split(place, ends)], found, first, sums
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """The totals of one range of keys for each chunk; the first row also has the range's commonest words."""
+    release_unused()
+    words, keys, first, n = _totals(rows["words"], rows["n_words"])
+    endings = np.concatenate([_unpacked(e.as_py()) for e in rows["endings"]])[first].astype(np.int64) - 1
+    keys, endings, n = keys[endings >= 0].view(np.int64), endings[endings >= 0], n[endings >= 0]
+    top = [
+        {"n": int(n[i]), "key": int(keys[i]), "ending": int(endings[i])} for i in np.lexsort((keys, -n))[:COMMON]
+    ]
+    sizes = np.bincount(endings, n, ENDINGS).astype(np.int64).tolist()
+    rest = [None] * (len(rows) - 1)
     columns = {
-        "chunk": np.full(len(found), chunk["chunk"][0].as_py() if len(chunk) else 0, np.int32),
-        "key": found["key"].to_numpy(np.uint64).view(np.int64),
-        "ending": found["ending"].to_numpy(np.int32),
-        "n": found["n"].to_numpy(np.int64),
+        "chunk": rows["chunk"],
+        "range": rows["range"],
+        "words": words,
+        "pairs": _totals(rows["pairs"], rows["n_pairs"])[0],
+        "common": pa.array([top, *rest], pa.list_(pa.struct({"n": pa.int64(), "key": pa.int64(), "ending": pa.int32()}))),
+        "sizes": pa.array([sizes, *rest], pa.list_(pa.int64())),
     }
     return pa.table(columns)
 
 
-def corpus_counts(texts: DataFrame) -> DataFrame:
-    """Occurrences in all ``texts(chunk, text)`` of what each chunk has: ``chunk, key, ending, total``.
+def corpus_counts(texts: DataFrame, ranges: int) -> DataFrame:
+    """Occurrences in all ``texts(chunk, text)`` of what each chunk has, by range of keys.
 
-    Pairs that occur once are left out.
+    ``words`` and ``pairs`` are packed totals in the order of the chunk's sorted
+    keys.  One row of each range also has its ``common`` words and the ``sizes``
+    of all endings.
     """
-    counts = texts.groupBy("chunk").applyInArrow(_count, "chunk int, key long, ending int, n long")
-    total = F.sum("n").over(Window.partitionBy("key", "ending")).alias("total")
-    return counts.select("chunk", "key", "ending", total).where("total > 1 or ending >= 0").checkpoint()
+    packed = "words binary, endings binary, n_words binary, pairs binary, n_pairs binary"
+    counts = texts.groupBy("chunk").applyInArrow(lambda t: _count(t, ranges), f"range int, chunk int, {packed}")
+    common = "common array<struct<n: long, key: long, ending: int>>, sizes array<long>"
+    totals = f"chunk int, range int, words binary, pairs binary, {common}"
+    return counts.groupBy("range").applyInArrow(_add_up, totals).checkpoint()
 
 
 def word_classes(counts: DataFrame) -> WordClasses:
     """Give the commonest words classes of their own, and sum up all classes."""
-    words = counts.where("ending >= 0").groupBy("key", "ending").agg(F.first("total").alias("n")).checkpoint()
-    top = words.orderBy(F.desc("n"), "key").limit(COMMON).collect()
+    top = counts.select(F.inline("common")).orderBy(F.desc("n"), "key").limit(COMMON).collect()
     sizes = np.zeros(CLASSES)
-    for r in words.groupBy("ending").agg(F.sum("n").alias("n")).collect():
+    for r in counts.select(F.posexplode("sizes").alias("ending", "n")).groupBy("ending").agg(F.sum("n").alias("n")).collect():
         sizes[1 + COMMON + r["ending"]] = r["n"]
     for i, r in enumerate(top):
         sizes[1 + i] = r["n"]
@@ -231,16 +297,11 @@ def train(texts: DataFrame, words: WordClasses, rounds: int = ROUNDS) -> Network
     return network
 
 
-def _log_probabilities(block: _Block, network: Network, words: WordClasses, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The log-probability of each word of a block; ``keys`` (ascending) have the corpus ``totals``."""
-
-    def total(wanted: np.ndarray) -> np.ndarray:
-        if not len(keys):
-            return np.ones(len(wanted))
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, totals[at], 1)
-
-    classes, own = block.classes(words), total(block.keys)
+def _log_probabilities(
+    block: _Block, network: Network, words: WordClasses, own: np.ndarray, pairs: np.ndarray
+) -> np.ndarray:
+    """The log-probability of each word of a block, whose words and pairs have these corpus totals."""
+    classes = block.classes(words)
     within = np.log(own / np.maximum(words.sizes[classes], 1))
     row = classes[block.row]
     parts = np.array_split(block.places, len(block.places) // 4096 + 1)
@@ -248,8 +309,7 @@ def _log_probabilities(block: _Block, network: Network, words: WordClasses, keys
     guess = PRIOR * np.exp(guess + within[block.row[block.places]])
     # The word itself is masked, so its own occurrence doesn't count.
     near = [
-        (total(pair) - 1 + guess) / (own[block.row[block.places + o]] - 1 + PRIOR)
-        for o, pair in zip((-1, 1), block.pairs())
+        (pairs[block.places + min(o, 0)] - 1 + guess) / (own[block.row[block.places + o]] - 1 + PRIOR) for o in (-1, 1)
     ]
     return np.log((near[0] + near[1]) / 2)
 
@@ -259,25 +319,32 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     Returns the id with ``n_words``, ``log_likelihood`` (the sum over all
     words, higher for likelier texts) and ``per_word`` (its mean).  Null texts
-    and texts without words have 0 words, a sum of 0 and a null mean.
+    and texts without words have 0 words, a sum of 0 and a null mean.  ``docs`` is
+    read several times and must have the same texts each time.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(size // CHUNK_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int"))
-    counts = corpus_counts(chunked.select("chunk", "text"))
+    counts = corpus_counts(chunked.select("chunk", "text"), -(-chunks // CHUNKS_PER_RANGE))
     words = word_classes(counts)
     network = train(texts.select("text"), words).values
 
     def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
         release_unused()
         own, n = Network(network), len(chunk)
-        keys, totals = known["key"].to_numpy().view(np.uint64), known["total"].to_numpy()
-        order = np.argsort(keys)
-        keys, totals = keys[order], totals[order]
+        blocks, known = list(_blocks(chunk["text"].to_pylist())), known.sort_by("range")
+        keys, pairs = _distinct([b.keys for b in blocks]), _distinct([b.neighbours() for b in blocks])
+        of_words, of_pairs = (
+            np.concatenate([np.empty(0), *(_unpacked(t.as_py()) for t in known[c])]) for c in ("words", "pairs")
+        )
+        if (len(keys), len(pairs)) != (len(of_words), len(of_pairs)):
+            raise ValueError("the texts have changed since their words were counted")
         lengths, sums = np.zeros(n, np.int64), np.zeros(n)
-        for block in _blocks(chunk["text"].to_pylist()):
-            logs = _log_probabilities(block, own, words, keys, totals)
+        for block in blocks:
+            # Pairs without a word have no total; whatever stands in their place is not read.
+            near = of_pairs[np.minimum(np.searchsorted(pairs, block.pairs()), len(pairs) - 1)]
+            logs = _log_probabilities(block, own, words, of_words[np.searchsorted(keys, block.keys)], near)
             lengths[block.texts] = block.lengths
             sums[block.texts] = np.add.reduceat(logs, np.cumsum(block.lengths) - block.lengths)
         return pa.table({id_column: chunk["id"], "n_words": lengths, "log_likelihood": sums})
@@ -289,6 +356,6 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             StructField("log_likelihood", DoubleType()),
         ]
     )
-    known = counts.where("total > 1").select("chunk", "key", "total")
+    known = counts.select("chunk", "range", "words", "pairs")
     scored = chunked.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(score, schema)
     return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
