@@ -21,11 +21,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.memory import release_unused
+from blotter.llm.memory import frugal
 
 KINDS = ("assign", "access", "hex", "novel")
 
@@ -51,6 +52,9 @@ CONTEXT = 256
 # Novel: costs at least this share of its length when compressed.
 NOVELTY = 0.7
 
+# Texts of a batch that are redacted together.
+AT_ONCE = 256
+
 
 class Span(NamedTuple):
     """A secret at ``start`` to ``end`` (exclusive, in characters); its value from ``value`` on."""
@@ -165,14 +169,21 @@ def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return docs.select(id_column, scan(F.col(text_column)).alias("_r")).select(id_column, "_r.*")
 
 
+def redact_batch(texts: pa.Array, scanner: SecretScanner, mark: str) -> pa.Array:
+    """Redact the texts of a batch some at a time, so that few are held as Python strings at once."""
+    parts = (texts.slice(at, AT_ONCE).to_pylist() for at in range(0, len(texts), AT_ONCE))
+    done = [pa.array([scanner.redact(t, mark) for t in part], texts.type) for part in parts]
+    return pa.concat_arrays(done) if done else texts
+
+
 def redacted(spark: SparkSession, text: Column, mark: str = "[SECRET]") -> Column:
     """A text column with the values of its secrets replaced; nulls stay null."""
     scanner = spark.sparkContext.broadcast(SecretScanner())
 
-    @F.pandas_udf("string")
-    def redact(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        release_unused()
+    @F.arrow_udf("string")
+    @frugal
+    def redact(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield batch.map(lambda t: scanner.value.redact(t, mark))
+            yield redact_batch(batch, scanner.value, mark)
 
     return redact(text)
