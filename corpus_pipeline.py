@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import byte_bpe, dart_minhash, language, secret_spans, templates
 from blotter.llm.queries import table, tokenizer_file
+from blotter.operators.joins import lookup
 from blotter.sources.workspace import run_folder
 
 
@@ -26,8 +27,8 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of every group of near copies; null and empty texts have no copies."""
-    first = dart_minhash.near_duplicates(docs).where("class_id = doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    first = dart_minhash.near_duplicates(docs).where("class_id = doc_id").select("doc_id").checkpoint()
+    return lookup(docs, first, ["doc_id"], "left_semi")
 
 
 def drop_leaked_questions(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
