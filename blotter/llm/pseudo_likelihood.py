@@ -17,15 +17,15 @@ its texts, and the copies are averaged.
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,9 @@ CHUNKS_PER_RANGE = 4
 
 _WORD = re.compile(r"\w+")
 _OFFSETS = (-2, -1, 1, 2)
-_EDGE = xxhash.xxh3_64_intdigest("")  # the key of what lies beyond a text
+_EDGE = np.uint64(0)  # the key of what lies beyond a text
+_BASE = np.uint64(0xD1342543DE82EF95)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 class WordClasses(NamedTuple):
@@ -85,8 +87,12 @@ class Network:
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hidden units and scores of all classes for rows of surrounding classes."""
-        hidden = np.tanh(sum(self.inputs[j][around[:, j]] for j in range(len(_OFFSETS))))
-        return hidden, np.clip(hidden @ self.outputs + self.bias, -40, 40)
+        hidden = self.inputs[0].take(around[:, 0], axis=0)
+        for j in range(1, len(_OFFSETS)):
+            hidden += self.inputs[j].take(around[:, j], axis=0)
+        raw = np.tanh(hidden, out=hidden) @ self.outputs
+        raw += self.bias
+        return hidden, np.clip(raw, -40, 40, out=raw)
 
     def log_probabilities(self, around: np.ndarray, truth: np.ndarray) -> np.ndarray:
         """The log-probability of each true class."""
@@ -96,27 +102,60 @@ class Network:
 
     def train(self, around: np.ndarray, truth: np.ndarray, squares: np.ndarray, rate: float = 0.1) -> None:
         """One step (Adagrad) on a batch of masked words."""
-        hidden, raw = self.forward(around)
-        miss = np.exp(raw)
+        hidden, miss = self.forward(around)
+        np.exp(miss, out=miss)
         miss /= miss.sum(axis=1, keepdims=True)
         miss[np.arange(len(truth)), truth] -= 1
         miss /= len(truth)
         slope = Network(np.zeros_like(self.values))
         slope.outputs[:], slope.bias[:] = hidden.T @ miss, miss.sum(axis=0)
         back = (miss @ self.outputs.T) * (1 - hidden**2)
+        cells = np.arange(HIDDEN)
         for j in range(len(_OFFSETS)):
-            for h in range(HIDDEN):
-                slope.inputs[j, :, h] = np.bincount(around[:, j], back[:, h], CLASSES)
+            at = around[:, j, None] * HIDDEN + cells
+            slope.inputs[j] = np.bincount(at.ravel(), back.ravel(), CLASSES * HIDDEN).reshape(CLASSES, HIDDEN)
         squares += slope.values**2
         self.values -= rate * slope.values / np.sqrt(squares + 1e-8)
 
 
-class _Numbers(dict):
-    """Numbers words from 1 in order of appearance."""
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Spread numbers evenly over 64 bits, each to a different one (SplitMix64)."""
+    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ (numbers >> np.uint64(31))
 
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self) + 1
-        return number
+
+@cache
+def _letters() -> np.ndarray:
+    """A number for each character that words are made of, 0 for all others."""
+    numbers = np.zeros(sys.maxunicode + 1, np.uint64)
+    for run in _WORD.finditer("".join(map(chr, range(len(numbers))))):
+        numbers[run.start() : run.end()] = _mixed(np.arange(*run.span(), dtype=np.uint64))
+    return numbers
+
+
+def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each word of a text in lower case, and its last two characters as one number.
+
+    A key is the sum of the word's letters, each times a power of ``_BASE`` for its place.
+    """
+    codes = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
+    letters = np.zeros(len(codes) + 2, np.uint64)
+    _letters().take(codes, out=letters[1:-1], mode="clip")
+    inside = letters != 0
+    starts, ends = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
+    letters[1:-1] *= np.cumprod(np.full(len(codes), _BASE))
+    sums = np.cumsum(letters)
+    back = np.cumprod(np.full(len(codes), _INVERSE))
+    last, one = codes[ends - 1].astype(np.int64), ends - starts == 1
+    return _mixed((sums[ends] - sums[starts]) * back[starts]), last + np.where(one, 0, codes[ends - 2].astype(np.int64) << 21)
+
+
+def _endings(pairs: np.ndarray) -> np.ndarray:
+    """The ending of words with these last two characters."""
+    found, place = np.unique(pairs, return_inverse=True)
+    ends = ((chr(p >> 21) if p >> 21 else "") + chr(p & 0x1FFFFF) for p in found.tolist())
+    return np.array([zlib.crc32(e.encode()) % ENDINGS for e in ends], np.int64)[place]
 
 
 class _Block(NamedTuple):
@@ -146,18 +185,19 @@ class _Block(NamedTuple):
 def _blocks(texts: Sequence[str | None], size: int = 500_000) -> Iterator[_Block]:
     block, n = [], 0
     for i, text in enumerate(texts):
-        if found := _WORD.findall(text.lower()) if text else []:
-            block.append((i, found))
-            n += len(found)
+        if text and len((found := _words(text))[0]):
+            block.append((i, *found))
+            n += len(found[0])
         if block and (n >= size or i == len(texts) - 1):
-            lengths, seen = np.array([len(t) for _, t in block]), _Numbers()
-            number = np.fromiter(map(seen.__getitem__, chain.from_iterable(t for _, t in block)), np.int64, n)
+            lengths = np.array([len(keys) for _, keys, _ in block])
+            keys, first, number = np.unique(
+                np.concatenate([keys for _, keys, _ in block]), return_index=True, return_inverse=True
+            )
             places = np.arange(n) + np.repeat(2 * np.arange(1, len(block) + 1), lengths)
             row = np.zeros(n + 2 * len(block) + 2, np.int64)
-            row[places] = number
-            keys = np.fromiter(chain([_EDGE], map(xxhash.xxh3_64_intdigest, seen)), np.uint64, len(seen) + 1)
-            endings = [-1, *(zlib.crc32(w[-2:].encode()) % ENDINGS for w in seen)]
-            yield _Block([i for i, _ in block], lengths, row, places, keys, np.array(endings))
+            row[places] = number + 1
+            endings = _endings(np.concatenate([pairs for _, _, pairs in block])[first])
+            yield _Block([i for i, *_ in block], lengths, row, places, np.append(_EDGE, keys), np.append(-1, endings))
             block, n = [], 0
 
 
@@ -181,6 +221,13 @@ def _distinct(keys: Sequence[np.ndarray]) -> np.ndarray:
     return found[np.append(True, found[1:] != found[:-1])[: len(found)]]
 
 
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted key among ascending keys; searched in order, which is faster."""
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    places[order] = np.searchsorted(keys, wanted[order])
+    return places
+
+
 def _count(chunk: pa.Table, ranges: int) -> pa.Table:
     """How often a chunk has each word, text edge and pair of neighbours, by range of keys."""
     release_unused()
@@ -343,8 +390,8 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         lengths, sums = np.zeros(n, np.int64), np.zeros(n)
         for block in blocks:
             # Pairs without a word have no total; whatever stands in their place is not read.
-            near = of_pairs[np.minimum(np.searchsorted(pairs, block.pairs()), len(pairs) - 1)]
-            logs = _log_probabilities(block, own, words, of_words[np.searchsorted(keys, block.keys)], near)
+            near = of_pairs[np.minimum(_find(pairs, block.pairs()), len(pairs) - 1)]
+            logs = _log_probabilities(block, own, words, of_words[_find(keys, block.keys)], near)
             lengths[block.texts] = block.lengths
             sums[block.texts] = np.add.reduceat(logs, np.cumsum(block.lengths) - block.lengths)
         return pa.table({id_column: chunk["id"], "n_words": lengths, "log_likelihood": sums})
